@@ -64,7 +64,8 @@ def upsert_patients(batch: DataFrame, patients: DataFrame, agency_id: str, as_of
     st = patients.withColumn("_key", spread_null_key(F.when(F.col("agency_id") == ag, stored_patient_key(
         F.col("mrn"), F.col("name"))), [F.col("patient_id")]))
     j = st.join(red, "_key", "full_outer")
-    is_new = F.col("patient_id").isNull()
+    j = j.withColumn("_is_new", F.col("patient_id").isNull())
+    is_new = F.col("_is_new")
     hit = F.col("_in_batch").isNotNull()
     out = j.withColumn("patient_id", F.coalesce("patient_id", entity_id("patient", ag, F.col("_key")))) \
         .withColumn("agency_id", F.coalesce("agency_id", ag))
@@ -75,7 +76,7 @@ def upsert_patients(batch: DataFrame, patients: DataFrame, agency_id: str, as_of
         out = out.withColumn(c, F.when(hit, v).otherwise(F.col(c)))
     out = out.withColumn("created_at", F.when(is_new, _ts(as_of)).otherwise(F.col("created_at"))) \
         .withColumn("updated_at", F.when(hit, _ts(as_of)).otherwise(F.col("updated_at")))
-    return out.drop("_key", "_in_batch", *["_b_" + c for c in PATIENT_DEMOGRAPHICS])
+    return out.drop("_key", "_in_batch", "_is_new", *["_b_" + c for c in PATIENT_DEMOGRAPHICS])
 
 
 def normalize_pairs(pairs: Column, dedupe: bool = False) -> Column:
@@ -108,7 +109,8 @@ def upsert_profiles(batch: DataFrame, patients: DataFrame, agency_id: str, as_of
     st = patients.withColumn("_key", spread_null_key(F.when(F.col("agency_id") == ag, stored_patient_key(
         F.col("mrn"), F.col("name"))), [F.col("patient_id")]))
     j = st.join(red, "_key", "full_outer")
-    is_new = F.col("patient_id").isNull()
+    j = j.withColumn("_is_new", F.col("patient_id").isNull())
+    is_new = F.col("_is_new")
     hit = F.col("_in_batch").isNotNull()
     out = j.withColumn("patient_id", F.coalesce("patient_id", entity_id("patient", ag, F.col("_key")))) \
         .withColumn("agency_id", F.coalesce("agency_id", ag))
@@ -119,7 +121,7 @@ def upsert_profiles(batch: DataFrame, patients: DataFrame, agency_id: str, as_of
             out = out.withColumn(c, F.col("_b_" + c))
     out = out.withColumn("created_at", F.when(is_new, _ts(as_of)).otherwise(F.col("created_at"))) \
         .withColumn("updated_at", F.when(hit, _ts(as_of)).otherwise(F.col("updated_at")))
-    return out.drop("_key", "_in_batch", *["_b_" + c for c in cols])
+    return out.drop("_key", "_in_batch", "_is_new", *["_b_" + c for c in cols])
 
 
 def physician_key(npi: Column, name: Column) -> Column:
@@ -144,7 +146,8 @@ def upsert_physicians(batch: DataFrame, physicians: DataFrame, agency_id: str, a
     st = physicians.withColumn("_key", spread_null_key(F.when(F.col("agency_id") == ag, physician_key(
         clean_text(F.col("npi")), clean_text(F.col("name")))), [F.col("physician_id")]))
     j = st.join(red, "_key", "full_outer")
-    is_new = F.col("physician_id").isNull()
+    j = j.withColumn("_is_new", F.col("physician_id").isNull())
+    is_new = F.col("_is_new")
     hit = F.col("_in_batch").isNotNull() & (is_new if insert_only else F.lit(True))
     out = j.withColumn("physician_id", F.coalesce("physician_id", entity_id("physician", ag, F.col("_key")))) \
         .withColumn("agency_id", F.coalesce("agency_id", ag))
@@ -152,7 +155,7 @@ def upsert_physicians(batch: DataFrame, physicians: DataFrame, agency_id: str, a
         out = out.withColumn(c, F.when(hit, F.col("_b_" + c)).otherwise(F.col(c)))
     out = out.withColumn("created_at", F.when(is_new, _ts(as_of)).otherwise(F.col("created_at"))) \
         .withColumn("updated_at", F.when(hit, _ts(as_of)).otherwise(F.col("updated_at")))
-    return out.drop("_key", "_in_batch", "_b_name", "_b_npi", "_b_specialty")
+    return out.drop("_key", "_in_batch", "_is_new", "_b_name", "_b_npi", "_b_specialty")
 
 
 def upsert_orders(batch: DataFrame, orders: DataFrame, agency_id: str, run_id: str, as_of: _dt.datetime,
@@ -180,7 +183,8 @@ def upsert_orders(batch: DataFrame, orders: DataFrame, agency_id: str, run_id: s
     st = orders.withColumn("_onum", spread_null_key(F.when(F.col("agency_id") == ag, F.col("order_number")),
                                                     [F.col("order_id")]))
     j = st.join(red, "_onum", "full_outer")
-    is_new = F.col("order_id").isNull()
+    j = j.withColumn("_is_new", F.col("order_id").isNull())
+    is_new = F.col("_is_new")
     hit = F.col("_in_batch").isNotNull()
     out = j.withColumn("order_id", F.coalesce("order_id", entity_id("order", ag, F.col("_onum")))) \
         .withColumn("agency_id", F.coalesce("agency_id", ag)) \
@@ -200,7 +204,7 @@ def upsert_orders(batch: DataFrame, orders: DataFrame, agency_id: str, run_id: s
         .withColumn("document_stored", F.coalesce(F.col("document_stored"), F.lit(False))) \
         .withColumn("created_at", F.when(is_new, _ts(as_of)).otherwise(F.col("created_at"))) \
         .withColumn("updated_at", F.when(hit, _ts(as_of)).otherwise(F.col("updated_at")))
-    return out.drop("_onum", "_in_batch", "_n", *["_b_" + c for c in vals])
+    return out.drop("_onum", "_in_batch", "_is_new", "_n", *["_b_" + c for c in vals])
 
 
 def document_candidates(batch: DataFrame, files: DataFrame) -> DataFrame:

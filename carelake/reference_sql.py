@@ -1,0 +1,6 @@
+"""DuckDB SQL stating what some queries return, over views named after the tables.
+
+Used by the tests as an independent statement of the result.
+"""
+
+ORACLE_SQL: dict[str, str] = {}

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 # Python's str.strip() whitespace: Unicode White_Space plus the four
 # information separators \x1c-\x1f, which Java's \s does not cover.
+PY_WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
+                 "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 _WS = r"[\s\x1c-\x1f]"
-_OUTER_WS = rf"(?U)\A{_WS}+|{_WS}+\z"
 _INNER_WS = rf"(?U){_WS}+"
 
 # Cell texts that stand for "no value" in the exports (compared lower-cased).
@@ -36,14 +37,21 @@ def _c(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing whitespace the way Python's ``str.strip`` does."""
-    return F.regexp_replace(_c(c), _OUTER_WS, "")
+    """Remove leading and trailing whitespace the way Python's ``str.strip`` does (no regex).
+
+    Only texts that start or end with whitespace pay for the trim.
+    """
+    col = _c(c)
+    ws = list(PY_WHITESPACE)
+    edge = F.substring(col, 1, 1).isin(*ws) | F.substring(col, -1, 1).isin(*ws)
+    return F.when(edge, F.btrim(col, F.lit(PY_WHITESPACE))).otherwise(col)
 
 
 def clean_text(c: Column | str) -> Column:
     """Trim; empty, ``nan``, ``none`` and ``null`` in any case become NULL."""
     t = strip_ws(c)
-    return F.when(~F.lower(t).isin(*NULL_TOKENS), t)
+    placeholder = (F.length(t) <= 4) & F.lower(t).isin(*NULL_TOKENS)
+    return F.when(~placeholder, t)
 
 
 def collapse_ws(c: Column | str) -> Column:

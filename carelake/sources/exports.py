@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.text import any_contains, strip_ws
+from carelake.session import checkpoint
 
 # Canonical order fields and their header aliases, earliest-listed alias first.
 ORDER_ALIASES: dict[str, tuple[str, ...]] = {
@@ -78,12 +79,20 @@ def layout_columns(header: Column, aliases: dict[str, tuple[str, ...]] = ORDER_A
 
 
 def with_layout(rows: DataFrame, limit: int = LAYOUT_BROADCAST_LIMIT) -> DataFrame:
-    """Attach ``_bind``, ``_bound``, ``is_order`` and ``is_profile`` to every export row."""
-    layouts = rows.select("header").distinct()
-    n = layouts.count()
+    """Attach ``_bind``, ``_bound``, ``is_order`` and ``is_profile`` to every export row.
+
+    The layout table is checkpointed: that gives its exact size for the
+    broadcast check, and it stops the optimizer from pushing filters on the
+    binding (which evaluate lambdas) below the distinct onto every row.
+    """
+    lay = checkpoint(rows.select("header").distinct().select(
+        F.xxhash64("header").alias("_hk"), F.col("header").alias("_lh"), *layout_columns(F.col("header"))))
+    n = lay.count()
     if n <= limit:
-        lay = layouts.select("header", *layout_columns(F.col("header")))
-        return rows.join(F.broadcast(lay), "header")
+        keyed = rows.withColumn("_hk", F.xxhash64("header"))
+        # The hash finds the layout; the header comparison keeps a hash collision from mixing two layouts.
+        joined = keyed.join(F.broadcast(lay), (keyed["_hk"] == lay["_hk"]) & (keyed["header"] == lay["_lh"]))
+        return joined.drop("_hk", "_lh")
     return rows.select("*", *layout_columns(F.col("header")))
 
 

@@ -37,21 +37,18 @@ def _c(c: Column | str) -> Column:
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing whitespace the way Python's ``str.strip`` does (no regex).
+    """Remove leading and trailing whitespace the way Python's ``str.strip`` does.
 
-    Only texts that start or end with whitespace pay for the trim.
+    One ``btrim`` over the whitespace set: no regex, and the input appears once
+    in the expression, which keeps nested cleaning small enough to compile.
     """
-    col = _c(c)
-    ws = list(PY_WHITESPACE)
-    edge = F.substring(col, 1, 1).isin(*ws) | F.substring(col, -1, 1).isin(*ws)
-    return F.when(edge, F.btrim(col, F.lit(PY_WHITESPACE))).otherwise(col)
+    return F.btrim(_c(c), F.lit(PY_WHITESPACE))
 
 
 def clean_text(c: Column | str) -> Column:
     """Trim; empty, ``nan``, ``none`` and ``null`` in any case become NULL."""
     t = strip_ws(c)
-    placeholder = (F.length(t) <= 4) & F.lower(t).isin(*NULL_TOKENS)
-    return F.when(~placeholder, t)
+    return F.when(~F.lower(t).isin(*NULL_TOKENS), t)
 
 
 def collapse_ws(c: Column | str) -> Column:

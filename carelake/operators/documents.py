@@ -142,44 +142,52 @@ def _cut_before(value: Column, words: Sequence[str]) -> Column:
     return F.regexp_replace(value, r"(?i)\b(?:" + "|".join(words) + r")\b[\s\S]*$", "")
 
 
-def extract_fields(text: Column) -> list[Column]:
-    """The eight labelled document fields from document text, as columns."""
-    t = F.regexp_replace(text, r"\s+", " ")
-    raw = {f: _first_match(t, p) for f, p in FIELD_PATTERNS.items()}
-    phys = clean_text(_cut_before(clean_text(raw["physician_name"]), PHYSICIAN_STOP_WORDS))
-    patient = clean_text(_cut_before(clean_text(raw["patient_name"]), PATIENT_STOP_WORDS))
-    return [
-        raw["npi"].alias("npi"),
-        clean_text(raw["mrn"]).alias("mrn"),
-        normalize_date(raw["dob"]).alias("dob"),
-        clean_text(raw["episode"]).alias("episode"),
-        clean_text(raw["phone"]).alias("phone"),
-        F.when(~looks_like_document_text(phys), phys).alias("physician_name"),
-        patient.alias("patient_name"),
-        normalize_date(raw["order_date"]).alias("order_date"),
-    ]
+def with_document_fields(df: DataFrame, text: str = "_text", prefix: str = "") -> DataFrame:
+    """Add the eight labelled document fields extracted from the text column ``text``.
+
+    The work is staged in separate projections (collapsed text, raw matches,
+    cleaned values) so that each pattern runs once per row instead of the
+    expression tree repeating nested matches.
+    """
+    t = df.withColumn("_t", F.regexp_replace(F.col(text), r"\s+", " "))
+    raw = t.select("*", *[_first_match(F.col("_t"), p).alias("_r_" + f) for f, p in FIELD_PATTERNS.items()])
+    c1 = raw.select("*", clean_text(F.col("_r_physician_name")).alias("_p1"),
+                    clean_text(F.col("_r_patient_name")).alias("_n1"))
+    c2 = c1.select("*", clean_text(_cut_before(F.col("_p1"), PHYSICIAN_STOP_WORDS)).alias("_p2"),
+                   clean_text(_cut_before(F.col("_n1"), PATIENT_STOP_WORDS)).alias("_n2"))
+    out = c2.select(
+        "*",
+        F.col("_r_npi").alias(prefix + "npi"),
+        clean_text(F.col("_r_mrn")).alias(prefix + "mrn"),
+        normalize_date(F.col("_r_dob")).alias(prefix + "dob"),
+        clean_text(F.col("_r_episode")).alias(prefix + "episode"),
+        clean_text(F.col("_r_phone")).alias(prefix + "phone"),
+        F.when(~looks_like_document_text(F.col("_p2")), F.col("_p2")).alias(prefix + "physician_name"),
+        F.col("_n2").alias(prefix + "patient_name"),
+        normalize_date(F.col("_r_order_date")).alias(prefix + "order_date"),
+    )
+    return out.drop("_t", "_p1", "_p2", "_n1", "_n2", *["_r_" + f for f in FIELD_PATTERNS])
 
 
 def extract_document_fields(document_files: DataFrame) -> DataFrame:
     """NPI, MRN, birth date, episode, phone, physician, patient and order date per file."""
     text = F.when(F.col("page_text").isNotNull(), page_text_blob(F.col("page_text")))
-    return document_files.select("path", text.alias("_text")).select("path", *extract_fields(F.col("_text")))
+    staged = with_document_fields(document_files.select("path", text.alias("_text")))
+    return staged.select("path", *DOCUMENT_FIELDS)
 
 
 def process_order_documents(document_files: DataFrame) -> DataFrame:
     """Usable flag, form type, labelled fields and name token of every '.pdf' file."""
-    pdfs = document_files.where(F.lower("path").endswith(".pdf")).select(
-        "path", "size_bytes", "content", "page_text")
+    pdfs = document_files.where(F.lower("path").endswith(".pdf")).select("path", "size_bytes", "page_text")
     text = F.when(F.col("page_text").isNotNull(), page_text_blob(F.col("page_text")))
-    stage = pdfs.select("path", "page_text", "size_bytes", "content", text.alias("_text"))
+    stage = with_document_fields(pdfs.select("path", "page_text", "size_bytes", text.alias("_text")))
     has = F.col("_text").isNotNull() & (F.col("_text") != "")
-    fields = extract_fields(F.col("_text"))
     return stage.select(
         "path",
         screen_columns()[2],
         classify_text(F.col("_text")).alias("doc_type"),
         name_token(stem(F.col("path"))).alias("token"),
-        *[F.when(has, f).alias(n) for f, n in zip(fields, DOCUMENT_FIELDS)],
+        *[F.when(has, F.col(n)).alias(n) for n in DOCUMENT_FIELDS],
     )
 
 
@@ -238,9 +246,9 @@ def backfill_from_documents(attached: DataFrame, document_files: DataFrame) -> D
     becomes the document type when there is one.
     """
     text = F.when(F.col("page_text").isNotNull(), page_text_blob(F.col("page_text")))
-    docs = document_files.select(F.col("path").alias("_dpath"), text.alias("_text")).select(
-        "_dpath", classify_text(F.col("_text")).alias("d_doc_type"),
-        *[f.alias("d_" + n) for f, n in zip(extract_fields(F.col("_text")), DOCUMENT_FIELDS)])
+    base = document_files.select(F.col("path").alias("_dpath"), text.alias("_text"))
+    docs = with_document_fields(base, prefix="d_").select(
+        "_dpath", classify_text(F.col("_text")).alias("d_doc_type"), *["d_" + n for n in DOCUMENT_FIELDS])
     r = attached.withColumn("_ak", spread_null_key(F.col("attached_path"), [F.col("source_file"), F.col("source_row")]))
     j = r.join(docs, r["_ak"] == docs["_dpath"], "left").drop("_ak")
     out = j

@@ -9,6 +9,8 @@ from carelake.functions.dates import normalize_date
 from carelake.functions.text import clean_text, strip_ws
 from carelake.operators.entities import normalize_pairs
 from carelake.operators.keys import spread_null_key
+from carelake.session import checkpoint
+from carelake.sources.exports import LAYOUT_BROADCAST_LIMIT
 
 # Header aliases of each profile field, compared exactly with the trimmed header, in this order.
 PROFILE_ALIASES: dict[str, tuple[str, ...]] = {
@@ -49,18 +51,42 @@ OVERLAID_FIELDS = tuple(f for f in PARSED_FIELDS if f != "episode")
 PREVIEW_CHARS = 5000
 
 
-def _pick(th: Column, aliases: tuple[str, ...]) -> Column:
-    return F.coalesce(*[clean_text(F.get(F.col("cells"), F.array_position(th, a).cast("int") - 1)) for a in aliases])
+def profile_layout_columns(header: Column) -> list[Column]:
+    """Per field, the 1-based positions of its aliases present in the header, in alias order."""
+    th = F.transform(header, lambda h: strip_ws(h))
+    out = []
+    for f, aliases in PROFILE_ALIASES.items():
+        pos = F.array(*[F.array_position(th, a).cast("int") for a in aliases])
+        out.append(F.filter(pos, lambda x: x > 0).alias("_pp_" + f))
+    is_profile = F.exists(header, lambda h: F.lower(strip_ws(h)) == "profile url").alias("_is_profile")
+    return [is_profile, *out]
 
 
 def profile_records(export_rows: DataFrame) -> DataFrame:
-    """Profile records of files with a 'Profile URL' header; rows without name and MRN are dropped."""
+    """Profile records of files with a 'Profile URL' header; rows without name and MRN are dropped.
+
+    Alias positions are worked out once per distinct header layout (a small
+    checkpointed table, broadcast after its size is checked); each row then
+    only reads cells by position, in stages so no cell is cleaned twice.
+    """
     rows = export_rows.select("source_file", "source_row", "header", "cells", "file_modified_at")
-    th = F.transform("header", lambda h: strip_ws(h))
-    prof = rows.where(F.exists("header", lambda h: F.lower(strip_ws(h)) == "profile url")) \
-        .dropDuplicates(["source_file", "source_row"]).select("*", th.alias("_th"))
-    picked = prof.select("source_file", "source_row", "file_modified_at",
-                         *[_pick(F.col("_th"), a).alias(f) for f, a in PROFILE_ALIASES.items()])
+    lay = checkpoint(rows.select("header").distinct().select(
+        F.xxhash64("header").alias("_hk"), F.col("header").alias("_lh"), *profile_layout_columns(F.col("header"))))
+    if lay.count() <= LAYOUT_BROADCAST_LIMIT:
+        keyed = rows.withColumn("_hk", F.xxhash64("header"))
+        bound = keyed.join(F.broadcast(lay), (keyed["_hk"] == lay["_hk"]) & (keyed["header"] == lay["_lh"])) \
+            .drop("_hk", "_lh")
+    else:
+        bound = rows.select("*", *profile_layout_columns(F.col("header")))
+    prof = bound.where("_is_profile").dropDuplicates(["source_file", "source_row"])
+    cand = prof.select("source_file", "source_row", "file_modified_at", *[
+        F.get(F.col("cells"), F.get(F.col("_pp_" + f), k) - 1).alias(f"_c_{f}_{k}")
+        for f, a in PROFILE_ALIASES.items() for k in range(len(a))])
+    cleaned = cand.select("source_file", "source_row", "file_modified_at", *[
+        clean_text(F.col(f"_c_{f}_{k}")).alias(f"_c_{f}_{k}") for f, a in PROFILE_ALIASES.items()
+        for k in range(len(a))])
+    picked = cleaned.select("source_file", "source_row", "file_modified_at", *[
+        F.coalesce(*[F.col(f"_c_{f}_{k}") for k in range(len(a))]).alias(f) for f, a in PROFILE_ALIASES.items()])
     kept = picked.where(F.col("patient_name").isNotNull() | F.col("mrn").isNotNull())
     return kept.withColumn("dob", normalize_date("dob")) \
         .withColumn("profile_text_preview", F.substring("profile_text_preview", 1, PREVIEW_CHARS))
@@ -87,10 +113,10 @@ def overlay_profile_artifacts(profiles: DataFrame, artifacts: DataFrame) -> Data
     p = profiles.withColumn("_pk", spread_null_key(strip_ws("profile_data_path"),
                                                    [F.col("source_file"), F.col("source_row")]))
     j = p.join(a, p["_pk"] == a["_ap"], "left").drop("_pk", "_ap")
-    out = j
-    for f in OVERLAID_FIELDS:
-        out = out.withColumn(f, F.coalesce(F.col("_a_" + f), F.col(f)))
-    out = out.withColumn("dob", normalize_date("dob")) \
+    # The row's birth date is already normalized; only the sidecar's needs it.
+    fields = {f: F.coalesce(normalize_date(F.col("_a_" + f)) if f == "dob" else F.col("_a_" + f), F.col(f))
+              for f in OVERLAID_FIELDS}
+    out = j.withColumns(fields) \
         .withColumn("profile_url", F.coalesce("profile_url", "_a_url")) \
         .withColumn("profile_text_preview", F.coalesce("profile_text_preview",
                                                        F.substring("_a_text", 1, PREVIEW_CHARS))) \

@@ -93,6 +93,42 @@ def enriched_records(spark: SparkSession, root: str) -> DataFrame:
     return PR.enrich_records(b, physician_lookups(spark, root, b))
 
 
+# DuckDB reference SQL for the tests, over views named after the tables.
+SCAN_DOCUMENTS_SQL = """
+WITH f AS (SELECT path, size_bytes, modified_at, regexp_extract(path, '[^/]*$') AS fname FROM document_files)
+SELECT path, size_bytes, modified_at,
+       CAST(row_number() OVER (ORDER BY modified_at DESC, path ASC) AS BIGINT) AS rank
+FROM f
+WHERE CASE WHEN strpos(fname, '.') > 0 THEN lower(regexp_extract(fname, '\\.[^.]*$')) ELSE '' END = '.pdf'
+  AND NOT ends_with(lower(fname), '.crdownload')
+"""
+
+DOCUMENT_TEXT_SQL = """
+SELECT path, page_text IS NOT NULL AS readable,
+       CASE WHEN page_text IS NOT NULL THEN CAST(len(page_text) AS BIGINT) END AS pages,
+       CASE WHEN page_text IS NOT NULL
+            THEN array_to_string(list_transform(page_text[1:3], lambda x: coalesce(x, '')), chr(10)) END AS text
+FROM document_files
+"""
+
+INDEX_DOCUMENTS_SQL = """
+WITH pdfs AS (
+  SELECT path, regexp_extract(path, '[^/]*$') AS fname FROM document_files
+),
+scanned AS (
+  SELECT path, fname FROM pdfs
+  WHERE CASE WHEN strpos(fname, '.') > 0 THEN lower(regexp_extract(fname, '\\.[^.]*$')) ELSE '' END = '.pdf'
+    AND NOT ends_with(lower(fname), '.crdownload')
+),
+tok AS (
+  SELECT path, list_filter(runs, lambda x: length(x) = list_max(list_transform(runs, lambda y: length(y))))[1] AS token
+  FROM (SELECT path, regexp_extract_all(CASE WHEN strpos(fname, '.') > 0 THEN regexp_replace(fname, '\\.[^.]*$', '')
+                                             ELSE fname END, '[0-9]{3,}') AS runs FROM scanned)
+)
+SELECT token, min(path) AS path, CAST(count(*) AS BIGINT) AS files FROM tok WHERE token IS NOT NULL GROUP BY token
+"""
+
+
 __all__ = [
     "classify_documents", "document_text", "enrich_physicians", "enrich_providers", "extract_document_fields",
     "flatten_registry", "index_documents", "process_order_documents", "refresh_provider_cache", "scan_documents",

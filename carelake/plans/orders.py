@@ -11,6 +11,7 @@ from carelake.operators import documents as D
 from carelake.operators import orders as O
 from carelake.operators.keys import patient_key
 from carelake.operators.ranking import global_rank
+from carelake.sources.exports import ORDER_ALIASES
 from carelake.sources.tables import read_table
 
 CHECK_MESSAGES = [(f, O.MSG_MISSING + f) for f in O.REQUIRED_FIELDS] + [
@@ -121,3 +122,109 @@ def patient_order_counts(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("method").isin("own", "token")).alias("documents"),
     ).withColumn("has_documents", F.col("documents") > 0)
     return global_rank(counts, [F.col("orders").desc(), F.col("patient_key").asc()])
+
+
+# DuckDB reference SQL for the tests, over views named after the tables.
+# Python's whitespace set as a DuckDB expression (for trim(x, chars)).
+_WS_SQL = "(" + " || ".join(f"chr({o})" for o in (
+    9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 133, 160, 5760, 8192, 8193, 8194, 8195, 8196, 8197, 8198, 8199, 8200,
+    8201, 8202, 8232, 8233, 8239, 8287, 12288)) + ")"
+
+
+def _sql_str(s: str) -> str:
+    return "'" + s.replace("'", "''") + "'"
+
+
+def _binding_sql(field: str) -> str:
+    keys = [a.strip().lower() for a in ORDER_ALIASES[field]]
+    exact = ", ".join(f"nullif(list_position(hn, {_sql_str(k)}), 0)" for k in keys)
+    contains = " OR ".join(f"contains(h, {_sql_str(k)})" for k in keys)
+    sub = f"nullif(list_position(list_transform(hn, lambda h: {contains}), true), 0)"
+    return f"coalesce({exact}, {sub}) AS b_{field}"
+
+
+def _clean(expr: str) -> str:
+    t = f"trim({expr}, {_WS_SQL})"
+    return f"CASE WHEN lower({t}) IN ('', 'nan', 'none', 'null') THEN NULL ELSE {t} END"
+
+
+_BINDINGS = ",\n       ".join(_binding_sql(f) for f in ORDER_ALIASES)
+_CELLS = ",\n       ".join(f"{_clean(f'cells[b_{f}]')} AS {f}" for f in ORDER_ALIASES)
+
+_ORDER_RECORDS_SQL = f"""
+WITH src AS (
+  SELECT DISTINCT ON (source_file, source_row) source_file, source_row, header, cells FROM export_rows
+),
+lay AS (
+  SELECT header, {_BINDINGS}
+  FROM (SELECT header, list_transform(header, lambda x: lower(trim(x, {_WS_SQL}))) AS hn
+        FROM (SELECT DISTINCT header FROM src))
+),
+raw AS (
+  SELECT s.source_file, s.source_row,
+       {_CELLS}
+  FROM src s JOIN lay l ON s.header = l.header
+  WHERE l.b_order_number IS NOT NULL
+)
+SELECT source_file, source_row, order_number,
+       coalesce(patient_name, CASE WHEN patient_first_name IS NOT NULL OR patient_last_name IS NOT NULL
+                                   THEN concat_ws(' ', patient_first_name, patient_last_name) END) AS patient_name,
+       mrn, pdf_path
+FROM raw
+"""
+
+RESOLVE_COLUMNS_SQL = f"""
+WITH files AS (
+  SELECT DISTINCT ON (source_file) source_file, header FROM export_rows
+),
+b AS (
+  SELECT source_file, header, {_BINDINGS}
+  FROM (SELECT source_file, header, list_transform(header, lambda x: lower(trim(x, {_WS_SQL}))) AS hn FROM files)
+)
+SELECT source_file, field, trim(header[idx], {_WS_SQL}) AS header
+FROM (
+  {" UNION ALL ".join(f"SELECT source_file, header, '{f}' AS field, b_{f} AS idx FROM b" for f in ORDER_ALIASES)}
+)
+WHERE idx IS NOT NULL
+"""
+
+# Orders and attached documents per patient key, ranked by orders.
+PATIENT_ORDER_COUNTS_SQL = f"""
+WITH rec AS ({_ORDER_RECORDS_SQL}),
+kept AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY source_file, lower(order_number), lower(patient_name), lower(mrn)
+                                 ORDER BY source_row) AS rn
+    FROM rec) WHERE rn = 1 AND order_number IS NOT NULL
+),
+files AS (
+  SELECT path, regexp_extract(path, '[^/]*$') AS fname FROM document_files
+),
+pdfs AS (
+  SELECT path, fname FROM files
+  WHERE CASE WHEN strpos(fname, '.') > 0 THEN lower(regexp_extract(fname, '\\.[^.]*$')) ELSE '' END = '.pdf'
+    AND NOT ends_with(lower(fname), '.crdownload')
+),
+tokens AS (
+  SELECT DISTINCT list_filter(runs, lambda x: length(x) = list_max(list_transform(runs, lambda y: length(y))))[1] AS token
+  FROM (SELECT regexp_extract_all(CASE WHEN strpos(fname, '.') > 0 THEN regexp_replace(fname, '\\.[^.]*$', '')
+                                       ELSE fname END, '[0-9]{{3,}}') AS runs FROM pdfs)
+  WHERE len(runs) > 0
+),
+att AS (
+  SELECT k.*,
+         (k.pdf_path IS NOT NULL AND EXISTS (SELECT 1 FROM pdfs f WHERE f.path = k.pdf_path
+                                             OR ends_with(f.path, '/' || k.pdf_path)))
+         OR regexp_replace(k.order_number, '[^0-9]', '', 'g') IN (SELECT token FROM tokens) AS has_doc
+  FROM kept k
+),
+per AS (
+  SELECT coalesce(lower(mrn), lower(patient_name), 'unknown patient') AS patient_key,
+         count(*) AS orders, count(*) FILTER (WHERE has_doc) AS documents
+  FROM att GROUP BY 1
+)
+SELECT patient_key, CAST(orders AS BIGINT) AS orders, CAST(documents AS BIGINT) AS documents,
+       documents > 0 AS has_documents,
+       CAST(row_number() OVER (ORDER BY orders DESC, patient_key ASC) AS BIGINT) AS rank
+FROM per
+"""

@@ -139,3 +139,36 @@ def import_reconciliation(spark: SparkSession, root: str, as_of: _dt.datetime |
 def normalize_run_history(spark: SparkSession, root: str) -> DataFrame:
     """Run summaries of every shape as one schema."""
     return R.normalize_run_history(_t(spark, root, "run_summaries"))
+
+
+# DuckDB reference SQL for the tests, over views named after the tables.
+LATEST_DOCUMENT_SQL = """
+SELECT order_id, document_id, updated_at, CAST(documents AS BIGINT) AS documents FROM (
+  SELECT order_id, document_id, updated_at, count(*) OVER (PARTITION BY order_id) AS documents,
+         row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC, document_id DESC) AS rn
+  FROM order_documents) WHERE rn = 1
+"""
+
+PATIENTS_WITH_ORDERS_SQL = """
+SELECT coalesce(p.patient_id, o.patient_id) AS patient_id, o.order_id, coalesce(p.name, 'Patient') AS name,
+       p.patient_id IS NULL AS stub
+FROM patients p
+FULL OUTER JOIN (SELECT patient_id, order_id FROM care_orders WHERE patient_id IS NOT NULL) o
+  ON p.patient_id = o.patient_id
+"""
+
+RECENT_RUNS_SQL = """
+SELECT import_run_id, run_at, status, CAST(rank AS BIGINT) AS rank FROM (
+  SELECT import_run_id, run_at, status, row_number() OVER (ORDER BY run_at DESC, import_run_id ASC) AS rank
+  FROM import_runs) WHERE rank <= 10
+"""
+
+IMPORT_RECONCILIATION_SQL = """
+SELECT import_run_id,
+       (successful_rows + failed_rows) = total_rows AS counts_ok,
+       coalesce((status = 'COMPLETED' AND failed_rows = 0) OR (status = 'COMPLETED_WITH_ERRORS' AND failed_rows > 0)
+                OR (status = 'RUNNING' AND finished_at IS NULL), false) AS status_ok,
+       CASE WHEN status = 'RUNNING'
+            THEN (epoch_us(TIMESTAMPTZ '2026-02-01 00:00:00+00') - epoch_us(run_at)) / 3600000000.0 END AS open_hours
+FROM import_runs
+"""

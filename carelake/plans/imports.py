@@ -9,6 +9,8 @@ nothing and an interrupted run leaves the previous version in place.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -27,6 +29,8 @@ from carelake.session import checkpoint, new_run_folder
 from carelake.sources.store import EntityStore
 from carelake.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 DEFAULT_OPERATOR_EMAIL = "operator@intake.local"
 RESULT_COLUMNS = ("source_file", "source_row", "order_number", "is_valid", "status", "reason", "order_id",
                   "patient_id", "physician_id")
@@ -82,13 +86,21 @@ def run_order_import(spark: SparkSession, root: str, store: EntityStore | None =
     people = accepted if strict else batch
 
     staged: dict[str, str] = {}
-    staged["agencies"] = store.stage("agencies", tenants.where(F.col("kind") == "agency").select(
-        "agency_id", "name", "created_at", "updated_at"), run_id)
-    staged["users"] = store.stage("users", tenants.where(F.col("kind") == "user").drop("kind"), run_id)
+    started = time.perf_counter()
+
+    def stage(table: str, df: DataFrame) -> str:
+        t = time.perf_counter()
+        path = store.stage(table, df, run_id)
+        log.info("run %s: wrote %s in %.2fs", run_id, table, time.perf_counter() - t)
+        return path
+
+    staged["agencies"] = stage("agencies", tenants.where(F.col("kind") == "agency").select(
+        "agency_id", "name", "created_at", "updated_at"))
+    staged["users"] = stage("users", tenants.where(F.col("kind") == "user").drop("kind"))
     patients = E.upsert_patients(people, store.read("patients"), agency_id, as_of)
-    staged["patients"] = store.stage("patients", patients, run_id)
+    staged["patients"] = stage("patients", patients)
     physicians = E.upsert_physicians(people, store.read("physicians"), agency_id, as_of, insert_only=strict)
-    staged["physicians"] = store.stage("physicians", physicians, run_id)
+    staged["physicians"] = stage("physicians", physicians)
 
     stored_orders = store.read("care_orders")
     doc_files = read_table(spark, root, "document_files")
@@ -99,7 +111,7 @@ def run_order_import(spark: SparkSession, root: str, store: EntityStore | None =
     orders = orders.join(flags, orders["order_id"] == flags["_oid"], "left") \
         .withColumn("document_stored", F.col("document_stored") | F.col("_ck").isNotNull()) \
         .withColumn("document_checksum", F.coalesce("_ck", "document_checksum")).drop("_oid", "_ck")
-    staged["care_orders"] = store.stage("care_orders", orders, run_id)
+    staged["care_orders"] = stage("care_orders", orders)
 
     doc_rows = new_docs.select(
         entity_id("document", None, F.col("order_id")).alias("document_id"), "order_id", "document_name", "file_name",
@@ -108,41 +120,41 @@ def run_order_import(spark: SparkSession, root: str, store: EntityStore | None =
     old_docs = store.read("order_documents")
     docs = old_docs.join(doc_rows.select("document_id"), "document_id", "left_anti").unionByName(
         doc_rows, allowMissingColumns=True)
-    staged["order_documents"] = store.stage("order_documents", docs, run_id)
+    staged["order_documents"] = stage("order_documents", docs)
     # Bytes go to a side table keyed by checksum, written only for changed content.
     changed = new_docs.where("rewritten").select(F.col("attached_path").alias("path"), "checksum").distinct()
     byte_rows = doc_files.join(changed, "path").select("checksum", "content").dropDuplicates(["checksum"])
     prior_bytes = store.read("document_bytes")
     if prior_bytes is not None:
         byte_rows = byte_rows.join(prior_bytes.select("checksum"), "checksum", "left_anti")
-    staged["document_bytes"] = store.stage("document_bytes", byte_rows, run_id)
+    staged["document_bytes"] = stage("document_bytes", byte_rows)
 
     results = sync_results(batch, spark.read.parquet(staged["care_orders"]), spark.read.parquet(staged["patients"]),
                            spark.read.parquet(staged["physicians"]), agency_id, strict)
-    staged["results"] = store.stage("results", results.withColumn("import_run_id", F.lit(run_id)), run_id)
+    staged["results"] = stage("results", results.withColumn("import_run_id", F.lit(run_id)))
     res = spark.read.parquet(staged["results"]).drop("import_run_id")
     rows = export_rows if export_rows is not None else read_table(spark, root, "export_rows")
-    staged["raw_rows"] = store.stage("raw_rows", E.append_raw_rows(res, rows, run_id), run_id)
-    staged["quarantine"] = store.stage("quarantine", batch.where(~F.col("accepted")).select(
-        F.lit(run_id).alias("import_run_id"), "source_file", "source_row", "reason"), run_id)
+    staged["raw_rows"] = stage("raw_rows", E.append_raw_rows(res, rows, run_id))
+    staged["quarantine"] = stage("quarantine", batch.where(~F.col("accepted")).select(
+        F.lit(run_id).alias("import_run_id"), "source_file", "source_row", "reason"))
     runs = E.record_import_runs(res, store.read("import_runs"), agency_id, run_id, as_of,
                                 date_filter_start=date_filter_start, date_filter_end=date_filter_end)
-    staged["import_runs"] = store.stage("import_runs", runs, run_id)
+    staged["import_runs"] = stage("import_runs", runs)
     if strict:
         prior = store.read("episodes")
-        staged["episodes"] = store.stage("episodes", E.insert_episodes(accepted, prior), run_id)
+        staged["episodes"] = stage("episodes", E.insert_episodes(accepted, prior))
     audit = E.audit_completeness(spark.read.parquet(staged["care_orders"]).where(
         F.col("import_run_id") == run_id))
-    staged["audit"] = store.stage("audit", audit, run_id)
+    staged["audit"] = stage("audit", audit)
     summary = res.agg(F.count("*").alias("total"), F.count_if("is_valid").alias("valid"),
                       F.count_if(~F.col("is_valid")).alias("invalid"),
                       F.count_if(F.col("status") == "SUCCESS").alias("success"),
                       F.count_if(F.col("status") == "FAILED").alias("failed"))
-    staged["run_summaries_out"] = store.stage("run_summaries_out", summary.withColumn("import_run_id", F.lit(run_id)),
-                                              run_id)
+    staged["run_summaries_out"] = stage("run_summaries_out", summary.withColumn("import_run_id", F.lit(run_id)))
     cache.refresh(PR.match_physicians(PR.distinct_physicians(batch),
                                       PR.flatten_registry(read_table(spark, root, "registry_responses"))))
     store.commit(run_id, staged, as_of)
+    log.info("run %s: committed %d tables in %.2fs", run_id, len(staged), time.perf_counter() - started)
     return ImportOutcome(res, store, run_id, agency_id)
 
 

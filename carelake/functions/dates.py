@@ -5,43 +5,39 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted date shapes, tried in this order: (pattern, year group, month group,
-# day group, two-digit year). Each pattern must match the whole text.
-DATE_SHAPES = (
-    (r"^(\d{1,2})/(\d{1,2})/(\d{4})$", 3, 1, 2, False),  # M/d/yyyy
-    (r"^(\d{4})-(\d{1,2})-(\d{1,2})$", 1, 2, 3, False),  # yyyy-M-d
-    (r"^(\d{1,2})-(\d{1,2})-(\d{4})$", 3, 1, 2, False),  # M-d-yyyy
-    (r"^(\d{1,2})/(\d{1,2})/(\d{2})$", 3, 1, 2, True),   # M/d/yy
-    (r"^(\d{4})/(\d{1,2})/(\d{1,2})$", 1, 2, 3, False),  # yyyy/M/d
+# Accepted date shapes in the order they are tried, each rewritten to yyyy-M-d by an
+# anchored replacement: M/d/yyyy, yyyy-M-d, M-d-yyyy, M/d/yy (69-99 -> 19xx, else 20xx), yyyy/M/d.
+CANONICAL_REWRITES = (
+    (r"^(\d{1,2})/(\d{1,2})/(\d{4})$", "$3-$1-$2"),
+    (r"^(\d{1,2})-(\d{1,2})-(\d{4})$", "$3-$1-$2"),
+    (r"^(\d{1,2})/(\d{1,2})/(69|[7-9]\d)$", "19$3-$1-$2"),
+    (r"^(\d{1,2})/(\d{1,2})/(\d{2})$", "20$3-$1-$2"),
+    (r"^(\d{4})/(\d{1,2})/(\d{1,2})$", "$1-$2-$3"),
 )
-
-# Two-digit years at or above this value belong to the 1900s, below it to the 2000s.
-TWO_DIGIT_PIVOT = 69
+_CANONICAL = r"^\d{4}-\d{1,2}-\d{1,2}$"
 
 
 def _c(c):
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_loose_date(c: Column | str, pivot: int = TWO_DIGIT_PIVOT) -> Column:
-    """Parse a text in one of the accepted shapes to a DATE; NULL when none fits."""
-    col = _c(c)
-    out = None
-    for pat, yg, mg, dg, short in DATE_SHAPES:
-        y = F.regexp_extract(col, pat, yg)
-        if short:
-            y = F.when(y.cast("int") >= pivot, F.concat(F.lit("19"), y)).otherwise(F.concat(F.lit("20"), y))
-        iso = F.concat_ws("-", y, F.lpad(F.regexp_extract(col, pat, mg), 2, "0"),
-                          F.lpad(F.regexp_extract(col, pat, dg), 2, "0"))
-        d = F.when(col.rlike(pat), F.try_to_date(iso, "yyyy-MM-dd"))
-        out = d if out is None else F.coalesce(out, d)
-    return out
-
-
-def normalize_date(c: Column | str, pivot: int = TWO_DIGIT_PIVOT) -> Column:
+def parse_loose_date(c: Column | str) -> Column:
+    """Parse a text in one of the accepted shapes to a DATE; NULL when none fits.
+
+    The shapes are mutually exclusive, so the rewrites are chained: the input
+    appears once in the chain, which keeps the expression small when it is
+    itself a large expression.
+    """
+    canon = _c(c)
+    for pat, rep in CANONICAL_REWRITES:
+        canon = F.regexp_replace(canon, pat, rep)
+    return F.when(canon.rlike(_CANONICAL), F.try_to_date(canon, "yyyy-M-d"))
+
+
+def normalize_date(c: Column | str) -> Column:
     """Print a parsed date as ``MM/dd/yyyy``; text that does not parse is kept as it is."""
     col = _c(c)
-    return F.coalesce(F.date_format(parse_loose_date(col, pivot), "MM/dd/yyyy"), col)
+    return F.coalesce(F.date_format(parse_loose_date(col), "MM/dd/yyyy"), col)
 
 
 def parse_us_date(c: Column | str) -> Column:

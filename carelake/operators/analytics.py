@@ -58,8 +58,9 @@ def link_identities(records: DataFrame, excluded_mrns: Sequence[str] = ()) -> Da
     no label moves, so every component is complete.
     """
     excl = [m.lower() for m in excluded_mrns]
-    rec = records.select("source_file", "source_row", F.lower("mrn").alias("_mrn"),
-                         F.lower("patient_name").alias("_nm"), F.col("dob").alias("_dob"))
+    # The records are cut from their (wide) lineage once; every round reads the checkpoint.
+    rec = checkpoint(records.select("source_file", "source_row", F.lower("mrn").alias("_mrn"),
+                                    F.lower("patient_name").alias("_nm"), F.col("dob").alias("_dob")))
     rid = F.struct("source_file", "source_row")
     has_mrn = F.col("_mrn").isNotNull()
     if excl:

@@ -112,9 +112,15 @@ def normalize_profiles(spark: SparkSession, root: str) -> DataFrame:
     return PF.profile_records(read_table(spark, root, "export_rows")).drop("file_modified_at")
 
 
+def _listed_first(df: DataFrame, listed: list[str]) -> DataFrame:
+    return df.select(*listed, *[c for c in df.columns if c not in listed])
+
+
 def read_profile_artifacts(spark: SparkSession, root: str) -> DataFrame:
-    """Typed profile sidecar records."""
-    return PF.read_profile_artifacts(read_table(spark, root, "profile_artifacts"))
+    """Typed profile sidecar records (key columns first, then every parsed field)."""
+    return _listed_first(PF.read_profile_artifacts(read_table(spark, root, "profile_artifacts")),
+                         ["artifact_path", "patient_name", "mrn", "profile_url", "extracted_at", "dob", "insurance",
+                          "pairs", "pair_count"])
 
 
 def _overlaid(spark: SparkSession, root: str) -> DataFrame:
@@ -123,13 +129,15 @@ def _overlaid(spark: SparkSession, root: str) -> DataFrame:
 
 
 def overlay_profile_artifacts(spark: SparkSession, root: str) -> DataFrame:
-    """Profile export rows overlaid with their sidecars."""
-    return _overlaid(spark, root).drop("file_modified_at")
+    """Profile export rows overlaid with their sidecars (key columns first, then the rest)."""
+    return _listed_first(_overlaid(spark, root).drop("file_modified_at"),
+                         ["source_file", "source_row", "patient_name", "mrn", "dob", "insurance", "primary_physician"])
 
 
 def merge_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Profile records merged per lower-cased MRN, else name."""
-    return PF.merge_profiles(_overlaid(spark, root))
+    return PF.merge_profiles(_overlaid(spark, root), ("patient_name", "mrn", "dob", "insurance")).select(
+        "merge_key", "patient_name", "mrn", "dob", "insurance", "rows")
 
 
 def _profile_batch(df: DataFrame) -> DataFrame:
@@ -202,8 +210,9 @@ def _history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def union_history(spark: SparkSession, root: str) -> DataFrame:
-    """Every normalized order and profile record as one table."""
-    return _history(spark, root)
+    """Every normalized order and profile record as one table (shared columns first)."""
+    return _listed_first(_history(spark, root), ["kind", "source_file", "source_row", "patient_name", "mrn", "episode",
+                                                 "dob", "order_number", "insurance"])
 
 
 def consolidate_history(spark: SparkSession, root: str) -> DataFrame:
@@ -228,7 +237,8 @@ def backfill_from_history(spark: SparkSession, root: str) -> DataFrame:
 
 def consolidate_patients(spark: SparkSession, root: str) -> DataFrame:
     """Patients of the flat exports grouped by exact name and MRN."""
-    return H.consolidate_patients(_history(spark, root))
+    return H.consolidate_patients(_history(spark, root)).select(
+        "patient_id", "patient_name", "mrn", "dob", "episode", "insurance", "records")
 
 
 def build_flat_dashboard(spark: SparkSession, root: str) -> DataFrame:

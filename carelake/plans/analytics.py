@@ -9,6 +9,7 @@ from carelake.operators import analytics as A
 from carelake.operators import orders as O
 from carelake.operators import profiles as PF
 from carelake.operators.history import union_history
+from carelake.plans.orders import _ORDER_RECORDS_SQL
 from carelake.sources.tables import read_table
 
 
@@ -40,3 +41,31 @@ def link_patient_identities(spark: SparkSession, root: str, excluded_mrns: tuple
         F.col("artifact_path").alias("source_file"), F.lit(0).cast("bigint").alias("source_row"), "patient_name",
         "mrn", "dob")
     return A.link_identities(hist.unionByName(arts), excluded_mrns)
+
+
+# DuckDB reference SQL for the tests, over views named after the tables.
+LATE_ARRIVALS_SQL = f"""
+WITH r AS (
+  SELECT clinic, CAST(strptime(order_date, '%m/%d/%Y') AS DATE) AS d,
+         CAST(timezone('UTC', file_modified_at) AS DATE) AS a
+  FROM ({_ORDER_RECORDS_SQL})
+  WHERE regexp_full_match(order_date, '^\\d{{2}}/\\d{{2}}/\\d{{4}}$')
+    AND try_strptime(order_date, '%m/%d/%Y') IS NOT NULL
+)
+SELECT clinic, CAST(date_trunc('month', a) AS DATE) AS arrival_month, CAST(count(*) AS BIGINT) AS records,
+       CAST(count(*) FILTER (WHERE date_diff('day', d, a) > 30) AS BIGINT) AS late,
+       CAST(max(date_diff('day', d, a)) AS BIGINT) AS max_lag_days
+FROM r GROUP BY clinic, date_trunc('month', a)
+"""
+
+ORDER_CONFLICTS_SQL = f"""
+SELECT order_number, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT source_file) AS BIGINT) AS files,
+       CAST(count(DISTINCT {{'n': lower(patient_name), 'm': lower(mrn), 't': order_type, 'd': order_date,
+                             'p': physician_name}}) AS BIGINT) AS versions,
+       min(file_modified_at) AS first_seen, max(file_modified_at) AS last_seen
+FROM ({_ORDER_RECORDS_SQL})
+WHERE order_number IS NOT NULL
+GROUP BY order_number
+HAVING count(DISTINCT {{'n': lower(patient_name), 'm': lower(mrn), 't': order_type, 'd': order_date,
+                        'p': physician_name}}) > 1
+"""

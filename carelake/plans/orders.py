@@ -150,10 +150,31 @@ def _clean(expr: str) -> str:
 
 _BINDINGS = ",\n       ".join(_binding_sql(f) for f in ORDER_ALIASES)
 _CELLS = ",\n       ".join(f"{_clean(f'cells[b_{f}]')} AS {f}" for f in ORDER_ALIASES)
+_BOUND = ",\n       ".join(f"b_{f} IS NOT NULL AS bound_{f}" for f in O.REQUIRED_FIELDS)
 
+
+def _date_sql(expr: str) -> str:
+    """The accepted date shapes rewritten to yyyy-M-d, parsed and printed MM/dd/yyyy; else the text."""
+    from carelake.functions.dates import CANONICAL_REWRITES
+    canon = expr
+    for pat, rep in CANONICAL_REWRITES:
+        canon = f"regexp_replace({canon}, {_sql_str(pat)}, {_sql_str(rep.replace('$', chr(92)))})"
+    parsed = (f"CASE WHEN regexp_full_match({canon}, '^\\d{{4}}-\\d{{1,2}}-\\d{{1,2}}$') "
+              f"THEN strftime(try_strptime({canon}, '%Y-%m-%d'), '%m/%d/%Y') END")
+    return f"coalesce({parsed}, {expr})"
+
+
+def _document_text_flag(expr: str) -> str:
+    phrases = " OR ".join(f"contains(lower({expr}), {_sql_str(p)})" for p in
+                          ("physician order", "print view document", "cms 485", "plan of care"))
+    return f"({phrases} OR regexp_full_match({expr}, '^\\d+\\.?$'))"
+
+
+# Canonical order records of every distinct order-export row, all fields.
 _ORDER_RECORDS_SQL = f"""
 WITH src AS (
-  SELECT DISTINCT ON (source_file, source_row) source_file, source_row, header, cells FROM export_rows
+  SELECT DISTINCT ON (source_file, source_row) source_file, source_row, header, cells, file_modified_at
+  FROM export_rows
 ),
 lay AS (
   SELECT header, {_BINDINGS}
@@ -161,18 +182,66 @@ lay AS (
         FROM (SELECT DISTINCT header FROM src))
 ),
 raw AS (
-  SELECT s.source_file, s.source_row,
-       {_CELLS}
+  SELECT s.source_file, s.source_row, s.file_modified_at,
+       {_CELLS},
+       {_BOUND}
   FROM src s JOIN lay l ON s.header = l.header
   WHERE l.b_order_number IS NOT NULL
 )
-SELECT source_file, source_row, order_number,
+SELECT source_file, source_row, file_modified_at, order_number,
        coalesce(patient_name, CASE WHEN patient_first_name IS NOT NULL OR patient_last_name IS NOT NULL
                                    THEN concat_ws(' ', patient_first_name, patient_last_name) END) AS patient_name,
-       mrn, pdf_path
+       mrn, episode, order_type, {_date_sql('order_date')} AS order_date,
+       coalesce(CASE WHEN physician_name IS NOT NULL AND NOT {_document_text_flag('physician_name')}
+                     THEN physician_name END, assigned_to) AS physician_name,
+       clinic, nullif(regexp_replace(npi, '[^0-9]', '', 'g'), '') AS npi, {_date_sql('dob')} AS dob, phone,
+       pdf_path, print_view_url, document_status, source_initial, assigned_to,
+       {", ".join(f"bound_{f}" for f in O.REQUIRED_FIELDS)}
 FROM raw
 """
 
+_VALIDATED_SQL = f"""
+SELECT *, len(errors) = 0 AS is_valid FROM (
+  SELECT *, list_filter([
+    {", ".join(f"CASE WHEN {f} IS NULL AND bound_{f} THEN 'Missing required field: {f}' END" for f in O.REQUIRED_FIELDS)},
+    CASE WHEN npi IS NOT NULL AND length(npi) <> 10 THEN 'NPI must be 10 digits when present' END,
+    CASE WHEN order_number IS NULL THEN 'Order number is blank' END], lambda e: e IS NOT NULL) AS errors
+  FROM ({_ORDER_RECORDS_SQL}))
+"""
+
+VALIDATE_ORDERS_SQL = f"""
+SELECT source_file, source_row, errors, is_valid FROM ({_VALIDATED_SQL})
+"""
+
+QUARANTINE_ORDERS_SQL = f"""
+SELECT source_file, source_row, order_number IS NOT NULL AS accepted,
+       CASE WHEN order_number IS NULL THEN 'Order number missing for source row ' || CAST(source_row AS VARCHAR) END
+         AS reason
+FROM ({_ORDER_RECORDS_SQL})
+"""
+
+DEDUPE_ORDERS_SQL = f"""
+SELECT source_file, source_row FROM (
+  SELECT source_file, source_row,
+         row_number() OVER (PARTITION BY source_file, lower(trim(order_number)), lower(trim(patient_name)),
+                                         lower(trim(mrn)) ORDER BY source_row) AS rn
+  FROM ({_ORDER_RECORDS_SQL})) WHERE rn = 1
+"""
+
+ORDER_DATA_QUALITY_SQL = f"""
+WITH v AS ({_VALIDATED_SQL}),
+per AS (
+  SELECT source_file, count(*) AS rows, count(*) FILTER (WHERE is_valid) AS valid_rows,
+         {", ".join(f"count(*) FILTER (WHERE list_contains(errors, {_sql_str(msg)})) AS f{i}"
+                    for i, (_, msg) in enumerate(CHECK_MESSAGES))}
+  FROM v GROUP BY source_file
+)
+{" UNION ALL ".join(f"SELECT source_file, '{name}' AS check, CAST(rows AS BIGINT) AS rows, "
+                    f"CAST(valid_rows AS BIGINT) AS valid_rows, CAST(f{i} AS BIGINT) AS failures FROM per"
+                    for i, (name, _) in enumerate(CHECK_MESSAGES))}
+"""
+
+
 RESOLVE_COLUMNS_SQL = f"""
 WITH files AS (
   SELECT DISTINCT ON (source_file) source_file, header FROM export_rows

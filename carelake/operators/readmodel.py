@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.dates import parse_us_date
-from carelake.functions.text import clean_text, display_clean, label_key, mask_ssn
+from carelake.functions.text import DISPLAY_PLACEHOLDERS, clean_text, display_clean, label_key, mask_ssn
 from carelake.operators.keys import spread_null_key
 from carelake.operators.ranking import global_rank
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators import documents as D
+from carelake.plans.orders import _WS_SQL
 from carelake.operators import providers as PR
 from carelake.plans.orders import backfilled_records
 from carelake.session import new_run_folder
@@ -128,6 +129,50 @@ tok AS (
 SELECT token, min(path) AS path, CAST(count(*) AS BIGINT) AS files FROM tok WHERE token IS NOT NULL GROUP BY token
 """
 
+SCREEN_DOCUMENTS_SQL = f"""
+SELECT path, coalesce(starts_with(hex(content), '25504446'), false) AS is_pdf,
+       coalesce(page_text IS NOT NULL AND trim(array_to_string(list_transform(page_text[1:2],
+                lambda x: coalesce(x, '')), chr(10)), {_WS_SQL}) <> '', false) AS has_text,
+       coalesce(size_bytes >= 1500 AND page_text IS NOT NULL AND len(page_text) >= 1
+                AND (coalesce(trim(array_to_string(list_transform(page_text[1:2], lambda x: coalesce(x, '')), chr(10)),
+                                   {_WS_SQL}) <> '', false) OR size_bytes >= 10000), false) AS usable
+FROM document_files
+"""
+
+CLASSIFY_DOCUMENTS_SQL = """
+SELECT path,
+       CASE WHEN contains(t, 'cms 485') OR contains(t, 'cms-485') OR contains(t, 'certification and plan of care')
+            THEN 'CMS 485' WHEN contains(t, 'physician order') THEN 'Physician Order' END AS doc_type
+FROM (SELECT path, lower(regexp_replace(array_to_string(list_transform(page_text[1:3], lambda x: coalesce(x, '')),
+                                                        chr(10)), '\\s+', ' ', 'g')) AS t
+      FROM document_files)
+"""
+
+FLATTEN_REGISTRY_SQL = f"""
+WITH el AS (
+  SELECT query_key, fetched_at, unnest(results) AS r, generate_subscripts(results, 1) AS pos
+  FROM registry_responses
+),
+v AS (
+  SELECT nullif(regexp_replace(r.number, '[^0-9]', '', 'g'), '') AS npi,
+         nullif(trim(r.basic.first_name, {_WS_SQL}), '') AS f, nullif(trim(r.basic.middle_name, {_WS_SQL}), '') AS m,
+         nullif(trim(r.basic.last_name, {_WS_SQL}), '') AS l,
+         nullif(trim(r.taxonomies[1]."desc", {_WS_SQL}), '') AS specialty,
+         nullif(concat_ws(', ', nullif(trim(r.addresses[1].address_1, {_WS_SQL}), ''),
+                          nullif(trim(r.addresses[1].city, {_WS_SQL}), ''),
+                          nullif(trim(r.addresses[1].state, {_WS_SQL}), ''),
+                          nullif(trim(r.addresses[1].postal_code, {_WS_SQL}), '')), '') AS address,
+         nullif(trim(r.enumeration_type, {_WS_SQL}), '') AS enumeration_type,
+         fetched_at, query_key, pos
+  FROM el
+)
+SELECT npi, nullif(concat_ws(' ', f, m, l), '') AS name, f AS first_name, l AS last_name, specialty, address,
+       enumeration_type
+FROM (SELECT *, row_number() OVER (PARTITION BY npi ORDER BY fetched_at DESC, query_key ASC, pos ASC) AS rn
+      FROM v WHERE npi IS NOT NULL)
+WHERE rn = 1
+"""
+
 
 __all__ = [
     "classify_documents", "document_text", "enrich_physicians", "enrich_providers", "extract_document_fields",

@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators import readmodel as R
+from carelake.plans.orders import _WS_SQL
 from carelake.sources.tables import read_table
 
 
@@ -172,3 +173,121 @@ SELECT import_run_id,
             THEN (epoch_us(TIMESTAMPTZ '2026-02-01 00:00:00+00') - epoch_us(run_at)) / 3600000000.0 END AS open_hours
 FROM import_runs
 """
+
+
+def _display_sql(expr: str) -> str:
+    """Display cleaning in SQL: trimmed, whitespace collapsed, placeholders and blanks as NULL."""
+    t = f"regexp_replace(trim({expr}, {_WS_SQL}), '\\s+', ' ', 'g')"
+    placeholders = ", ".join("'" + p.replace("'", "''") + "'" for p in R.DISPLAY_PLACEHOLDERS)
+    return (f"CASE WHEN {t} = '' OR lower({t}) IN ({placeholders}) "
+            f"OR regexp_full_match(lower({t}), 'n\\s*/\\s*a') THEN NULL ELSE {t} END")
+
+
+_DASHBOARD_SQL = f"""
+WITH o AS (
+  SELECT o.patient_id, o.order_id, coalesce(o.updated_at, o.created_at) AS ots,
+         coalesce(o.document_stored, false) OR d.order_id IS NOT NULL AS has_document,
+         {_display_sql('o.physician_name')} AS phys
+  FROM care_orders o LEFT JOIN (SELECT DISTINCT order_id FROM order_documents) d ON o.order_id = d.order_id
+  WHERE o.patient_id IS NOT NULL
+),
+per AS (
+  SELECT patient_id, count(*) AS order_count, count(*) FILTER (WHERE has_document) AS document_count,
+         max(ots) AS latest_order
+  FROM o GROUP BY patient_id
+),
+newest_phys AS (
+  SELECT patient_id, phys FROM (
+    SELECT patient_id, phys, row_number() OVER (PARTITION BY patient_id ORDER BY ots DESC NULLS LAST, order_id DESC)
+             AS rn
+    FROM o WHERE phys IS NOT NULL) WHERE rn = 1
+),
+base AS (
+  SELECT patient_id, name, mrn, primary_physician, profile_extracted_at, updated_at FROM patients
+  UNION ALL
+  SELECT patient_id, 'Patient', NULL, NULL, NULL, NULL FROM per
+  WHERE patient_id NOT IN (SELECT patient_id FROM patients)
+),
+named AS (
+  SELECT b.*, coalesce({_display_sql('b.name')}, 'Patient ' || {_display_sql('b.mrn')}, 'Patient') AS display_name
+  FROM base b
+)
+SELECT n.patient_id, n.display_name AS name, {_display_sql('n.mrn')} AS mrn,
+       substring(upper(n.display_name), 1, 1) AS initial,
+       CAST(coalesce(per.order_count, 0) AS BIGINT) AS order_count,
+       CAST(coalesce(per.document_count, 0) AS BIGINT) AS document_count,
+       coalesce(per.document_count, 0) > 0 AS has_documents,
+       coalesce({_display_sql('n.primary_physician')}, np.phys) AS primary_physician,
+       coalesce(per.latest_order, n.profile_extracted_at, n.updated_at) AS latest_update
+FROM named n LEFT JOIN per ON n.patient_id = per.patient_id LEFT JOIN newest_phys np ON n.patient_id = np.patient_id
+"""
+
+BUILD_PATIENT_DASHBOARD_SQL = _DASHBOARD_SQL
+
+DASHBOARD_SUMMARY_SQL = f"""
+WITH d AS ({_DASHBOARD_SQL})
+SELECT CAST(count(*) AS BIGINT) AS total_patients, CAST(coalesce(sum(order_count), 0) AS BIGINT) AS total_orders,
+       CAST(coalesce(sum(document_count), 0) AS BIGINT) AS total_documents,
+       CAST(count(*) FILTER (WHERE has_documents) AS BIGINT) AS patients_with_documents,
+       CAST(count(*) - count(*) FILTER (WHERE has_documents) AS BIGINT) AS patients_without_documents,
+       (SELECT max(run_at) FROM import_runs) AS last_run_at
+FROM d
+"""
+
+AGENCY_KPIS_SQL = """
+WITH o AS (
+  SELECT o.agency_id, o.patient_id, coalesce(o.document_stored, false) OR d.order_id IS NOT NULL AS hd
+  FROM care_orders o LEFT JOIN (SELECT DISTINCT order_id FROM order_documents) d ON o.order_id = d.order_id
+  WHERE o.patient_id IS NOT NULL
+),
+per AS (SELECT agency_id, patient_id, count(*) AS oc, count(*) FILTER (WHERE hd) AS dc FROM o GROUP BY 1, 2),
+r AS (
+  SELECT coalesce(p.agency_id, per.agency_id) AS agency_id, per.oc, per.dc
+  FROM (SELECT agency_id, patient_id FROM patients) p
+  FULL OUTER JOIN per ON p.agency_id = per.agency_id AND p.patient_id = per.patient_id
+),
+k AS (
+  SELECT agency_id, count(*) AS tp, coalesce(sum(oc), 0) AS tor, coalesce(sum(dc), 0) AS td,
+         count(*) FILTER (WHERE coalesce(dc, 0) > 0) AS pwd
+  FROM r GROUP BY agency_id
+),
+runs AS (SELECT agency_id, max(run_at) AS last_run_at FROM import_runs GROUP BY agency_id)
+SELECT a.agency_id, CAST(coalesce(k.tp, 0) AS BIGINT) AS total_patients, CAST(coalesce(k.tor, 0) AS BIGINT) AS total_orders,
+       CAST(coalesce(k.td, 0) AS BIGINT) AS total_documents,
+       CAST(coalesce(k.pwd, 0) AS BIGINT) AS patients_with_documents,
+       CAST(coalesce(k.tp, 0) - coalesce(k.pwd, 0) AS BIGINT) AS patients_without_documents, runs.last_run_at
+FROM agencies a LEFT JOIN k ON a.agency_id = k.agency_id LEFT JOIN runs ON a.agency_id = runs.agency_id
+"""
+
+EXPORT_ORDER_DOCUMENTS_SQL = f"""
+WITH d AS (
+  SELECT * FROM (
+    SELECT order_id, file_name, has_content, content_b64,
+           row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC, document_id DESC) AS rn
+    FROM order_documents) WHERE rn = 1
+),
+j AS (
+  SELECT o.order_id, d.order_id IS NOT NULL AS stored, d.file_name, d.has_content, d.content_b64 AS b64
+  FROM care_orders o LEFT JOIN d ON o.order_id = d.order_id
+),
+r AS (
+  SELECT *,
+         CASE WHEN NOT stored THEN 'not stored'
+              WHEN NOT has_content OR b64 IS NULL THEN 'no content'
+              WHEN b64 = '' THEN 'empty'
+              WHEN NOT regexp_full_match(b64, '{R.STRICT_BASE64.replace(chr(39), chr(39) * 2)}') THEN 'invalid base64'
+              ELSE 'ok' END AS reason,
+         regexp_replace(regexp_replace(coalesce(CASE WHEN lower(trim(file_name, {_WS_SQL})) IN ('', 'nan', 'none', 'null')
+                                                     THEN NULL ELSE trim(file_name, {_WS_SQL}) END,
+                                                'order-' || order_id),
+                                       '[^A-Za-z0-9._-]+', '_', 'g'), '^[._]+|[._]+$', '', 'g') AS s1,
+         regexp_replace(regexp_replace('order-' || order_id, '[^A-Za-z0-9._-]+', '_', 'g'), '^[._]+|[._]+$', '', 'g')
+           AS s0
+  FROM j
+)
+SELECT order_id,
+       CASE WHEN ends_with(lower(CASE WHEN s1 = '' THEN s0 ELSE s1 END), '.pdf') THEN CASE WHEN s1 = '' THEN s0 ELSE s1 END
+            ELSE CASE WHEN s1 = '' THEN s0 ELSE s1 END || '.pdf' END AS file_name,
+       reason, CASE WHEN reason = 'ok' THEN from_base64(b64) END AS content
+FROM r
+"""

@@ -48,7 +48,8 @@ def strip_ws(c: Column | str) -> Column:
 def clean_text(c: Column | str) -> Column:
     """Trim; empty, ``nan``, ``none`` and ``null`` in any case become NULL."""
     t = strip_ws(c)
-    return F.when(~F.lower(t).isin(*NULL_TOKENS), t)
+    # Texts longer than the longest token skip the lower-casing.
+    return F.when(F.length(t) > 4, t).when(~F.lower(t).isin(*NULL_TOKENS), t)
 
 
 def collapse_ws(c: Column | str) -> Column:

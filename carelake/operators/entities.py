@@ -281,13 +281,17 @@ def raw_content(header: Column, cells: Column) -> Column:
     """The source row as a JSON object of header to cell, in header order, NULL cells kept.
 
     For a repeated header the later cell wins, at the first header's position.
+    Headers without repeats (the usual case) take a native path; only files
+    with repeated headers evaluate the per-position lambda.
     """
+    keys_all = F.transform(header, lambda h: F.coalesce(h, F.lit("null")))
+    simple = F.to_json(F.map_from_arrays(keys_all, cells))
     n = F.size(header)
-    firsts = F.filter(F.sequence(F.lit(1), n), lambda i: F.array_position(header, F.element_at(header, i)) == i)
-    keys = F.transform(firsts, lambda i: F.element_at(header, i))
+    firsts = F.filter(F.sequence(F.lit(1), n), lambda i: F.array_position(keys_all, F.element_at(keys_all, i)) == i)
+    keys = F.transform(firsts, lambda i: F.element_at(keys_all, i))
     vals = F.transform(firsts, lambda i: F.element_at(
-        cells, (n - F.array_position(F.reverse(header), F.element_at(header, i)) + 1).cast("int")))
-    return F.to_json(F.map_from_arrays(keys, vals))
+        cells, (n - F.array_position(F.reverse(keys_all), F.element_at(keys_all, i)) + 1).cast("int")))
+    return F.when(F.size(F.array_distinct(keys_all)) == n, simple).otherwise(F.to_json(F.map_from_arrays(keys, vals)))
 
 
 def append_raw_rows(results: DataFrame, source_rows: DataFrame, run_id: str) -> DataFrame:

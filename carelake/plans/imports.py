@@ -78,10 +78,12 @@ def run_order_import(spark: SparkSession, root: str, store: EntityStore | None =
         res = store.read("results").where(F.col("import_run_id") == run_id).drop("import_run_id")
         return ImportOutcome(res, store, run_id, "")
 
+    t0 = time.perf_counter()
     tenants, chosen = E.upsert_tenants(store.read("agencies"), agency, operator_email, as_of)
     agency_id = chosen.collect()[0].agency_id  # one row: the resolved agency
     cache = PR.ProviderCache(spark, f"{store.base}/provider_cache")
     batch = checkpoint(enriched_batch(spark, root, export_rows, strict=strict, cache=cache))
+    log.info("run %s: built the enriched batch in %.2fs", run_id, time.perf_counter() - t0)
     accepted = batch.where("accepted")
     people = accepted if strict else batch
 
@@ -151,8 +153,10 @@ def run_order_import(spark: SparkSession, root: str, store: EntityStore | None =
                       F.count_if(F.col("status") == "SUCCESS").alias("success"),
                       F.count_if(F.col("status") == "FAILED").alias("failed"))
     staged["run_summaries_out"] = stage("run_summaries_out", summary.withColumn("import_run_id", F.lit(run_id)))
+    t0 = time.perf_counter()
     cache.refresh(PR.match_physicians(PR.distinct_physicians(batch),
                                       PR.flatten_registry(read_table(spark, root, "registry_responses"))))
+    log.info("run %s: refreshed the provider cache in %.2fs", run_id, time.perf_counter() - t0)
     store.commit(run_id, staged, as_of)
     log.info("run %s: committed %d tables in %.2fs", run_id, len(staged), time.perf_counter() - started)
     return ImportOutcome(res, store, run_id, agency_id)

@@ -297,3 +297,72 @@ SELECT patient_key, CAST(orders AS BIGINT) AS orders, CAST(documents AS BIGINT)
        CAST(row_number() OVER (ORDER BY orders DESC, patient_key ASC) AS BIGINT) AS rank
 FROM per
 """
+
+
+_PDFS_CTE = f"""
+pdfs AS (
+  SELECT path, regexp_extract(path, '[^/]*$') AS fname FROM document_files
+  WHERE CASE WHEN strpos(regexp_extract(path, '[^/]*$'), '.') > 0
+             THEN lower(regexp_extract(regexp_extract(path, '[^/]*$'), '\\.[^.]*$')) ELSE '' END = '.pdf'
+    AND NOT ends_with(lower(regexp_extract(path, '[^/]*$')), '.crdownload')
+),
+tokens AS (
+  SELECT token, min(path) AS path FROM (
+    SELECT path, list_filter(runs, lambda x: length(x) = list_max(list_transform(runs, lambda y: length(y))))[1] AS token
+    FROM (SELECT path, regexp_extract_all(CASE WHEN strpos(fname, '.') > 0 THEN regexp_replace(fname, '\\.[^.]*$', '')
+                                               ELSE fname END, '[0-9]{{3,}}') AS runs FROM pdfs))
+  WHERE token IS NOT NULL GROUP BY token
+)"""
+
+_ATTACHED_SQL = f"""
+WITH rec AS ({_ORDER_RECORDS_SQL}),
+{_PDFS_CTE},
+own AS (
+  SELECT r.source_file, r.source_row, min(f.path) AS own_path
+  FROM rec r JOIN pdfs f ON r.pdf_path IS NOT NULL AND (f.path = r.pdf_path OR ends_with(f.path, '/' || r.pdf_path))
+  GROUP BY r.source_file, r.source_row
+)
+SELECT r.*, coalesce(o.own_path, t.path, r.pdf_path) AS attached_path,
+       CASE WHEN o.own_path IS NOT NULL THEN 'own' WHEN t.path IS NOT NULL THEN 'token' END AS method
+FROM rec r
+LEFT JOIN own o ON r.source_file = o.source_file AND r.source_row = o.source_row
+LEFT JOIN tokens t ON regexp_replace(r.order_number, '[^0-9]', '', 'g') = t.token
+"""
+
+ATTACH_DOCUMENTS_SQL = f"""
+SELECT source_file, source_row, attached_path, method FROM ({_ATTACHED_SQL})
+"""
+
+UNMATCHED_DOCUMENTS_SQL = f"""
+WITH att AS ({_ATTACHED_SQL}),
+{_PDFS_CTE}
+SELECT 'orphan_file' AS side, path AS reference, CAST(0 AS BIGINT) AS records FROM pdfs
+WHERE path NOT IN (SELECT attached_path FROM att WHERE attached_path IS NOT NULL)
+UNION ALL
+SELECT 'missing_file' AS side, pdf_path AS reference, CAST(count(*) AS BIGINT) AS records FROM att
+WHERE pdf_path IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM pdfs f WHERE f.path = att.pdf_path OR ends_with(f.path, '/' || att.pdf_path))
+GROUP BY pdf_path
+"""
+
+DEDUPE_RAW_ROWS_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT ON (source_file, source_row) source_file, source_row, header, cells FROM export_rows
+),
+k AS (
+  SELECT source_file, source_row,
+         list_filter(cells, lambda c, i: trim(header[i], {_WS_SQL}) IN ('Patient Name', 'MRN')) AS key,
+         len(list_filter(header, lambda h: trim(h, {_WS_SQL}) IN ('Patient Name', 'MRN'))) > 0 AS has_key
+  FROM r
+)
+SELECT source_file, min(source_row) AS source_row FROM k
+GROUP BY source_file, key, CASE WHEN has_key THEN NULL ELSE source_row END
+"""
+
+FILTER_REPORT_WINDOW_SQL = f"""
+SELECT source_file, source_row, CAST(strptime(order_date, '%m/%d/%Y') AS DATE) AS order_day
+FROM ({_ORDER_RECORDS_SQL})
+WHERE regexp_full_match(order_date, '^\\d{{2}}/\\d{{2}}/\\d{{4}}$') AND try_strptime(order_date, '%m/%d/%Y') IS NOT NULL
+  AND CAST(strptime(order_date, '%m/%d/%Y') AS DATE) BETWEEN DATE '2025-01-01' AND current_date
+"""
+

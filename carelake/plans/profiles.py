@@ -13,6 +13,7 @@ from carelake.operators import orders as O
 from carelake.operators import pages as PG
 from carelake.operators import profiles as PF
 from carelake.operators.keys import patient_key
+from carelake.plans.orders import _VALIDATED_SQL
 from carelake.session import checkpoint, new_run_folder
 from carelake.sources.html import parse_pages
 from carelake.sources.store import EntityStore
@@ -259,3 +260,18 @@ def upsert_profiles(spark: SparkSession, root: str, agency: str | None = None,
     out = E.upsert_profiles(batch, read_table(spark, root, "patients"), ag, as_of)
     return out.select("patient_id", "agency_id", "name", "mrn", "dob", "insurance", "profile_pairs",
                       "profile_text_preview", "updated_at")
+
+
+# DuckDB reference SQL for the tests, over views named after the tables.
+DERIVE_FLAT_ORDERS_SQL = f"""
+SELECT source_file, source_row,
+       'order-' || substr(sha1(coalesce(patient_name, '') || '|' || coalesce(mrn, '') || '|' ||
+                               coalesce(order_number, '') || '|' || coalesce(order_type, '') || '|' ||
+                               CAST(source_row - 2 AS VARCHAR)), 1, 20) AS order_id,
+       coalesce(document_status, CASE WHEN len(errors) > 0 THEN 'REVIEW' ELSE 'VALID' END) AS status,
+       CASE WHEN contains(lower(pdf_path), 'cms_485') OR contains(lower(pdf_path), 'cms 485') THEN 'CMS 485'
+            ELSE order_type END AS document_name
+FROM ({_VALIDATED_SQL})
+WHERE patient_name IS NOT NULL AND (order_number IS NOT NULL OR order_type IS NOT NULL OR order_date IS NOT NULL
+                                    OR print_view_url IS NOT NULL OR pdf_path IS NOT NULL)
+"""

@@ -291,3 +291,119 @@ SELECT order_id,
        reason, CASE WHEN reason = 'ok' THEN from_base64(b64) END AS content
 FROM r
 """
+
+_LATEST_DOC_CTE = """
+ld AS (
+  SELECT * FROM (
+    SELECT order_id, document_name, has_content, size_bytes,
+           row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC, document_id DESC) AS rn
+    FROM order_documents) WHERE rn = 1
+)"""
+
+ORDER_VIEW_SQL = f"""
+WITH {_LATEST_DOC_CTE},
+anyc AS (SELECT order_id, bool_or(has_content) AS any_content FROM order_documents GROUP BY order_id)
+SELECT o.order_id, o.patient_id, o.order_number,
+       coalesce({_display_sql('o.physician_name')}, {_display_sql('p.name')}) AS physician,
+       coalesce({_display_sql('ld.document_name')}, {_display_sql('o.document_name')}, {_display_sql('o.order_type')},
+                'Order Document') AS document_name,
+       CAST(coalesce(o.version, 1) AS BIGINT) AS version, coalesce(anyc.any_content, false) AS has_database_document
+FROM care_orders o
+LEFT JOIN physicians p ON o.physician_id = p.physician_id
+LEFT JOIN ld ON o.order_id = ld.order_id
+LEFT JOIN anyc ON o.order_id = anyc.order_id
+"""
+
+CLEAN_READ_MODEL_SQL = f"""
+SELECT 'patient' AS kind, patient_id AS id,
+       coalesce({_display_sql('name')}, 'Patient ' || {_display_sql('mrn')}, 'Patient') AS label,
+       {_display_sql('mrn')} AS value
+FROM patients
+UNION ALL
+SELECT 'order' AS kind, order_id AS id, coalesce({_display_sql('document_name')}, 'Order Document') AS label,
+       {_display_sql('physician_name')} AS value
+FROM care_orders
+"""
+
+RANK_PATIENT_DOCUMENTS_SQL = f"""
+WITH c AS (SELECT DISTINCT order_id FROM order_documents WHERE has_content),
+o AS (
+  SELECT o.*, coalesce(regexp_matches(coalesce({_display_sql('o.document_name')}, o.order_type), '(?i)cms\\s*485'),
+                       false) AS is485,
+         coalesce(CASE WHEN regexp_full_match(o.ordered_date, '^\\d{{1,2}}/\\d{{1,2}}/\\d{{4}}$')
+                       THEN CAST(try_strptime(o.ordered_date, '%m/%d/%Y') AS TIMESTAMP) END,
+                  timezone('UTC', o.updated_at), timezone('UTC', o.created_at), TIMESTAMP '1970-01-01') AS t
+  FROM care_orders o
+  WHERE o.patient_id IS NOT NULL
+    AND (coalesce(o.document_stored, false) OR o.order_id IN (SELECT order_id FROM c))
+)
+SELECT patient_id, order_id,
+       CAST(row_number() OVER (PARTITION BY patient_id ORDER BY is485 DESC, t DESC, order_id ASC) AS BIGINT) AS rank,
+       coalesce(regexp_matches(lower(document_status), 'error|failed'), false) AS flagged
+FROM o
+"""
+
+SORT_PATIENTS_SQL = f"""
+SELECT patient_id,
+       CAST(row_number() OVER (ORDER BY order_count DESC, upper(name) ASC, mrn ASC NULLS FIRST, patient_id ASC)
+            AS BIGINT) AS rank
+FROM ({_DASHBOARD_SQL})
+"""
+
+FILTER_PATIENTS_SQL = f"""
+SELECT patient_id FROM ({_DASHBOARD_SQL}) WHERE document_count > 0
+"""
+
+INITIAL_FACETS_SQL = f"""
+WITH d AS ({_DASHBOARD_SQL}),
+letters AS (SELECT chr(CAST(65 + i AS INTEGER)) AS letter FROM range(26) t(i))
+SELECT l.letter, CAST(count(d.patient_id) AS BIGINT) AS patients
+FROM letters l LEFT JOIN d ON d.initial = l.letter GROUP BY l.letter
+UNION ALL
+SELECT 'ALL' AS letter, CAST(count(*) AS BIGINT) AS patients FROM d
+"""
+
+NORMALIZE_RUN_HISTORY_SQL = """
+WITH j AS (
+  SELECT summary_path, body FROM run_summaries WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+),
+f AS (
+  SELECT summary_path, trim(body ->> '$.run_time') AS rt, body ->> '$.mode' AS mode, body ->> '$.workflow' AS wf,
+         TRY_CAST(body ->> '$.total_records' AS BIGINT) AS tr, TRY_CAST(body ->> '$.total_profiles' AS BIGINT) AS tp,
+         TRY_CAST(body ->> '$.total' AS BIGINT) AS tt, TRY_CAST(body ->> '$.success_count' AS BIGINT) AS sc,
+         TRY_CAST(body ->> '$.valid_records' AS BIGINT) AS vr, TRY_CAST(body ->> '$.failed_count' AS BIGINT) AS fc,
+         TRY_CAST(body ->> '$.invalid_records' AS BIGINT) AS ir
+  FROM j
+)
+SELECT summary_path,
+       CASE WHEN regexp_full_match(rt, '\\d{4}-\\d{2}-\\d{2}([T ]\\d{2}:\\d{2}(:\\d{2}(\\.\\d{1,9})?)?)?(Z|[+-]\\d{2}:?\\d{2})?')
+            THEN TRY_CAST(replace(rt, ' ', 'T') AS TIMESTAMPTZ) END AS run_at,
+       coalesce(mode, 'LOCAL') AS status, coalesce(wf, 'order-export') AS workflow,
+       coalesce(tr, tp, tt, 0) AS total, coalesce(sc, vr, coalesce(tr, tp, tt, 0)) AS successful,
+       coalesce(fc, ir, 0) AS failed
+FROM f
+"""
+
+DOCUMENT_AVAILABILITY_SQL = f"""
+WITH {_LATEST_DOC_CTE},
+o AS (SELECT order_id, pdf_path FROM care_orders),
+cand AS (
+  SELECT o.order_id, f.path, f.size_bytes, c.pri
+  FROM o, (VALUES (0), (1)) c(pri), document_files f
+  WHERE o.pdf_path IS NOT NULL AND f.path = CASE WHEN c.pri = 0 THEN o.pdf_path ELSE '/docs/' || o.pdf_path END
+),
+found AS (
+  SELECT order_id, path, size_bytes FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY pri) AS rn FROM cand) WHERE rn = 1
+)
+SELECT o.order_id,
+       CASE WHEN ld.order_id IS NOT NULL THEN 'database' WHEN o.pdf_path IS NULL THEN 'none' ELSE 'local-files' END AS mode,
+       CASE WHEN ld.order_id IS NOT NULL THEN coalesce(ld.has_content, false)
+            WHEN o.pdf_path IS NULL THEN false
+            ELSE coalesce(f.path IS NOT NULL AND starts_with(f.path, '/docs/') AND f.size_bytes > 0, false) END AS "exists",
+       CAST(CASE WHEN ld.order_id IS NOT NULL THEN ld.size_bytes WHEN o.pdf_path IS NOT NULL THEN f.size_bytes END
+            AS BIGINT) AS size,
+       CASE WHEN ld.order_id IS NULL AND o.pdf_path IS NOT NULL AND starts_with(f.path, '/docs/')
+            THEN substr(f.path, 7) END AS relative_path
+FROM o LEFT JOIN ld ON o.order_id = ld.order_id LEFT JOIN found f ON o.order_id = f.order_id
+"""

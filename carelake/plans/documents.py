@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators import documents as D
-from carelake.plans.orders import _WS_SQL
+from carelake.plans.orders import _WS_SQL, _clean, _date_sql, _document_text_flag, _sql_str
 from carelake.operators import providers as PR
 from carelake.plans.orders import backfilled_records
 from carelake.session import new_run_folder
@@ -174,6 +174,75 @@ WHERE rn = 1
 """
 
 
+
+def _first_match_sql(text: str, field: str) -> str:
+    parts = [f"nullif(regexp_extract({text}, {_sql_str(p)}, {g}), '')" for p, g in D.FIELD_PATTERNS[field]]
+    return parts[0] if len(parts) == 1 else f"coalesce({', '.join(parts)})"
+
+
+def _cut_sql(expr: str, words: tuple[str, ...]) -> str:
+    return f"regexp_replace({expr}, {_sql_str('(?i)' + chr(92) + 'b(?:' + '|'.join(words) + ')' + chr(92) + 'b[' + chr(92) + 's' + chr(92) + 'S]*$')}, '')"
+
+
+def _document_fields_sql(source: str) -> str:
+    """Labelled fields of each document row of ``source`` (columns path, page_text and any others kept)."""
+    return f"""
+WITH b AS (
+  SELECT *, CASE WHEN page_text IS NOT NULL
+                 THEN array_to_string(list_transform(page_text[1:3], lambda x: coalesce(x, '')), chr(10)) END AS blob
+  FROM ({source})
+),
+t AS (SELECT *, regexp_replace(blob, '\\s+', ' ', 'g') AS t FROM b),
+r AS (
+  SELECT *, {", ".join(_first_match_sql("t", f) + " AS r_" + f for f in D.FIELD_PATTERNS)} FROM t
+),
+c AS (SELECT *, {_clean("r_physician_name")} AS p1, {_clean("r_patient_name")} AS n1 FROM r),
+c2 AS (SELECT *, {_clean(_cut_sql("p1", D.PHYSICIAN_STOP_WORDS))} AS p2,
+              {_clean(_cut_sql("n1", D.PATIENT_STOP_WORDS))} AS n2 FROM c)
+SELECT *, r_npi AS npi, {_clean("r_mrn")} AS mrn, {_date_sql("r_dob")} AS dob, {_clean("r_episode")} AS episode,
+       {_clean("r_phone")} AS phone,
+       CASE WHEN p2 IS NOT NULL AND NOT {_document_text_flag("p2")} THEN p2 END AS physician_name,
+       n2 AS patient_name, {_date_sql("r_order_date")} AS order_date
+FROM c2
+"""
+
+
+EXTRACT_DOCUMENT_FIELDS_SQL = f"""
+SELECT path, npi, mrn, dob, episode, phone, physician_name, patient_name, order_date
+FROM ({_document_fields_sql("SELECT path, page_text FROM document_files")})
+"""
+
+PROCESS_ORDER_DOCUMENTS_SQL = f"""
+WITH f AS ({_document_fields_sql("SELECT path, page_text, size_bytes FROM document_files WHERE ends_with(lower(path), '.pdf')")}),
+g AS (
+  SELECT *, regexp_extract(path, '[^/]*$') AS fname,
+         coalesce(page_text IS NOT NULL AND trim(array_to_string(list_transform(page_text[1:2],
+                  lambda x: coalesce(x, '')), chr(10)), {_WS_SQL}) <> '', false) AS has_text,
+         blob IS NOT NULL AND blob <> '' AS has
+  FROM f
+),
+h AS (
+  SELECT *, regexp_extract_all(CASE WHEN strpos(fname, '.') > 0 THEN regexp_replace(fname, '\\.[^.]*$', '')
+                                    ELSE fname END, '[0-9]{{3,}}') AS runs
+  FROM g
+)
+SELECT path,
+       coalesce(size_bytes >= 1500 AND page_text IS NOT NULL AND len(page_text) >= 1
+                AND (has_text OR size_bytes >= 10000), false) AS usable,
+       CASE WHEN contains(lower(t), 'cms 485') OR contains(lower(t), 'cms-485')
+                 OR contains(lower(t), 'certification and plan of care') THEN 'CMS 485'
+            WHEN contains(lower(t), 'physician order') THEN 'Physician Order' END AS doc_type,
+       CASE WHEN len(runs) > 0
+            THEN list_filter(runs, lambda x: length(x) = list_max(list_transform(runs, lambda y: length(y))))[1] END
+         AS token,
+       CASE WHEN has THEN npi END AS npi, CASE WHEN has THEN mrn END AS mrn, CASE WHEN has THEN dob END AS dob,
+       CASE WHEN has THEN episode END AS episode, CASE WHEN has THEN phone END AS phone,
+       CASE WHEN has THEN physician_name END AS physician_name, CASE WHEN has THEN patient_name END AS patient_name,
+       CASE WHEN has THEN order_date END AS order_date
+FROM h
+"""
+
+
 __all__ = [
     "classify_documents", "document_text", "enrich_physicians", "enrich_providers", "extract_document_fields",
     "flatten_registry", "index_documents", "process_order_documents", "refresh_provider_cache", "scan_documents",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators import documents as D
-from carelake.plans.orders import _WS_SQL, _clean, _date_sql, _document_text_flag, _sql_str
+from carelake.plans.orders import _ORDER_RECORDS_SQL, _WS_SQL, _document_fields_sql
 from carelake.operators import providers as PR
 from carelake.plans.orders import backfilled_records
 from carelake.session import new_run_folder
@@ -175,38 +175,6 @@ WHERE rn = 1
 
 
 
-def _first_match_sql(text: str, field: str) -> str:
-    parts = [f"nullif(regexp_extract({text}, {_sql_str(p)}, {g}), '')" for p, g in D.FIELD_PATTERNS[field]]
-    return parts[0] if len(parts) == 1 else f"coalesce({', '.join(parts)})"
-
-
-def _cut_sql(expr: str, words: tuple[str, ...]) -> str:
-    return f"regexp_replace({expr}, {_sql_str('(?i)' + chr(92) + 'b(?:' + '|'.join(words) + ')' + chr(92) + 'b[' + chr(92) + 's' + chr(92) + 'S]*$')}, '')"
-
-
-def _document_fields_sql(source: str) -> str:
-    """Labelled fields of each document row of ``source`` (columns path, page_text and any others kept)."""
-    return f"""
-WITH b AS (
-  SELECT *, CASE WHEN page_text IS NOT NULL
-                 THEN array_to_string(list_transform(page_text[1:3], lambda x: coalesce(x, '')), chr(10)) END AS blob
-  FROM ({source})
-),
-t AS (SELECT *, regexp_replace(blob, '\\s+', ' ', 'g') AS t FROM b),
-r AS (
-  SELECT *, {", ".join(_first_match_sql("t", f) + " AS r_" + f for f in D.FIELD_PATTERNS)} FROM t
-),
-c AS (SELECT *, {_clean("r_physician_name")} AS p1, {_clean("r_patient_name")} AS n1 FROM r),
-c2 AS (SELECT *, {_clean(_cut_sql("p1", D.PHYSICIAN_STOP_WORDS))} AS p2,
-              {_clean(_cut_sql("n1", D.PATIENT_STOP_WORDS))} AS n2 FROM c)
-SELECT *, r_npi AS npi, {_clean("r_mrn")} AS mrn, {_date_sql("r_dob")} AS dob, {_clean("r_episode")} AS episode,
-       {_clean("r_phone")} AS phone,
-       CASE WHEN p2 IS NOT NULL AND NOT {_document_text_flag("p2")} THEN p2 END AS physician_name,
-       n2 AS patient_name, {_date_sql("r_order_date")} AS order_date
-FROM c2
-"""
-
-
 EXTRACT_DOCUMENT_FIELDS_SQL = f"""
 SELECT path, npi, mrn, dob, episode, phone, physician_name, patient_name, order_date
 FROM ({_document_fields_sql("SELECT path, page_text FROM document_files")})
@@ -243,6 +211,62 @@ FROM h
 """
 
 
+_PHYSICIAN_MATCH_SQL = f"""
+WITH reg AS ({FLATTEN_REGISTRY_SQL}),
+phys AS (
+  SELECT DISTINCT npi, lower(physician_name) AS physician_name
+  FROM ({_ORDER_RECORDS_SQL}) WHERE physician_name IS NOT NULL
+),
+split AS (
+  SELECT npi, physician_name,
+         CASE WHEN contains(trim(physician_name), ',')
+              THEN nullif(trim(string_split(trim(physician_name), ',')[1]), '')
+              ELSE CASE WHEN len(string_split_regex(trim(physician_name), '\\s+')) > 1
+                        THEN string_split_regex(trim(physician_name), '\\s+')[-1] END END AS last_name,
+         CASE WHEN contains(trim(physician_name), ',')
+              THEN CASE WHEN trim(regexp_replace(trim(physician_name), '^[^,]*,', '')) <> ''
+                        THEN string_split_regex(trim(regexp_replace(trim(physician_name), '^[^,]*,', '')), '\\s+')[1] END
+              ELSE string_split_regex(trim(physician_name), '\\s+')[1] END AS first_name
+  FROM phys
+),
+named AS (
+  SELECT upper(first_name) AS f, upper(last_name) AS l, count(*) AS cands, min(npi) AS m_npi
+  FROM reg WHERE first_name IS NOT NULL AND last_name IS NOT NULL GROUP BY 1, 2
+),
+j AS (
+  SELECT s.npi, s.physician_name, r.npi AS r_npi, r.name AS r_name, r.specialty AS r_spec, r.address AS r_addr,
+         n.cands, n.m_npi
+  FROM split s
+  LEFT JOIN reg r ON s.npi = r.npi
+  LEFT JOIN named n ON r.npi IS NULL AND upper(s.first_name) = n.f AND upper(s.last_name) = n.l
+)
+SELECT j.npi, j.physician_name,
+       CASE WHEN j.r_npi IS NOT NULL OR j.m_npi IS NOT NULL THEN 'verified' ELSE 'unverified' END AS verification,
+       CASE WHEN j.r_npi IS NOT NULL THEN 'npi' WHEN j.m_npi IS NOT NULL THEN 'name' END AS match_method,
+       CAST(CASE WHEN j.r_npi IS NOT NULL THEN 1 WHEN j.m_npi IS NOT NULL THEN j.cands ELSE 0 END AS BIGINT)
+         AS candidate_count,
+       coalesce(j.r_npi, j.m_npi) AS matched_npi,
+       CASE WHEN j.r_npi IS NOT NULL THEN j.r_name ELSE m.name END AS standardized_name,
+       CASE WHEN j.r_npi IS NOT NULL THEN j.r_spec ELSE m.specialty END AS specialty,
+       CASE WHEN j.r_npi IS NOT NULL THEN j.r_addr ELSE m.address END AS address
+FROM j LEFT JOIN reg m ON j.r_npi IS NULL AND j.m_npi = m.npi
+"""
+
+ENRICH_PHYSICIANS_SQL = _PHYSICIAN_MATCH_SQL
+
+ENRICH_PROVIDERS_SQL = f"""
+WITH rec AS ({_ORDER_RECORDS_SQL}),
+lk AS ({_PHYSICIAN_MATCH_SQL})
+SELECT r.source_file, r.source_row,
+       coalesce(r.npi, CASE WHEN lk.verification = 'verified' THEN lk.matched_npi END) AS npi,
+       CASE WHEN r.physician_name IS NOT NULL THEN coalesce(lk.verification, 'unverified') END AS verification,
+       lk.match_method, lk.standardized_name, lk.specialty, lk.address
+FROM rec r
+LEFT JOIN lk ON r.physician_name IS NOT NULL AND r.npi IS NOT DISTINCT FROM lk.npi
+            AND lower(r.physician_name) = lk.physician_name
+"""
+
+
 __all__ = [
     "classify_documents", "document_text", "enrich_physicians", "enrich_providers", "extract_document_fields",
     "flatten_registry", "index_documents", "process_order_documents", "refresh_provider_cache", "scan_documents",

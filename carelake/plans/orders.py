@@ -366,3 +366,53 @@ WHERE regexp_full_match(order_date, '^\\d{{2}}/\\d{{2}}/\\d{{4}}$') AND try_strp
   AND CAST(strptime(order_date, '%m/%d/%Y') AS DATE) BETWEEN DATE '2025-01-01' AND current_date
 """
 
+
+def _first_match_sql(text: str, field: str) -> str:
+    parts = [f"nullif(regexp_extract({text}, {_sql_str(p)}, {g}), '')" for p, g in D.FIELD_PATTERNS[field]]
+    return parts[0] if len(parts) == 1 else f"coalesce({', '.join(parts)})"
+
+
+def _cut_sql(expr: str, words: tuple[str, ...]) -> str:
+    return f"regexp_replace({expr}, {_sql_str('(?i)' + chr(92) + 'b(?:' + '|'.join(words) + ')' + chr(92) + 'b[' + chr(92) + 's' + chr(92) + 'S]*$')}, '')"
+
+
+def _document_fields_sql(source: str) -> str:
+    """Labelled fields of each document row of ``source`` (columns path, page_text and any others kept)."""
+    return f"""
+WITH b AS (
+  SELECT *, CASE WHEN page_text IS NOT NULL
+                 THEN array_to_string(list_transform(page_text[1:3], lambda x: coalesce(x, '')), chr(10)) END AS blob
+  FROM ({source})
+),
+t AS (SELECT *, regexp_replace(blob, '\\s+', ' ', 'g') AS t FROM b),
+r AS (
+  SELECT *, {", ".join(_first_match_sql("t", f) + " AS r_" + f for f in D.FIELD_PATTERNS)} FROM t
+),
+c AS (SELECT *, {_clean("r_physician_name")} AS p1, {_clean("r_patient_name")} AS n1 FROM r),
+c2 AS (SELECT *, {_clean(_cut_sql("p1", D.PHYSICIAN_STOP_WORDS))} AS p2,
+              {_clean(_cut_sql("n1", D.PATIENT_STOP_WORDS))} AS n2 FROM c)
+SELECT *, r_npi AS npi, {_clean("r_mrn")} AS mrn, {_date_sql("r_dob")} AS dob, {_clean("r_episode")} AS episode,
+       {_clean("r_phone")} AS phone,
+       CASE WHEN p2 IS NOT NULL AND NOT {_document_text_flag("p2")} THEN p2 END AS physician_name,
+       n2 AS patient_name, {_date_sql("r_order_date")} AS order_date
+FROM c2
+"""
+
+
+BACKFILL_FROM_DOCUMENTS_SQL = f"""
+WITH a AS ({_ATTACHED_SQL}),
+d AS (
+  SELECT path, npi, mrn, dob, episode, phone, physician_name, order_date,
+         CASE WHEN contains(lower(t), 'cms 485') OR contains(lower(t), 'cms-485')
+                   OR contains(lower(t), 'certification and plan of care') THEN 'CMS 485'
+              WHEN contains(lower(t), 'physician order') THEN 'Physician Order' END AS doc_type
+  FROM ({_document_fields_sql("SELECT path, page_text FROM document_files")})
+)
+SELECT a.source_file, a.source_row, coalesce(a.npi, d.npi) AS npi, coalesce(a.mrn, d.mrn) AS mrn,
+       coalesce(a.dob, d.dob) AS dob, coalesce(a.phone, d.phone) AS phone, coalesce(a.episode, d.episode) AS episode,
+       coalesce(a.order_type, d.doc_type) AS order_type, coalesce(a.order_date, d.order_date) AS order_date,
+       CASE WHEN (a.physician_name IS NULL OR {_document_text_flag("a.physician_name")}) AND d.physician_name IS NOT NULL
+            THEN d.physician_name ELSE a.physician_name END AS physician_name,
+       a.patient_name, coalesce(d.doc_type, a.order_type) AS document_name
+FROM a LEFT JOIN d ON a.attached_path = d.path
+"""

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.dates import parse_us_date
-from carelake.functions.text import DISPLAY_PLACEHOLDERS, clean_text, display_clean, label_key, mask_ssn
+from carelake.functions.text import DISPLAY_PLACEHOLDERS, clean_text, display_clean, label_key, mask_ssn, strip_ws
 from carelake.operators.keys import spread_null_key
 from carelake.operators.ranking import global_rank
 
@@ -182,7 +182,7 @@ SEARCH_FIELDS = ("name", "mrn", "dob", "gender", "email", "ssn", "phone", "episo
 
 
 def _hay(c: Column) -> Column:
-    return F.coalesce(clean_text(c), F.lit(""))
+    return F.coalesce(strip_ws(c), F.lit(""))
 
 
 def search_haystack(dash: DataFrame, patients: DataFrame, orders: DataFrame) -> DataFrame:

@@ -407,3 +407,39 @@ SELECT o.order_id,
             THEN substr(f.path, 7) END AS relative_path
 FROM o LEFT JOIN ld ON o.order_id = ld.order_id LEFT JOIN found f ON o.order_id = f.order_id
 """
+
+
+def _hay_sql(expr: str) -> str:
+    return f"coalesce(trim({expr}, {_WS_SQL}), '')"
+
+
+_HAYSTACK_SQL = f"""
+WITH d AS ({_DASHBOARD_SQL}),
+ords AS (
+  SELECT patient_id,
+         string_agg({_hay_sql('order_number')} || ' ' || {_hay_sql('order_type')} || ' ' ||
+                    {_hay_sql('document_name')} || ' ' || {_hay_sql('physician_name')}, ' '
+                    ORDER BY coalesce(updated_at, created_at) DESC, order_id ASC) AS os
+  FROM care_orders WHERE patient_id IS NOT NULL GROUP BY patient_id
+)
+SELECT d.*, lower(array_to_string(list_concat(
+         [{_hay_sql('d.name')}, {_hay_sql('d.mrn')}, {_hay_sql('p.dob')}, {_hay_sql('p.gender')},
+          {_hay_sql('p.email')}, {_hay_sql('p.ssn')}, {_hay_sql('p.phone')}, {_hay_sql('p.episode')}, '', '',
+          {_hay_sql('p.insurance')}, '', '', {_hay_sql('d.primary_physician')}, {_hay_sql('p.diagnoses')},
+          {_hay_sql('p.diagnosis_codes')}, {_hay_sql('p.address')}, {_hay_sql('p.city')}, {_hay_sql('p.state')},
+          {_hay_sql('p.zip')}, {_hay_sql('p.profile_text_preview')}],
+         coalesce(flatten(list_transform(p.profile_pairs, lambda q: [{_hay_sql('q.label')}, {_hay_sql('q.value')}])),
+                  []),
+         CASE WHEN o.os IS NULL THEN [] ELSE [o.os] END), ' ')) AS haystack
+FROM d LEFT JOIN patients p ON d.patient_id = p.patient_id LEFT JOIN ords o ON d.patient_id = o.patient_id
+"""
+
+SEARCH_PATIENTS_SQL = f"""
+SELECT patient_id FROM ({_HAYSTACK_SQL}) WHERE contains(haystack, 'cms 485')
+"""
+
+FILTERED_SUMMARY_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS patients, CAST(coalesce(sum(order_count), 0) AS BIGINT) AS orders,
+       CAST(coalesce(sum(document_count), 0) AS BIGINT) AS documents
+FROM ({_HAYSTACK_SQL}) WHERE contains(haystack, 'cms')
+"""

@@ -136,12 +136,8 @@ def _row_of(node: Node) -> Node | None:
     return n
 
 
-def _cells(tr: Node) -> list[Node]:
-    out = []
-    for c in tr.children:
-        if isinstance(c, Node) and c.tag in ("td", "th"):
-            out.append(c)
-    return out
+def _cells(tr: Node, tags: tuple[str, ...] = ("td", "th")) -> list[Node]:
+    return [c for c in tr.children if isinstance(c, Node) and c.tag in tags]
 
 
 def page_record(page_id, url, html, source_initial=None, fetched_at=None) -> dict:
@@ -158,17 +154,17 @@ def page_record(page_id, url, html, source_initial=None, fetched_at=None) -> dic
             a = next((n for n in walk(tr) if n.tag == "a"), None)
             roster.append({"position": pos, "in_table": True, "link_text": norm(text_of(a)) if a else None,
                            "href": a.attrs.get("href") if a else None,
-                           "cells": [norm(text_of(td)) for td in _cells(tr)], "row_text": norm(text_of(tr))})
+                           "cells": [norm(text_of(td)) for td in _cells(tr, ("td",))], "row_text": norm(text_of(tr))})
     links = []
     pos = 0
     for n in nodes:
         if n.tag == "a" and norm(text_of(n)) == "Print View":
             pos += 1
             tr = _row_of(n)
-            first = _cells(tr)[0] if tr is not None and _cells(tr) else None
+            tds = _cells(tr, ("td",)) if tr is not None else []
             links.append({"position": pos, "text": "Print View", "href": n.attrs.get("href"),
-                          "row_first_cell": norm(text_of(first)) if first is not None else None,
-                          "row_cells": [norm(text_of(td)) for td in _cells(tr)] if tr is not None else []})
+                          "row_first_cell": norm(text_of(tds[0])) if tds else None,
+                          "row_cells": [norm(text_of(td)) for td in tds]})
     pairs = []
     for tr in (n for n in nodes if n.tag == "tr"):
         texts = [t for t in (norm(text_of(c)) for c in _cells(tr)) if t]

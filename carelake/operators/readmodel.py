@@ -185,34 +185,58 @@ def _hay(c: Column) -> Column:
     return F.coalesce(strip_ws(c), F.lit(""))
 
 
-def search_haystack(dash: DataFrame, patients: DataFrame, orders: DataFrame) -> DataFrame:
-    """Dashboard rows with ``haystack``: patient fields, pairs and orders joined by single spaces."""
+def _patient_part(dash: DataFrame, patients: DataFrame) -> DataFrame:
+    """Per patient, the fixed fields and profile pairs of the search text (one row each, no gathering)."""
     pcols = [c for c in SEARCH_FIELDS if c in patients.columns and c not in ("name", "mrn", "primary_physician")]
     pairs = F.col("profile_pairs") if "profile_pairs" in patients.columns else F.lit(None)
     p = patients.select("patient_id", *pcols, pairs.alias("_pairs"))
-    o = orders.where(F.col("patient_id").isNotNull())
-    seg = F.array_join(F.array(_hay(F.col("order_number")), _hay(F.col("order_type")), _hay(F.col("document_name")),
-                               _hay(F.col("physician_name"))), " ")
-    item = F.struct((-F.unix_micros(F.coalesce("updated_at", "created_at"))).alias("_t"), F.col("order_id").alias("_id"),
-                    seg.alias("s"))
-    ords = o.groupBy("patient_id").agg(F.sort_array(F.collect_list(item)).alias("_items"))
-    j = dash.join(p, "patient_id", "left").join(ords, "patient_id", "left")
-    fields = []
-    for c in SEARCH_FIELDS:
-        fields.append(_hay(F.col(c)) if (c in pcols or c in ("name", "mrn", "primary_physician")) else F.lit(""))
+    j = dash.join(p, "patient_id", "left")
+    fields = [_hay(F.col(c)) if (c in pcols or c in ("name", "mrn", "primary_physician")) else F.lit("")
+              for c in SEARCH_FIELDS]
     pair_parts = F.flatten(F.transform(F.coalesce("_pairs", F.array().cast("array<struct<label:string,value:string>>")),
                                        lambda q: F.array(_hay(q["label"]), _hay(q["value"]))))
-    order_parts = F.transform(F.coalesce("_items", F.array()), lambda x: x["s"])
-    hay = F.array_join(F.concat(F.array(*fields), pair_parts, order_parts.cast("array<string>")), " ")
-    return j.select(*dash.columns, F.lower(hay).alias("haystack"))
+    return j.select(*dash.columns, F.array_join(F.concat(F.array(*fields), pair_parts), " ").alias("_head"))
+
 
+def search_patients(dash: DataFrame, patients: DataFrame, orders: DataFrame, q: str | None) -> DataFrame:
+    """Dashboard rows whose search text contains the literal, case-insensitive query (blank keeps all).
 
-def search_patients(with_haystack: DataFrame, q: str | None) -> DataFrame:
-    """Rows whose lower-cased haystack contains the literal query (blank keeps all)."""
+    The search text is the patient's fields and pairs, then each order's number,
+    type, document name and physician, newest order first, all joined by single
+    spaces. It is never built whole: a match starting in an order segment lies
+    within that segment and the next K segments (each segment is at least four
+    characters with its separator, K = ceil((len(q) - 1) / 4)), so every order is
+    checked in such a window, found through a distributed global rank; a match
+    starting in the patient part is checked with the first K segments. No group
+    holds more than K + 1 segments, whatever the number of orders of a patient.
+    """
     needle = (q or "").strip().lower()
     if not needle:
-        return with_haystack
-    return with_haystack.where(F.instr("haystack", needle) > 0)
+        return dash
+    k = -(-(len(needle) - 1) // 4)
+    head = _patient_part(dash, patients)
+    seg = F.array_join(F.array(_hay(F.col("order_number")), _hay(F.col("order_type")), _hay(F.col("document_name")),
+                               _hay(F.col("physician_name"))), " ")
+    ords = orders.where(F.col("patient_id").isNotNull()).select(
+        "patient_id", "order_id", F.coalesce("updated_at", "created_at").alias("_ts"), seg.alias("_seg"))
+    ranked = global_rank(ords, [F.col("patient_id").asc(), F.col("_ts").desc(), F.col("order_id").asc()], name="_g")
+    # Every segment is sent to the windows of itself and of the K segments before it.
+    copies = ranked.select("patient_id", "_g", "_seg", F.explode(F.sequence(F.lit(0), F.lit(k))).alias("_k")) \
+        .select((F.col("_g") - F.col("_k")).alias("_target"), "_k", "patient_id", "_seg")
+    starts = ranked.select(F.col("_g").alias("_target"), F.col("patient_id").alias("_tp"))
+    windows = copies.join(starts, "_target").where(F.col("patient_id") == F.col("_tp")) \
+        .groupBy("_target", "_tp").agg(F.array_sort(F.collect_list(F.struct("_k", "_seg"))).alias("_w"))
+    order_hits = windows.where(F.instr(F.lower(F.array_join(F.transform("_w", lambda x: x["_seg"]), " ")), needle) > 0) \
+        .select(F.col("_tp").alias("patient_id")).distinct()
+    first = ranked.groupBy("patient_id").agg(F.min("_g").alias("_g0"))
+    lead = ranked.join(first, "patient_id").where(F.col("_g") - F.col("_g0") < k) \
+        .groupBy("patient_id").agg(F.array_sort(F.collect_list(F.struct("_g", "_seg"))).alias("_l"))
+    h = head.join(lead, "patient_id", "left")
+    text = F.when(F.col("_l").isNull(), F.col("_head")).otherwise(
+        F.concat_ws(" ", F.col("_head"), F.array_join(F.transform("_l", lambda x: x["_seg"]), " ")))
+    head_hits = h.where(F.instr(F.lower(text), needle) > 0).select("patient_id")
+    hits = head_hits.unionByName(order_hits).distinct()
+    return dash.join(hits, "patient_id", "left_semi")
 
 
 def filtered_summary(kept: DataFrame) -> DataFrame:

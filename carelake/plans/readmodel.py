@@ -79,8 +79,7 @@ def filter_patients(spark: SparkSession, root: str, initial: str | None = None,
 
 
 def _searched(spark: SparkSession, root: str, q: str | None) -> DataFrame:
-    hay = R.search_haystack(_dash(spark, root), _t(spark, root, "patients"), _t(spark, root, "care_orders"))
-    return R.search_patients(hay, q)
+    return R.search_patients(_dash(spark, root), _t(spark, root, "patients"), _t(spark, root, "care_orders"), q)
 
 
 def search_patients(spark: SparkSession, root: str, q: str | None = "cms 485") -> DataFrame:

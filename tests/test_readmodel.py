@@ -50,3 +50,25 @@ def test_export_order_documents_reasons(spark):
     assert [rows[k].reason for k in "abcde"] == ["not stored", "no content", "empty", "invalid base64", "ok"]
     assert rows["e"].content == bytearray(b"ABC") and rows["e"].file_name == "z_z.pdf"
     assert rows["b"].file_name == "x.PDF" and rows["c"].file_name == "y.pdf" and rows["a"].file_name == "order-a.pdf"
+
+
+def test_search_windows_match_brute_force_haystack(spark):
+    # Made-up patients and orders with short and blank segments so matches cross several boundaries.
+    pat = spark.createDataFrame([("p1", "a", "Ann Lee", "M1", None, None, T), ("p2", "a", "Bob", None, None, None, T)],
+                                PAT)
+    rows = [("o%d" % i, "a", "p1", None, False, dt.datetime(2025, 1, 1 + i), T) for i in range(6)]
+    rows += [("q1", "a", "p2", "Dr Who", False, T, T)]
+    orders = spark.createDataFrame(rows, ORD).withColumn("order_number", F.col("order_id")) \
+        .withColumn("order_type", F.lit(None).cast("string")).withColumn("document_name", F.lit("x"))
+    dash = R.patient_dashboard(pat, orders, spark.createDataFrame([], DOC))
+
+    def haystack(pid):
+        p = {"p1": ["Ann Lee", "M1"], "p2": ["Bob", ""]}[pid]
+        fields = [p[0], p[1]] + [""] * 11 + [("Dr Who" if pid == "p2" else "")] + [""] * 7
+        own = sorted([r for r in rows if r[2] == pid], key=lambda r: (-r[5].timestamp(), r[0]))
+        segs = [" ".join([r[0], "", "x", r[3] or ""]) for r in own]
+        return " ".join(fields + segs).lower()
+    for q in ["o5  x", "x  o4  x  o3", "m1" + " " * 8, " " * 9 + "o5", "lee m1", "dr who", "o0  x ", "nope"]:
+        got = {r.patient_id for r in R.search_patients(dash, pat, orders, q).collect()}
+        want = {pid for pid in ("p1", "p2") if q.strip().lower() in haystack(pid)}
+        assert got == want, q

@@ -43,3 +43,16 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "rank") ->
     """The first ``k`` rows by ``order`` numbered from 1 (a top-k report; k is the feature)."""
     top = df.orderBy(*order).limit(k)
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+
+
+def group_rank(df: DataFrame, group: str, order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """``row_number()`` within each ``group`` value, without a window partitioned by the group.
+
+    Rows get a global rank over (group, order); a group's first global rank (a
+    partial ``min`` aggregate) is subtracted. A group holding a third of all rows
+    is therefore spread over many range partitions instead of one task.
+    """
+    ranked = global_rank(df, [F.col(group).asc_nulls_first(), *order], name="_grank")
+    first = ranked.groupBy(group).agg(F.min("_grank").alias("_gfirst"))
+    out = ranked.join(first, ranked[group].eqNullSafe(first[group])).drop(first[group])
+    return out.withColumn(name, (F.col("_grank") - F.col("_gfirst") + 1).cast("bigint")).drop("_grank", "_gfirst")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from carelake.functions.dates import parse_us_date
 from carelake.functions.text import DISPLAY_PLACEHOLDERS, clean_text, display_clean, label_key, mask_ssn, strip_ws
 from carelake.operators.keys import spread_null_key
-from carelake.operators.ranking import global_rank
+from carelake.operators.ranking import global_rank, group_rank
 
 ORDER_DOCUMENT_DEFAULT = "Order Document"
 
@@ -277,10 +277,10 @@ def rank_patient_documents(orders: DataFrame, documents: DataFrame) -> DataFrame
     is485 = F.coalesce(name.rlike(r"(?i)cms\s*485"), F.lit(False))
     t = F.coalesce(parse_us_date("ordered_date").cast("timestamp"), F.col("updated_at"), F.col("created_at"),
                    F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp"))
-    from pyspark.sql import Window
-    w = Window.partitionBy("patient_id").orderBy(is485.desc(), t.desc(), F.col("order_id").asc())
-    return o.select("patient_id", "order_id", F.row_number().over(w).cast("bigint").alias("rank"),
-                    F.coalesce(F.lower("document_status").rlike("error|failed"), F.lit(False)).alias("flagged"))
+    keyed = o.select("patient_id", "order_id", is485.alias("_c485"), t.alias("_t"),
+                     F.coalesce(F.lower("document_status").rlike("error|failed"), F.lit(False)).alias("flagged"))
+    ranked = group_rank(keyed, "patient_id", [F.col("_c485").desc(), F.col("_t").desc(), F.col("order_id").asc()])
+    return ranked.select("patient_id", "order_id", "rank", "flagged")
 
 
 PROFILE_ATTRIBUTES = (

@@ -72,3 +72,17 @@ def test_search_windows_match_brute_force_haystack(spark):
         got = {r.patient_id for r in R.search_patients(dash, pat, orders, q).collect()}
         want = {pid for pid in ("p1", "p2") if q.strip().lower() in haystack(pid)}
         assert got == want, q
+
+
+def test_group_rank_equals_window_row_number(spark):
+    from pyspark.sql import Window
+
+    from carelake.operators.ranking import group_rank
+    # A hot group (key 0 holds a third of the rows), a NULL group and many small groups.
+    df = spark.range(0, 600).select(
+        F.when(F.col("id") % 3 == 0, F.lit(0)).when(F.col("id") % 7 == 1, F.lit(None)).otherwise(F.col("id") % 40)
+        .alias("g"), F.col("id").alias("v")).repartition(5)
+    got = {(r.g, r.v): r["rank"] for r in group_rank(df, "g", [F.col("v").desc()]).collect()}
+    w = Window.partitionBy("g").orderBy(F.col("v").desc())
+    want = {(r.g, r.v): r.rn for r in df.select("g", "v", F.row_number().over(w).alias("rn")).collect()}
+    assert got == want

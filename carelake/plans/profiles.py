@@ -13,7 +13,7 @@ from carelake.operators import orders as O
 from carelake.operators import pages as PG
 from carelake.operators import profiles as PF
 from carelake.operators.keys import patient_key
-from carelake.plans.orders import _VALIDATED_SQL
+from carelake.plans.orders import _ORDER_RECORDS_SQL, _VALIDATED_SQL, _WS_SQL, _clean, _date_sql, _sql_str
 from carelake.session import checkpoint, new_run_folder
 from carelake.sources.html import parse_pages
 from carelake.sources.store import EntityStore
@@ -275,3 +275,92 @@ FROM ({_VALIDATED_SQL})
 WHERE patient_name IS NOT NULL AND (order_number IS NOT NULL OR order_type IS NOT NULL OR order_date IS NOT NULL
                                     OR print_view_url IS NOT NULL OR pdf_path IS NOT NULL)
 """
+
+
+def _pick_sql(aliases: tuple[str, ...]) -> str:
+    return "coalesce(" + ", ".join(_clean(f"cells[nullif(list_position(th, {_sql_str(a)}), 0)]") for a in aliases) + ")"
+
+
+_PROFILE_RECORDS_SQL = f"""
+WITH src AS (
+  SELECT DISTINCT ON (source_file, source_row) source_file, source_row, header, cells, file_modified_at
+  FROM export_rows
+),
+prof AS (
+  SELECT *, list_transform(header, lambda h: trim(h, {_WS_SQL})) AS th FROM src
+  WHERE list_contains(list_transform(header, lambda h: lower(trim(h, {_WS_SQL}))), 'profile url')
+),
+picked AS (
+  SELECT source_file, source_row, file_modified_at,
+         {", ".join(_pick_sql(a) + " AS " + f for f, a in PF.PROFILE_ALIASES.items())}
+  FROM prof
+)
+SELECT * REPLACE ({_date_sql('dob')} AS dob, substr(profile_text_preview, 1, {PF.PREVIEW_CHARS}) AS profile_text_preview)
+FROM picked WHERE patient_name IS NOT NULL OR mrn IS NOT NULL
+"""
+
+NORMALIZE_PROFILES_SQL = f"""
+SELECT * EXCLUDE (file_modified_at) FROM ({_PROFILE_RECORDS_SQL})
+"""
+
+CONSOLIDATE_PATIENTS_SQL = f"""
+WITH h AS (
+  SELECT source_file, source_row, patient_name, mrn, dob, episode, NULL AS insurance FROM ({_ORDER_RECORDS_SQL})
+  UNION ALL
+  SELECT source_file, source_row, patient_name, mrn, dob, episode, insurance FROM ({_PROFILE_RECORDS_SQL})
+)
+SELECT 'patient-' || substr(sha1(coalesce(patient_name, '') || '|' || coalesce(mrn, '')), 1, 20) AS patient_id,
+       patient_name, mrn,
+       first(dob ORDER BY source_file, source_row) FILTER (WHERE dob IS NOT NULL) AS dob,
+       first(episode ORDER BY source_file, source_row) FILTER (WHERE episode IS NOT NULL) AS episode,
+       first(insurance ORDER BY source_file, source_row) FILTER (WHERE insurance IS NOT NULL) AS insurance,
+       CAST(count(*) AS BIGINT) AS records
+FROM h WHERE patient_name IS NOT NULL OR mrn IS NOT NULL
+GROUP BY patient_name, mrn
+"""
+
+_ARTIFACT_TEXT = ("patient_name", "mrn", "profile_url", "profile_title", "extracted_at", "profile_html_path")
+
+_ARTIFACTS_SQL = f"""
+WITH a AS (
+  SELECT *, list_filter(coalesce(profile_pairs, []), lambda p: coalesce(trim(p.label), '') <> ''
+                        AND coalesce(trim(p.value), '') <> '') AS kept
+  FROM profile_artifacts
+),
+d AS (
+  SELECT *, list_filter(kept, lambda p, i: list_position(list_transform(kept, lambda q: lower(trim(q.label))),
+                                                        lower(trim(p.label))) = i) AS uniq
+  FROM a
+)
+SELECT artifact_path, {", ".join(_clean(c) + " AS " + c for c in _ARTIFACT_TEXT)},
+       {_clean("profile_text")} AS profile_text,
+       list_transform(uniq[1:{300}], lambda p: {{'label': substr(trim(p.label), 1, 120),
+                                                'value': substr(trim(p.value), 1, 1000)}}) AS pairs,
+       CAST(len(uniq[1:300]) AS BIGINT) AS pair_count,
+       {", ".join(_clean("parsed_fields." + f) + " AS " + f for f in PF.PARSED_FIELDS)}
+FROM d
+"""
+
+READ_PROFILE_ARTIFACTS_SQL = f"""
+SELECT artifact_path, patient_name, mrn, profile_url, extracted_at, dob, insurance, pairs, pair_count,
+       profile_title, profile_html_path, profile_text,
+       {", ".join(f for f in PF.PARSED_FIELDS if f not in ("dob", "insurance"))}
+FROM ({_ARTIFACTS_SQL})
+"""
+
+MERGE_PROFILES_SQL = f"""
+WITH r AS ({_PROFILE_RECORDS_SQL}),
+a AS ({_ARTIFACTS_SQL}),
+o AS (
+  SELECT r.source_file, r.source_row, r.patient_name, r.mrn,
+         coalesce({_date_sql('a.dob')}, r.dob) AS dob, coalesce(a.insurance, r.insurance) AS insurance
+  FROM r LEFT JOIN a ON trim(r.profile_data_path, {_WS_SQL}) = a.artifact_path
+)
+SELECT coalesce(lower(mrn), lower(patient_name)) AS merge_key,
+       first(patient_name ORDER BY source_file, source_row) FILTER (WHERE patient_name IS NOT NULL) AS patient_name,
+       first(mrn ORDER BY source_file, source_row) FILTER (WHERE mrn IS NOT NULL) AS mrn,
+       first(dob ORDER BY source_file, source_row) FILTER (WHERE dob IS NOT NULL) AS dob,
+       first(insurance ORDER BY source_file, source_row) FILTER (WHERE insurance IS NOT NULL) AS insurance,
+       CAST(count(*) AS BIGINT) AS rows
+FROM o GROUP BY 1
+"""

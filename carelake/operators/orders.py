@@ -163,11 +163,6 @@ def filter_report_window(records: DataFrame, start: str = "01/01/2025", end: str
     return records.withColumn("order_day", day).where(F.col("order_day").between(start_day, end_day))
 
 
-def header_map(header, cells):
-    """JSON-ready map of header to cell, later cells winning for repeated headers."""
-    return F.map_from_arrays(header, cells)
-
-
 __all__ = [
     "ORDER_ALIASES", "REQUIRED_FIELDS", "RECORD_COLUMNS", "dedupe_orders", "dedupe_raw_rows",
     "filter_report_window", "normalized_header", "order_records", "quarantine", "resolve_columns", "validate",

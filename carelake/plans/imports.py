@@ -32,8 +32,6 @@ from carelake.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 DEFAULT_OPERATOR_EMAIL = "operator@intake.local"
-RESULT_COLUMNS = ("source_file", "source_row", "order_number", "is_valid", "status", "reason", "order_id",
-                  "patient_id", "physician_id")
 
 
 @dataclass

@@ -211,11 +211,13 @@ FROM h
 """
 
 
-_PHYSICIAN_MATCH_SQL = f"""
+def physician_match_sql(records_sql: str) -> str:
+    """Registry resolution of the distinct (npi, lower-cased physician name) pairs of ``records_sql``."""
+    return f"""
 WITH reg AS ({FLATTEN_REGISTRY_SQL}),
 phys AS (
   SELECT DISTINCT npi, lower(physician_name) AS physician_name
-  FROM ({_ORDER_RECORDS_SQL}) WHERE physician_name IS NOT NULL
+  FROM ({records_sql}) WHERE physician_name IS NOT NULL
 ),
 split AS (
   SELECT npi, physician_name,
@@ -252,6 +254,8 @@ SELECT j.npi, j.physician_name,
 FROM j LEFT JOIN reg m ON j.r_npi IS NULL AND j.m_npi = m.npi
 """
 
+_PHYSICIAN_MATCH_SQL = physician_match_sql(_ORDER_RECORDS_SQL)
+
 ENRICH_PHYSICIANS_SQL = _PHYSICIAN_MATCH_SQL
 
 ENRICH_PROVIDERS_SQL = f"""

@@ -399,8 +399,9 @@ FROM c2
 """
 
 
-BACKFILL_FROM_DOCUMENTS_SQL = f"""
+_BACKFILLED_SQL = f"""
 WITH a AS ({_ATTACHED_SQL}),
+v AS ({_VALIDATED_SQL}),
 d AS (
   SELECT path, npi, mrn, dob, episode, phone, physician_name, order_date,
          CASE WHEN contains(lower(t), 'cms 485') OR contains(lower(t), 'cms-485')
@@ -408,11 +409,19 @@ d AS (
               WHEN contains(lower(t), 'physician order') THEN 'Physician Order' END AS doc_type
   FROM ({_document_fields_sql("SELECT path, page_text FROM document_files")})
 )
-SELECT a.source_file, a.source_row, coalesce(a.npi, d.npi) AS npi, coalesce(a.mrn, d.mrn) AS mrn,
+SELECT a.source_file, a.source_row, a.order_number, a.clinic, a.attached_path, a.pdf_path, v.errors,
+       coalesce(a.npi, d.npi) AS npi, coalesce(a.mrn, d.mrn) AS mrn,
        coalesce(a.dob, d.dob) AS dob, coalesce(a.phone, d.phone) AS phone, coalesce(a.episode, d.episode) AS episode,
        coalesce(a.order_type, d.doc_type) AS order_type, coalesce(a.order_date, d.order_date) AS order_date,
        CASE WHEN (a.physician_name IS NULL OR {_document_text_flag("a.physician_name")}) AND d.physician_name IS NOT NULL
             THEN d.physician_name ELSE a.physician_name END AS physician_name,
        a.patient_name, coalesce(d.doc_type, a.order_type) AS document_name
 FROM a LEFT JOIN d ON a.attached_path = d.path
+JOIN v ON a.source_file = v.source_file AND a.source_row = v.source_row
+"""
+
+BACKFILL_FROM_DOCUMENTS_SQL = f"""
+SELECT source_file, source_row, npi, mrn, dob, phone, episode, order_type, order_date, physician_name, patient_name,
+       document_name
+FROM ({_BACKFILLED_SQL})
 """

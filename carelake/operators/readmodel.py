@@ -399,26 +399,23 @@ def recent_runs(runs: DataFrame, agency_id: str | None = None, k: int = 10) -> D
 
 
 def resolve_tenant(agencies: DataFrame, runs: DataFrame, name: str | None = None) -> DataFrame:
-    """At most one agency: the configured one, else the latest run's, else the latest updated."""
-    cands = []
+    """At most one agency: the configured one, else the latest run's (if that agency exists), else the
+    most recently updated one. Each tier is a top-1 pick; the first non-empty tier wins."""
+    cols = ["agency_id", "name"]
+    tiers = []
     if name is not None and name.strip():
-        cands.append(agencies.where(F.lower(F.trim("name")) == F.lit(name.strip().lower())).select(
-            "agency_id", "name", F.lit("configured").alias("source"), F.lit(1).alias("_p"),
-            F.lit(None).cast("timestamp").alias("_t"), F.col("agency_id").alias("_id")))
-    latest_run = runs.select("agency_id", "run_at", "import_run_id").join(agencies.select("agency_id", "name"),
-                                                                          "agency_id")
-    cands.append(latest_run.select("agency_id", "name", F.lit("latest_run").alias("source"), F.lit(2).alias("_p"),
-                                   F.col("run_at").alias("_t"), F.col("import_run_id").alias("_id")))
-    cands.append(agencies.select("agency_id", "name", F.lit("latest_updated").alias("source"), F.lit(3).alias("_p"),
-                                 F.col("updated_at").alias("_t"),
-                                 F.col("agency_id").alias("_id")))
-    u = cands[0]
-    for c in cands[1:]:
-        u = u.unionByName(c)
-    # Within the latest_updated tier ties go to the smallest id; elsewhere to the greatest.
-    tie = F.when(F.col("_p") == 3, F.lit(None)).otherwise(F.col("_id"))
-    ordered = u.orderBy(F.col("_p").asc(), F.col("_t").desc_nulls_last(), tie.desc_nulls_last(), F.col("_id").asc())
-    return ordered.limit(1).select("agency_id", "name", "source")
+        tiers.append(agencies.where(F.lower(F.trim("name")) == F.lit(name.strip().lower()))
+                     .orderBy("agency_id").limit(1).select(*cols, F.lit("configured").alias("source"),
+                                                           F.lit(1).alias("_p")))
+    latest = runs.orderBy(F.col("run_at").desc(), F.col("import_run_id").desc()).limit(1).select("agency_id")
+    tiers.append(latest.join(agencies.select(*cols), "agency_id").select(*cols, F.lit("latest_run").alias("source"),
+                                                                        F.lit(2).alias("_p")))
+    tiers.append(agencies.orderBy(F.col("updated_at").desc(), F.col("agency_id").asc()).limit(1)
+                 .select(*cols, F.lit("latest_updated").alias("source"), F.lit(3).alias("_p")))
+    u = tiers[0]
+    for t in tiers[1:]:
+        u = u.unionByName(t)
+    return u.orderBy("_p").limit(1).select("agency_id", "name", "source")
 
 
 def import_reconciliation(runs: DataFrame, as_of: _dt.datetime) -> DataFrame:

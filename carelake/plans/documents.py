@@ -271,6 +271,16 @@ LEFT JOIN lk ON r.physician_name IS NOT NULL AND r.npi IS NOT DISTINCT FROM lk.n
 """
 
 
+REFRESH_PROVIDER_CACHE_SQL = f"""
+SELECT cache_key, arg_min(matched_npi, physician_name) AS matched_npi,
+       arg_min(standardized_name, physician_name) AS standardized_name,
+       arg_min(specialty, physician_name) AS specialty, arg_min(address, physician_name) AS address
+FROM (
+  SELECT CASE WHEN npi IS NOT NULL THEN 'npi:' || npi ELSE 'name:' || lower(trim(physician_name)) END AS cache_key, *
+  FROM ({_PHYSICIAN_MATCH_SQL}) WHERE verification = 'verified')
+GROUP BY cache_key
+"""
+
 __all__ = [
     "classify_documents", "document_text", "enrich_physicians", "enrich_providers", "extract_document_fields",
     "flatten_registry", "index_documents", "process_order_documents", "refresh_provider_cache", "scan_documents",

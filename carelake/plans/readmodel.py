@@ -442,3 +442,31 @@ SELECT CAST(count(*) AS BIGINT) AS patients, CAST(coalesce(sum(order_count), 0)
        CAST(coalesce(sum(document_count), 0) AS BIGINT) AS documents
 FROM ({_HAYSTACK_SQL}) WHERE contains(haystack, 'cms')
 """
+
+RESOLVE_TENANT_SQL = """
+WITH lr AS (
+  SELECT a.agency_id, a.name, 'latest_run' AS source, 2 AS p
+  FROM (SELECT agency_id FROM import_runs ORDER BY run_at DESC, import_run_id DESC LIMIT 1) r
+  JOIN agencies a ON r.agency_id = a.agency_id
+),
+lu AS (
+  SELECT agency_id, name, 'latest_updated' AS source, 3 AS p FROM agencies
+  ORDER BY updated_at DESC, agency_id ASC LIMIT 1
+)
+SELECT agency_id, name, source FROM (SELECT * FROM lr UNION ALL SELECT * FROM lu) ORDER BY p LIMIT 1
+"""
+
+PATIENT_ROLLUP_SQL = f"""
+WITH d AS ({_DASHBOARD_SQL}),
+v AS ({ORDER_VIEW_SQL}),
+ordered AS (
+  SELECT v.patient_id,
+         list({{'order_id': v.order_id, 'order_number': v.order_number, 'document_name': v.document_name,
+                'physician': v.physician}} ORDER BY coalesce(o.updated_at, o.created_at) DESC, v.order_id ASC) AS orders
+  FROM v JOIN care_orders o ON v.order_id = o.order_id
+  WHERE v.patient_id IS NOT NULL GROUP BY v.patient_id
+)
+SELECT d.patient_id, d.order_count, d.document_count, d.has_documents, d.initial, d.latest_update,
+       coalesce(ordered.orders, []) AS orders
+FROM d LEFT JOIN ordered ON d.patient_id = ordered.patient_id
+"""

@@ -62,7 +62,7 @@ ORDER_CONFLICTS_SQL = f"""
 SELECT order_number, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT source_file) AS BIGINT) AS files,
        CAST(count(DISTINCT {{'n': lower(patient_name), 'm': lower(mrn), 't': order_type, 'd': order_date,
                              'p': physician_name}}) AS BIGINT) AS versions,
-       min(file_modified_at) AS first_seen, max(file_modified_at) AS last_seen
+       timezone('UTC', min(file_modified_at)) AS first_seen, timezone('UTC', max(file_modified_at)) AS last_seen
 FROM ({_ORDER_RECORDS_SQL})
 WHERE order_number IS NOT NULL
 GROUP BY order_number

@@ -97,7 +97,7 @@ def enriched_records(spark: SparkSession, root: str) -> DataFrame:
 # DuckDB reference SQL for the tests, over views named after the tables.
 SCAN_DOCUMENTS_SQL = """
 WITH f AS (SELECT path, size_bytes, modified_at, regexp_extract(path, '[^/]*$') AS fname FROM document_files)
-SELECT path, size_bytes, modified_at,
+SELECT path, size_bytes, timezone('UTC', modified_at) AS modified_at,
        CAST(row_number() OVER (ORDER BY modified_at DESC, path ASC) AS BIGINT) AS rank
 FROM f
 WHERE CASE WHEN strpos(fname, '.') > 0 THEN lower(regexp_extract(fname, '\\.[^.]*$')) ELSE '' END = '.pdf'

@@ -143,7 +143,7 @@ def normalize_run_history(spark: SparkSession, root: str) -> DataFrame:
 
 # DuckDB reference SQL for the tests, over views named after the tables.
 LATEST_DOCUMENT_SQL = """
-SELECT order_id, document_id, updated_at, CAST(documents AS BIGINT) AS documents FROM (
+SELECT order_id, document_id, timezone('UTC', updated_at) AS updated_at, CAST(documents AS BIGINT) AS documents FROM (
   SELECT order_id, document_id, updated_at, count(*) OVER (PARTITION BY order_id) AS documents,
          row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC, document_id DESC) AS rn
   FROM order_documents) WHERE rn = 1
@@ -158,7 +158,7 @@ FULL OUTER JOIN (SELECT patient_id, order_id FROM care_orders WHERE patient_id I
 """
 
 RECENT_RUNS_SQL = """
-SELECT import_run_id, run_at, status, CAST(rank AS BIGINT) AS rank FROM (
+SELECT import_run_id, timezone('UTC', run_at) AS run_at, status, CAST(rank AS BIGINT) AS rank FROM (
   SELECT import_run_id, run_at, status, row_number() OVER (ORDER BY run_at DESC, import_run_id ASC) AS rank
   FROM import_runs) WHERE rank <= 10
 """
@@ -169,7 +169,8 @@ SELECT import_run_id,
        coalesce((status = 'COMPLETED' AND failed_rows = 0) OR (status = 'COMPLETED_WITH_ERRORS' AND failed_rows > 0)
                 OR (status = 'RUNNING' AND finished_at IS NULL), false) AS status_ok,
        CASE WHEN status = 'RUNNING'
-            THEN (epoch_us(TIMESTAMPTZ '2026-02-01 00:00:00+00') - epoch_us(run_at)) / 3600000000.0 END AS open_hours
+            THEN CAST(epoch_us(TIMESTAMPTZ '2026-02-01 00:00:00+00') - epoch_us(run_at) AS DOUBLE)
+                 / CAST(3600000000 AS DOUBLE) END AS open_hours
 FROM import_runs
 """
 
@@ -217,7 +218,7 @@ SELECT n.patient_id, n.display_name AS name, {_display_sql('n.mrn')} AS mrn,
        CAST(coalesce(per.document_count, 0) AS BIGINT) AS document_count,
        coalesce(per.document_count, 0) > 0 AS has_documents,
        coalesce({_display_sql('n.primary_physician')}, np.phys) AS primary_physician,
-       coalesce(per.latest_order, n.profile_extracted_at, n.updated_at) AS latest_update
+       timezone('UTC', coalesce(per.latest_order, n.profile_extracted_at, n.updated_at)) AS latest_update
 FROM named n LEFT JOIN per ON n.patient_id = per.patient_id LEFT JOIN newest_phys np ON n.patient_id = np.patient_id
 """
 
@@ -229,7 +230,7 @@ SELECT CAST(count(*) AS BIGINT) AS total_patients, CAST(coalesce(sum(order_count
        CAST(coalesce(sum(document_count), 0) AS BIGINT) AS total_documents,
        CAST(count(*) FILTER (WHERE has_documents) AS BIGINT) AS patients_with_documents,
        CAST(count(*) - count(*) FILTER (WHERE has_documents) AS BIGINT) AS patients_without_documents,
-       (SELECT max(run_at) FROM import_runs) AS last_run_at
+       timezone('UTC', (SELECT max(run_at) FROM import_runs)) AS last_run_at
 FROM d
 """
 
@@ -254,7 +255,7 @@ runs AS (SELECT agency_id, max(run_at) AS last_run_at FROM import_runs GROUP BY
 SELECT a.agency_id, CAST(coalesce(k.tp, 0) AS BIGINT) AS total_patients, CAST(coalesce(k.tor, 0) AS BIGINT) AS total_orders,
        CAST(coalesce(k.td, 0) AS BIGINT) AS total_documents,
        CAST(coalesce(k.pwd, 0) AS BIGINT) AS patients_with_documents,
-       CAST(coalesce(k.tp, 0) - coalesce(k.pwd, 0) AS BIGINT) AS patients_without_documents, runs.last_run_at
+       CAST(coalesce(k.tp, 0) - coalesce(k.pwd, 0) AS BIGINT) AS patients_without_documents, timezone('UTC', runs.last_run_at) AS last_run_at
 FROM agencies a LEFT JOIN k ON a.agency_id = k.agency_id LEFT JOIN runs ON a.agency_id = runs.agency_id
 """
 
@@ -376,7 +377,7 @@ f AS (
 )
 SELECT summary_path,
        CASE WHEN regexp_full_match(rt, '\\d{4}-\\d{2}-\\d{2}([T ]\\d{2}:\\d{2}(:\\d{2}(\\.\\d{1,9})?)?)?(Z|[+-]\\d{2}:?\\d{2})?')
-            THEN TRY_CAST(replace(rt, ' ', 'T') AS TIMESTAMPTZ) END AS run_at,
+            THEN timezone('UTC', TRY_CAST(replace(rt, ' ', 'T') AS TIMESTAMPTZ)) END AS run_at,
        coalesce(mode, 'LOCAL') AS status, coalesce(wf, 'order-export') AS workflow,
        coalesce(tr, tp, tt, 0) AS total, coalesce(sc, vr, coalesce(tr, tp, tt, 0)) AS successful,
        coalesce(fc, ir, 0) AS failed

@@ -137,8 +137,11 @@ def dashboard_summary(dash: DataFrame, runs: DataFrame, agency_id: str | None =
         F.count_if("has_documents").alias("patients_with_documents"),
     ).withColumn("patients_without_documents", F.col("total_patients") - F.col("patients_with_documents"))
     last = _agency(runs, agency_id).agg(F.max("run_at").alias("last_run_at"))
-    return k.crossJoin(last).select("total_patients", "total_orders", "total_documents", "patients_with_documents",
-                                    "patients_without_documents", "last_run_at")
+    # Both sides are single-row aggregates joined on a constant key.
+    one = F.lit(1).alias("_one")
+    return k.select("*", one).join(last.select("*", one), "_one").select(
+        "total_patients", "total_orders", "total_documents", "patients_with_documents", "patients_without_documents",
+        "last_run_at")
 
 
 def agency_kpis(agencies: DataFrame, patients: DataFrame, orders: DataFrame, documents: DataFrame,

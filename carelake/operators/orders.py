@@ -62,10 +62,10 @@ def order_records(export_rows: DataFrame, distinct: bool = True) -> DataFrame:
         F.concat_ws(" ", "patient_first_name", "patient_last_name"),
     )
     physician = F.when(~looks_like_document_text("physician_name"), F.col("physician_name"))
-    meta_pairs = []
-    for k in METADATA_KEYS:
-        meta_pairs += [F.lit(k), F.col(k)]
-    meta_pairs += [F.lit("document_name"), F.col("order_type")]
+    meta = [(k, F.col(k)) for k in METADATA_KEYS] + [("document_name", F.col("order_type"))]
+    # Keys and values are compacted in step (a key only where its value is present): no lambda per row.
+    meta_keys = F.array_compact(F.array(*[F.when(v.isNotNull(), F.lit(k)) for k, v in meta]))
+    meta_vals = F.array_compact(F.array(*[v for _, v in meta]))
     rec = raw.select(
         "source_file", "source_row", "file_modified_at", "_bound",
         "order_number",
@@ -77,7 +77,7 @@ def order_records(export_rows: DataFrame, distinct: bool = True) -> DataFrame:
         digits_only("npi").alias("npi"),
         normalize_date("dob").alias("dob"),
         "phone", "pdf_path",
-        F.map_filter(F.create_map(*meta_pairs), lambda k, v: v.isNotNull()).alias("metadata"),
+        F.map_from_arrays(meta_keys, meta_vals).alias("metadata"),
     )
     if distinct:
         rec = rec.dropDuplicates(["source_file", "source_row"])

@@ -47,3 +47,15 @@ def test_profile_pairs_phone_and_codes(spark):
                          ("label", "Email", "a@b.example")]
     assert PG.extract_context_phone(pages).first().phone == "(555) 123-4567"
     assert PG.extract_diagnosis_codes(pages).first().codes == "I10, E11.9"
+
+
+def test_scraped_listing_rows_feed_the_order_pipeline(spark, smallest):
+    from pyspark.sql import functions as F
+
+    from carelake.operators.orders import order_records, validate
+    from carelake.plans.profiles import scrape_order_listings
+    rows = scrape_order_listings(spark, smallest).withColumn("file_modified_at", F.current_timestamp())
+    recs = validate(order_records(rows)).collect()
+    assert len(recs) == rows.count() > 0
+    assert all(r.order_number is not None and r.patient_name is not None for r in recs)
+    assert all("Order number is blank" not in r.errors for r in recs)

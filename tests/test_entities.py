@@ -77,3 +77,18 @@ def test_audit_completeness_counts_missing(spark):
     rows = {r.field: r for r in E.audit_completeness(o).collect()}
     assert rows["order_number"].missing == 1 and rows["version"].missing == 1
     assert rows["patient_id"].missing == 2 and rows["agency_id"].invalid == 2 and rows["agency_id"].valid == 0
+
+
+def test_upsert_profiles_limits_pairs_and_text(spark):
+    pairs = [("L%d" % i + "x" * 130, "v" * 1200) for i in range(305)] + [(" ", "blank label")]
+    batch = spark.createDataFrame(
+        [("f", 2, T0, "Doe, Jane", "M1", pairs, "p" * 6001, "t" * 12000)],
+        "source_file string, source_row bigint, file_modified_at timestamp, name string, mrn string, "
+        "profile_pairs array<struct<label:string,value:string>>, profile_text_preview string, profile_text string")
+    stored = spark.createDataFrame([("p1", "ag", "DOE, JANE", "m1", None, None, None, "Acme", T0, T0)], PATIENTS)
+    out = {r.patient_id: r for r in E.upsert_profiles(batch, stored, "ag", T1).collect()}
+    r = out["p1"]
+    assert len(out) == 1 and r.name == "Doe, Jane" and r.updated_at == T1 and r.created_at == T0
+    assert len(r.profile_pairs) == 300
+    assert all(len(p.label) == 120 and len(p.value) == 1000 for p in r.profile_pairs)
+    assert r.profile_text_preview == "p" * 6000 + " ..." and r.profile_text == "t" * 12000

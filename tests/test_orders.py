@@ -86,3 +86,14 @@ def test_attach_documents_own_then_token(spark, export_schema):
     assert att[("/x/b.csv", 2)].attached_path == "/docs/00/Roe_John__Order__1002.pdf"
     assert att[("/x/a.csv", 3)].method is None
     assert len(att) == 4
+
+
+def test_filter_report_window_bounds_and_today(spark):
+    df = spark.createDataFrame([("f", i, d) for i, d in enumerate(
+        ["12/31/2024", "01/01/2025", "06/15/2025", "07/01/2025", "1/2/2025", "TBD", None], start=2)],
+        "source_file string, source_row bigint, order_date string")
+    as_of = dt.date(2025, 6, 15)
+    today = {r.source_row for r in O.filter_report_window(df, end="Today", as_of=as_of).collect()}
+    assert today == {3, 4}
+    fixed = {r.source_row for r in O.filter_report_window(df, start="06/15/2025", end="07/01/2025").collect()}
+    assert fixed == {4, 5}

@@ -59,3 +59,19 @@ def test_scraped_listing_rows_feed_the_order_pipeline(spark, smallest):
     assert len(recs) == rows.count() > 0
     assert all(r.order_number is not None and r.patient_name is not None for r in recs)
     assert all("Order number is blank" not in r.errors for r in recs)
+
+
+def test_order_number_decoding_and_listing_dedupe(spark):
+    # Made-up order-listing page: encoded and blank parameters, a repeated row in other case.
+    html = """<html><body><h2>Roe, Bo</h2><table>
+<tr><td>Visit Note</td><td><a href="/p?docId.id=%20&amp;docId=A%2B1+2">Print View</a></td></tr>
+<tr><td>visit note</td><td><a href="/p?orderNo=A%2B1+2">Print View</a></td></tr>
+<tr><td>Plan</td><td><a href="/p?x=1&amp;id=&amp;orderId=77">Print View</a></td></tr>
+</table></body></html>"""
+    df = spark.createDataFrame([(9, "https://p/patients/2/orders", html, None)],
+                               "page_id bigint, url string, html string, source_initial string")
+    pages = parse_pages(df.selectExpr("*", "current_timestamp() as fetched_at"))
+    nums = PG.derive_order_number(PG.listing_links(pages))
+    assert {r.position: r.order_number for r in nums.collect()} == {1: "A+1 2", 2: "A+1 2", 3: "77"}
+    kept = {r.position for r in PG.dedupe_listing(nums).collect()}
+    assert kept == {1, 3}

@@ -86,3 +86,20 @@ def test_group_rank_equals_window_row_number(spark):
     w = Window.partitionBy("g").orderBy(F.col("v").desc())
     want = {(r.g, r.v): r.rn for r in df.select("g", "v", F.row_number().over(w).alias("rn")).collect()}
     assert got == want
+
+
+def test_document_availability_modes(spark):
+    orders = spark.createDataFrame([("a", "x.pdf"), ("b", None), ("c", "d/y.pdf"), ("d", "/other/z.pdf"), ("e", "e.pdf")],
+                                   "order_id string, pdf_path string")
+    docs = spark.createDataFrame([("1", "a", False, 10, T)],
+                                 "document_id string, order_id string, has_content boolean, size_bytes bigint, "
+                                 "updated_at timestamp")
+    files = spark.createDataFrame([("/docs/d/y.pdf", 5), ("/other/z.pdf", 7), ("/docs/e.pdf", 0)],
+                                  "path string, size_bytes bigint")
+    rows = {r.order_id: (r.mode, r.exists, r.size, r.relative_path)
+            for r in R.document_availability(orders, docs, files).collect()}
+    assert rows["a"] == ("database", False, 10, None)
+    assert rows["b"] == ("none", False, None, None)
+    assert rows["c"] == ("local-files", True, 5, "d/y.pdf")
+    assert rows["d"] == ("local-files", False, 7, None)
+    assert rows["e"] == ("local-files", False, 0, "e.pdf")

@@ -63,3 +63,15 @@ def test_split_name_shapes(spark):
     got = _one(spark, ["Doe, Jane Q", "Jane Quinn Doe", "Cher", None], split_name)
     assert [tuple(r) if r else None for r in got] == [("Jane", "Q", "Doe"), ("Jane", "Quinn", "Doe"),
                                                      ("Cher", None, None), (None, None, None)]
+
+
+def test_cleaning_is_idempotent(spark):
+    import random
+    rnd = random.Random(7)
+    pieces = [" ", "\t", " ", "n/a", "N / A", "--", "none", "Null", "nan", "x", "Doe,", "Jane", "-", "  "]
+    values = ["".join(rnd.choice(pieces) for _ in range(rnd.randint(0, 5))) for _ in range(400)] + [None]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    for fn in (clean_text, display_clean):
+        once = df.select(fn(F.col("v")).alias("a"))
+        rows = once.select("a", fn(F.col("a")).alias("b")).collect()
+        assert all(r.a == r.b for r in rows), fn.__name__

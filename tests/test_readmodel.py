@@ -103,3 +103,20 @@ def test_document_availability_modes(spark):
     assert rows["c"] == ("local-files", True, 5, "d/y.pdf")
     assert rows["d"] == ("local-files", False, 7, None)
     assert rows["e"] == ("local-files", False, 0, "e.pdf")
+
+
+def test_filter_and_sort_patients(spark):
+    dash = spark.createDataFrame([
+        ("p1", "alice", None, "A", 3, 0, T), ("p2", "Al", "M2", "A", 1, 1, None), ("p3", "bob", "M3", "B", 3, 2, T),
+        ("p4", "alice", "M0", "A", 0, 0, T)],
+        "patient_id string, name string, mrn string, initial string, order_count bigint, document_count bigint, "
+        "latest_update timestamp")
+    assert {r.patient_id for r in R.filter_patients(dash, "al", "all").collect()} == {"p1", "p2", "p4"}
+    assert {r.patient_id for r in R.filter_patients(dash, "ALL", "with-docs").collect()} == {"p2", "p3"}
+    assert {r.patient_id for r in R.filter_patients(dash, " ", "without-docs").collect()} == {"p1", "p4"}
+    by_name = [r.patient_id for r in R.sort_patients(dash, "name").orderBy("rank").collect()]
+    assert by_name == ["p2", "p1", "p4", "p3"]
+    by_orders = [r.patient_id for r in R.sort_patients(dash, "orders").orderBy("rank").collect()]
+    assert by_orders == ["p1", "p3", "p2", "p4"]
+    by_updated = [r.patient_id for r in R.sort_patients(dash, "updated").orderBy("rank").collect()]
+    assert by_updated == ["p1", "p4", "p3", "p2"]

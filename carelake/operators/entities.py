@@ -158,11 +158,31 @@ def upsert_physicians(batch: DataFrame, physicians: DataFrame, agency_id: str, a
     return out.drop("_key", "_in_batch", "_is_new", "_b_name", "_b_npi", "_b_specialty")
 
 
+def patient_ids(patients: DataFrame, agency_id: str) -> DataFrame:
+    """``key, id`` of an agency's stored patients; the smallest id of those that share a key."""
+    return patients.where(F.col("agency_id") == agency_id).groupBy(
+        stored_patient_key(F.col("mrn"), F.col("name")).alias("key")).agg(F.min("patient_id").alias("id"))
+
+
+def physician_ids(physicians: DataFrame, agency_id: str) -> DataFrame:
+    """``key, id`` of an agency's stored physicians; the smallest id of those that share a key."""
+    return physicians.where(F.col("agency_id") == agency_id).groupBy(
+        physician_key(clean_text(F.col("npi")), clean_text(F.col("name"))).alias("key")).agg(F.min("physician_id").alias("id"))
+
+
+def ledger_id(run_id: str, source_file: Column) -> Column:
+    """The id of the ledger row of one file in a run; orders carry it too."""
+    return F.concat(F.lit(run_id + ":"), F.substring(F.sha1(source_file), 1, 12))
+
+
 def upsert_orders(batch: DataFrame, orders: DataFrame, agency_id: str, run_id: str, as_of: _dt.datetime,
-                  replayed: bool = False) -> DataFrame:
+                  replayed: bool = False, patients: DataFrame | None = None,
+                  physicians: DataFrame | None = None) -> DataFrame:
     """Merge records by (agency, order number): the last record wins, version adds the batch rows.
 
-    A replayed run changes nothing.
+    With the merged ``patients`` and ``physicians``, new and updated orders point to the
+    stored rows of their last record; without them, new orders get the ids that new
+    patients and physicians would get. A replayed run changes nothing.
     """
     if replayed:
         return orders
@@ -191,10 +211,19 @@ def upsert_orders(batch: DataFrame, orders: DataFrame, agency_id: str, run_id: s
         .withColumn("order_number", F.coalesce("order_number", "_onum"))
     for c in vals[:-2]:
         out = out.withColumn(c, F.when(hit, F.col("_b_" + c)).otherwise(F.col(c)))
-    out = out.withColumn("patient_id", F.when(hit & is_new, entity_id("patient", ag, F.col("_b__pkey")))
-                         .otherwise(F.col("patient_id"))) \
-        .withColumn("physician_id", F.when(hit & is_new & F.col("_b__dkey").isNotNull(),
-                                           entity_id("physician", ag, F.col("_b__dkey"))).otherwise(F.col("physician_id"))) \
+    for kind, key, stored in (("patient", "_b__pkey", None if patients is None else patient_ids(patients, agency_id)),
+                              ("physician", "_b__dkey", None if physicians is None else physician_ids(physicians, agency_id))):
+        own = f"{kind}_id"
+        if stored is None:
+            linked = F.when(is_new & F.col(key).isNotNull(), entity_id(kind, ag, F.col(key)))
+        else:
+            keyed = stored.select(F.col("key").alias("_stored_key"), F.col("id").alias("_stored_id"))
+            out = out.withColumn("_link", spread_null_key(F.when(hit, F.col(key)), [F.col("order_id")]))
+            out = out.join(keyed, F.col("_link") == F.col("_stored_key"), "left")
+            linked = F.col("_stored_id")
+        out = out.withColumn(own, F.when(hit, F.coalesce(linked, own)).otherwise(F.col(own))).drop(
+            "_link", "_stored_key", "_stored_id")
+    out = out \
         .withColumn("import_run_id", F.when(hit, F.lit(run_id)).otherwise(F.col("import_run_id"))) \
         .withColumn("status", F.when(hit, F.lit("RECEIVED")).otherwise(F.col("status"))) \
         .withColumn("source_system", F.when(is_new, F.lit("export")).otherwise(F.col("source_system"))) \
@@ -282,8 +311,11 @@ def raw_content(header: Column, cells: Column) -> Column:
 
     For a repeated header the later cell wins, at the first header's position.
     Headers without repeats (the usual case) take a native path; only files
-    with repeated headers evaluate the per-position lambda.
+    with repeated headers evaluate the per-position lambda. A row with fewer
+    cells than headers has nulls for the rest; cells without a header are left out.
     """
+    cells = F.when(F.size(cells) == F.size(header), cells).otherwise(F.slice(
+        F.concat(cells, F.array_repeat(F.lit(None).cast("string"), F.size(header))), F.lit(1), F.size(header)))
     keys_all = F.transform(header, lambda h: F.coalesce(h, F.lit("null")))
     simple = F.to_json(F.map_from_arrays(keys_all, cells))
     n = F.size(header)
@@ -315,7 +347,7 @@ def record_import_runs(results: DataFrame, runs: DataFrame, agency_id: str, run_
         F.count("*").alias("total_rows"), F.count_if(F.col("status") == "FAILED").alias("failed_rows"))
     ts = _ts(as_of)
     new = per_file.select(
-        F.concat(F.lit(run_id + ":"), F.substring(F.sha1("source_file"), 1, 12)).alias("import_run_id"),
+        ledger_id(run_id, F.col("source_file")).alias("import_run_id"),
         F.lit(agency_id).alias("agency_id"), F.col("source_file").alias("file_name"),
         F.lit(workflow).alias("workflow_name"),
         F.when(F.col("failed_rows") > 0, F.lit("COMPLETED_WITH_ERRORS")).otherwise(F.lit("COMPLETED")).alias("status"),

@@ -278,7 +278,9 @@ def rank_patient_documents(orders: DataFrame, documents: DataFrame) -> DataFrame
     o = o.where(F.coalesce("document_stored", F.lit(False)) | F.coalesce("_c", F.lit(False)))
     name = F.coalesce(display_clean("document_name"), F.col("order_type"))
     is485 = F.coalesce(name.rlike(r"(?i)cms\s*485"), F.lit(False))
-    t = F.coalesce(parse_us_date("ordered_date").cast("timestamp"), F.col("updated_at"), F.col("created_at"),
+    # Only a blank date falls back to the record's times; a date that can't be read sorts last.
+    undated = F.coalesce(F.trim("ordered_date"), F.lit("")) == ""
+    t = F.coalesce(parse_us_date("ordered_date").cast("timestamp"), F.when(undated, F.coalesce("updated_at", "created_at")),
                    F.lit(_dt.datetime(1970, 1, 1)).cast("timestamp"))
     keyed = o.select("patient_id", "order_id", is485.alias("_c485"), t.alias("_t"),
                      F.coalesce(F.lower("document_status").rlike("error|failed"), F.lit(False)).alias("flagged"))

@@ -106,7 +106,11 @@ def run_order_import(spark: SparkSession, root: str, store: EntityStore | None =
     doc_files = read_table(spark, root, "document_files")
     cands = E.document_candidates(accepted, doc_files)
     new_docs = checkpoint(E.upsert_documents(cands, stored_orders, store.read("order_documents"), agency_id))
-    orders = E.upsert_orders(accepted, stored_orders, agency_id, run_id, as_of)
+    orders = E.upsert_orders(accepted, stored_orders, agency_id, run_id, as_of,
+                             patients=spark.read.parquet(staged["patients"]),
+                             physicians=spark.read.parquet(staged["physicians"]))
+    orders = orders.withColumn("import_run_id", F.when(
+        F.col("import_run_id") == run_id, E.ledger_id(run_id, F.col("source_file_name"))).otherwise(F.col("import_run_id")))
     flags = new_docs.select(F.col("order_id").alias("_oid"), F.col("checksum").alias("_ck"))
     orders = orders.join(flags, orders["order_id"] == flags["_oid"], "left") \
         .withColumn("document_stored", F.col("document_stored") | F.col("_ck").isNotNull()) \
@@ -144,7 +148,7 @@ def run_order_import(spark: SparkSession, root: str, store: EntityStore | None =
         prior = store.read("episodes")
         staged["episodes"] = stage("episodes", E.insert_episodes(accepted, prior))
     audit = E.audit_completeness(spark.read.parquet(staged["care_orders"]).where(
-        F.col("import_run_id") == run_id))
+        F.col("import_run_id").startswith(run_id + ":")))
     staged["audit"] = stage("audit", audit)
     summary = res.agg(F.count("*").alias("total"), F.count_if("is_valid").alias("valid"),
                       F.count_if(~F.col("is_valid")).alias("invalid"),
@@ -165,11 +169,8 @@ def sync_results(batch: DataFrame, orders: DataFrame, patients: DataFrame, physi
     """One result per record: status and reason by policy, ids of the merged entities for successes."""
     ag = F.lit(agency_id)
     o_ids = orders.where(F.col("agency_id") == ag).groupBy("order_number").agg(F.min("order_id").alias("_oid"))
-    p_ids = patients.where(F.col("agency_id") == ag).groupBy(
-        E.stored_patient_key(F.col("mrn"), F.col("name")).alias("_pk")).agg(F.min("patient_id").alias("_pid"))
-    d_ids = physicians.where(F.col("agency_id") == ag).groupBy(
-        E.physician_key(clean_text(F.col("npi")), clean_text(F.col("name"))).alias("_dk")).agg(
-        F.min("physician_id").alias("_did"))
+    p_ids = E.patient_ids(patients, agency_id).withColumnsRenamed({"key": "_pk", "id": "_pid"})
+    d_ids = E.physician_ids(physicians, agency_id).withColumnsRenamed({"key": "_dk", "id": "_did"})
     b = batch.select("source_file", "source_row", "order_number", "accepted", "reason", "errors", "is_valid",
                      patient_key(F.col("mrn"), F.col("patient_name")).alias("_pk"),
                      F.when(F.col("physician_name").isNotNull(), E.physician_key(F.col("npi"), F.col("physician_name")))

@@ -332,7 +332,9 @@ o AS (
                        false) AS is485,
          coalesce(CASE WHEN regexp_full_match(o.ordered_date, '^\\d{{1,2}}/\\d{{1,2}}/\\d{{4}}$')
                        THEN CAST(try_strptime(o.ordered_date, '%m/%d/%Y') AS TIMESTAMP) END,
-                  timezone('UTC', o.updated_at), timezone('UTC', o.created_at), TIMESTAMP '1970-01-01') AS t
+                  CASE WHEN coalesce(trim(o.ordered_date), '') = ''
+                       THEN coalesce(timezone('UTC', o.updated_at), timezone('UTC', o.created_at)) END,
+                  TIMESTAMP '1970-01-01') AS t
   FROM care_orders o
   WHERE o.patient_id IS NOT NULL
     AND (coalesce(o.document_stored, false) OR o.order_id IN (SELECT order_id FROM c))

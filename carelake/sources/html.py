@@ -84,22 +84,22 @@ def parse(html: str) -> Node:
 
 
 def walk(node: Node):
-    for c in node.children:
-        if isinstance(c, Node):
-            yield c
-            yield from walk(c)
+    """All elements below ``node`` in page order, however deep they lie."""
+    todo = [c for c in reversed(node.children) if isinstance(c, Node)]
+    while todo:
+        n = todo.pop()
+        yield n
+        todo.extend(c for c in reversed(n.children) if isinstance(c, Node))
 
 
 def text_of(node: Node) -> str:
-    out = []
-
-    def rec(n):
-        for c in n.children:
-            if isinstance(c, str):
-                out.append(c)
-            elif c.tag not in HIDDEN:
-                rec(c)
-    rec(node)
+    out, todo = [], node.children[::-1]
+    while todo:
+        c = todo.pop()
+        if isinstance(c, str):
+            out.append(c)
+        elif c.tag not in HIDDEN:
+            todo.extend(reversed(c.children))
     return "".join(out)
 
 
@@ -110,22 +110,18 @@ def norm(s: str | None) -> str:
 def inner_lines(node: Node) -> list[str]:
     """Visible text split at newlines and block boundaries; table cells are tab-separated."""
     buf: list[str] = []
-
-    def rec(n):
-        for c in n.children:
-            if isinstance(c, str):
-                buf.append(c)
-                continue
-            if c.tag in HIDDEN:
-                continue
+    todo = node.children[::-1]
+    while todo:
+        c = todo.pop()
+        if isinstance(c, str):
+            buf.append(c)
+        elif c.tag not in HIDDEN:
             if c.tag in BLOCK:
                 buf.append("\n")
+                todo.append("\n")
             elif c.tag in ("td", "th"):
                 buf.append("\t")
-            rec(c)
-            if c.tag in BLOCK:
-                buf.append("\n")
-    rec(node)
+            todo.extend(reversed(c.children))
     return [ln for ln in (norm(x) for x in "".join(buf).split("\n")) if ln]
 
 

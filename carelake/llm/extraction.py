@@ -182,17 +182,20 @@ def host_paths(pages: DataFrame) -> DataFrame:
     return totals.groupBy("host").agg(F.max(F.struct("votes", "size", "path"))["path"].alias("path"))
 
 
-def extract_text(pages: DataFrame) -> DataFrame:
+def extract_text(pages: DataFrame, parts: int = 64) -> DataFrame:
     """``pages`` with ``text``, the main text of their ``html``, and ``n_chars``, its length in code points.
 
     White space within a block becomes one space, blocks are joined by line ends. Menus,
     headers, footers, side bars, notices, adverts, forms, scripts and reader comments are
     left out. The text is taken from the place that the host's pages agree on (see
     ``host_paths``); a page without that place gives the text of its own best part. A null
-    or empty page has an empty text. Columns of these names are replaced.
+    or empty page has an empty text. Columns of these names are replaced. The pages of
+    a host are joined with its path in ``parts`` parts, so a very large host is no single task.
     """
-    paths = host_paths(pages).withColumnsRenamed({"host": "_host", "path": "_path"})
-    placed = pages.join(paths, host_of(F.col("url")) == F.col("_host"), "left")
+    paths = host_paths(pages).select(F.col("host").alias("_host"), F.col("path").alias("_path"),
+                                     F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("_part"))
+    part = F.pmod(F.xxhash64("url", F.length("html")), F.lit(parts))
+    placed = pages.join(paths, (host_of(F.col("url")) == F.col("_host")) & (part == F.col("_part")), "left")
 
     def start():
         def compute(batch):
@@ -201,4 +204,4 @@ def extract_text(pages: DataFrame) -> DataFrame:
         return compute
 
     return append_columns(placed, T.StructType([
-        T.StructField("text", T.StringType()), T.StructField("n_chars", T.LongType())]), start).drop("_host", "_path")
+        T.StructField("text", T.StringType()), T.StructField("n_chars", T.LongType())]), start).drop("_host", "_path", "_part")

@@ -45,7 +45,7 @@ def judge_urls(spark: SparkSession, root: str) -> DataFrame:
 def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     """Write all pages as WARC files that hold each payload once; return the records as read back."""
     path = new_run_folder(spark, "archives")
-    warc.write_archive(warc.plan_records(read_table(spark, root, "pages")), path)
+    warc.write_archive(warc.plan_records(read_table(spark, root, "pages")), path, compression="gzip")
     records = warc.resolve_revisits(warc.read_archive(spark, path, payloads=False))
     return records.select(F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                           F.col("refers_to").cast("long").alias("refers_to"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.dates import parse_strict_us_date
 from carelake.operators.keys import patient_key
+from carelake.operators.components import connected_components
 from carelake.session import checkpoint
 
 
@@ -51,11 +52,9 @@ def approx_patient_counts(records: DataFrame, rsd: float = 0.02) -> DataFrame:
 def link_identities(records: DataFrame, excluded_mrns: Sequence[str] = ()) -> DataFrame:
     """Connected components of records linked by shared MRN or shared (name, birth date).
 
-    Records are bipartite-linked to identity keys; min-label propagation runs
-    over (record, key) edges with group-by aggregates only, so a key shared by a
-    third of all records is reduced map-side instead of being gathered. Each
-    round's labels are checkpointed to cut the lineage. Rounds continue until
-    no label moves, so every component is complete.
+    Every record is linked to the first one that shares its MRN, and to the first that shares its
+    name and birth date; the components of these links are the identities. A key shared by a
+    third of all records is one partial minimum and one link per record, never a gathered group.
     """
     excl = [m.lower() for m in excluded_mrns]
     # The records are cut from their (wide) lineage once; every round reads the checkpoint.
@@ -70,17 +69,10 @@ def link_identities(records: DataFrame, excluded_mrns: Sequence[str] = ()) -> Da
                     F.concat(F.lit("n:"), F.col("_nm"), F.lit("|"), F.col("_dob")))
     base = rec.select(rid.alias("rid"), F.array_compact(F.array(mrn_key, nd_key)).alias("keys"))
     edges = checkpoint(base.select("rid", F.explode("keys").alias("key")))
-    labels = checkpoint(base.select("rid", F.col("rid").alias("label")))
-    while True:
-        key_min = edges.join(labels, "rid").groupBy("key").agg(F.min("label").alias("kl"))
-        prop = edges.join(key_min, "key").groupBy("rid").agg(F.min("kl").alias("nl"))
-        moved = F.col("nl").isNotNull() & (F.col("nl") < F.col("label"))
-        new = checkpoint(labels.join(prop, "rid", "left").select(
-            "rid", F.when(moved, F.col("nl")).otherwise(F.col("label")).alias("label"), moved.alias("_chg")))
-        changed = new.where("_chg").limit(1).count()
-        labels = new.drop("_chg")
-        if changed == 0:
-            break
+    firsts = edges.groupBy("key").agg(F.min("rid").alias("b"))
+    linked = connected_components(edges.join(firsts, "key").select(F.col("rid").alias("a"), "b"))
+    labels = base.select("rid").join(linked.withColumnRenamed("node", "rid"), "rid", "left").select(
+        "rid", F.coalesce("component", "rid").alias("label"))
     sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
     return labels.join(sizes, "label").select(
         F.col("rid.source_file").alias("source_file"), F.col("rid.source_row").alias("source_row"),

@@ -16,6 +16,7 @@ from carelake.functions.dates import normalize_date
 from carelake.functions.text import clean_text, digits_only, looks_like_document_text, strip_ws
 from carelake.operators.keys import spread_null_key
 from carelake.operators.ranking import global_rank
+from carelake.session import checkpoint
 
 PAGES_FOR_TEXT = 3
 PDF_SIGNATURE_HEX = "25504446"  # the bytes '%PDF'
@@ -246,7 +247,10 @@ def backfill_from_documents(attached: DataFrame, document_files: DataFrame) -> D
     becomes the document type when there is one.
     """
     text = F.when(F.col("page_text").isNotNull(), page_text_blob(F.col("page_text")))
-    base = document_files.select(F.col("path").alias("_dpath"), text.alias("_text"))
+    # The records are read twice, for the paths and for the join, and matched to files only once.
+    attached = checkpoint(attached)
+    claimed = attached.where("method is not null").select(F.col("attached_path").alias("path")).distinct()
+    base = document_files.join(claimed, "path", "left_semi").select(F.col("path").alias("_dpath"), text.alias("_text"))
     docs = with_document_fields(base, prefix="d_").select(
         "_dpath", classify_text(F.col("_text")).alias("d_doc_type"), *["d_" + n for n in DOCUMENT_FIELDS])
     r = attached.withColumn("_ak", spread_null_key(F.col("attached_path"), [F.col("source_file"), F.col("source_row")]))

@@ -239,9 +239,10 @@ def upsert_orders(batch: DataFrame, orders: DataFrame, agency_id: str, run_id: s
 def document_candidates(batch: DataFrame, files: DataFrame) -> DataFrame:
     """The last record per order number whose attached file has content, with size and checksum.
 
-    Only the file's checksum and size travel through the join, never its bytes.
+    Only files that a record names are hashed, and only checksum and size travel through the join.
     """
-    f = files.where(F.length("content") > 0).select(
+    claimed = batch.where(F.col("attached_path").isNotNull()).select(F.col("attached_path").alias("path")).distinct()
+    f = files.join(claimed, "path", "left_semi").where(F.length("content") > 0).select(
         F.col("path").alias("attached_path"), F.length("content").cast("bigint").alias("size_bytes"),
         sha256_hex(F.col("content")).alias("checksum"))
     b = batch.where(F.col("order_number").isNotNull() & F.col("attached_path").isNotNull()).select(
@@ -269,6 +270,22 @@ def upsert_documents(candidates: DataFrame, orders: DataFrame, documents: DataFr
     )
 
 
+def flag_documents(orders: DataFrame, stored: DataFrame) -> DataFrame:
+    """Orders with the flag and checksum of the documents that ``stored`` (from ``upsert_documents``) has for them."""
+    flags = stored.select("order_id", F.col("checksum").alias("_checksum"))
+    return orders.join(flags, "order_id", "left").withColumns({
+        "document_stored": F.col("document_stored") | F.col("_checksum").isNotNull(),
+        "document_checksum": F.coalesce("_checksum", "document_checksum")}).drop("_checksum")
+
+
+def changed_bytes(stored: DataFrame, document_files: DataFrame, prior: DataFrame | None = None) -> DataFrame:
+    """Checksum and bytes of new or changed documents, each content once and only if ``prior`` lacks it."""
+    changed = stored.where("rewritten").groupBy("checksum").agg(F.min("attached_path").alias("path"))
+    if prior is not None:
+        changed = changed.join(prior.select("checksum"), "checksum", "left_anti")
+    return document_files.join(changed, "path").select("checksum", "content")
+
+
 def insert_episodes(accepted: DataFrame, episodes: DataFrame | None = None) -> DataFrame:
     """New (patient key, episode) pairs with status 'active'; existing pairs are never touched."""
     new = accepted.where(F.col("episode").isNotNull()).select(

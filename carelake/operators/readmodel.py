@@ -332,14 +332,24 @@ def profile_attributes(patients: DataFrame) -> DataFrame:
 STRICT_BASE64 = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
 
 
-def export_order_documents(orders: DataFrame, documents: DataFrame) -> DataFrame:
-    """Per order: decoded bytes, a safe file name and 'ok' or the first failure reason."""
+def export_order_documents(orders: DataFrame, documents: DataFrame, stored_bytes: DataFrame | None = None) -> DataFrame:
+    """Per order: decoded bytes, a safe file name and 'ok' or the first failure reason.
+
+    ``stored_bytes`` (``checksum, content``) has the bytes of imported documents, whose rows hold none themselves.
+    """
     order = F.struct("updated_at", "document_id")
-    ld = documents.groupBy("order_id").agg(F.max_by(F.struct("file_name", "has_content", "content_b64"), order)
+    ld = documents.groupBy("order_id").agg(F.max_by(F.struct("file_name", "has_content", "content_b64", "checksum"), order)
                                            .alias("_d"))
+    if stored_bytes is not None:
+        missing = spread_null_key(F.when(F.col("_d.content_b64").isNull(), F.col("_d.checksum")), [F.col("order_id")])
+        ld = ld.withColumn("_key", missing).join(
+            stored_bytes.select(F.col("checksum").alias("_key"), F.col("content").alias("_bytes")), "_key", "left").drop("_key")
+    else:
+        ld = ld.withColumn("_bytes", F.lit(None).cast("binary"))
     j = orders.select("order_id").join(ld, "order_id", "left")
     b64 = F.col("_d.content_b64")
     reason = (F.when(F.col("_d").isNull(), F.lit("not stored"))
+              .when(F.col("_bytes").isNotNull(), F.lit("ok"))
               .when(~F.col("_d.has_content") | b64.isNull(), F.lit("no content"))
               .when(b64 == "", F.lit("empty"))
               .when(~b64.rlike(STRICT_BASE64), F.lit("invalid base64"))
@@ -350,9 +360,9 @@ def export_order_documents(orders: DataFrame, documents: DataFrame) -> DataFrame
     s2 = F.when(s1 == "", F.regexp_replace(F.regexp_replace(fallback, r"[^A-Za-z0-9._-]+", "_"),
                                            r"^[._]+|[._]+$", "")).otherwise(s1)
     name = F.when(F.lower(s2).endswith(".pdf"), s2).otherwise(F.concat(s2, F.lit(".pdf")))
-    out = j.select("order_id", name.alias("file_name"), reason.alias("reason"), b64.alias("_b64"))
+    out = j.select("order_id", name.alias("file_name"), reason.alias("reason"), b64.alias("_b64"), "_bytes")
     return out.select("order_id", "file_name", "reason",
-                      F.when(F.col("reason") == "ok", F.unbase64("_b64")).alias("content"))
+                      F.coalesce("_bytes", F.when(F.col("reason") == "ok", F.unbase64("_b64"))).alias("content"))
 
 
 def document_availability(orders: DataFrame, documents: DataFrame, files: DataFrame,

@@ -49,10 +49,16 @@ def default_agency_name(spark: SparkSession, root: str) -> str:
 
 
 def enriched_batch(spark: SparkSession, root: str, export_rows: DataFrame | None = None, strict: bool = False,
-                   cache: PR.ProviderCache | None = None) -> DataFrame:
-    """Validated, quarantined, attached, backfilled and enriched records (validation precedes backfill)."""
+                   cache: PR.ProviderCache | None = None, dedupe: bool = False) -> DataFrame:
+    """Validated, quarantined, attached, backfilled and enriched records (validation precedes backfill).
+
+    With ``dedupe`` only the first record per file and (order number, patient name, MRN) is kept.
+    """
     rows = export_rows if export_rows is not None else read_table(spark, root, "export_rows")
-    recs = O.quarantine(O.validate(O.order_records(rows)), strict=strict)
+    recs = O.order_records(rows)
+    if dedupe:
+        recs = O.dedupe_orders(recs)
+    recs = O.quarantine(O.validate(recs), strict=strict)
     doc_files = read_table(spark, root, "document_files")
     att = D.attach_documents(recs, D.scan_documents(doc_files, rank=False).select("path"))
     back = D.backfill_from_documents(att, doc_files)
@@ -111,27 +117,18 @@ def run_order_import(spark: SparkSession, root: str, store: EntityStore | None =
                              physicians=spark.read.parquet(staged["physicians"]))
     orders = orders.withColumn("import_run_id", F.when(
         F.col("import_run_id") == run_id, E.ledger_id(run_id, F.col("source_file_name"))).otherwise(F.col("import_run_id")))
-    flags = new_docs.select(F.col("order_id").alias("_oid"), F.col("checksum").alias("_ck"))
-    orders = orders.join(flags, orders["order_id"] == flags["_oid"], "left") \
-        .withColumn("document_stored", F.col("document_stored") | F.col("_ck").isNotNull()) \
-        .withColumn("document_checksum", F.coalesce("_ck", "document_checksum")).drop("_oid", "_ck")
-    staged["care_orders"] = stage("care_orders", orders)
+    staged["care_orders"] = stage("care_orders", E.flag_documents(orders, new_docs))
 
-    doc_rows = new_docs.select(
+    # Unchanged documents keep their rows and bytes.
+    doc_rows = new_docs.where("rewritten").select(
         entity_id("document", None, F.col("order_id")).alias("document_id"), "order_id", "document_name", "file_name",
         "size_bytes", "checksum", "has_content", F.lit(None).cast("string").alias("content_b64"),
         F.lit(as_of).cast("timestamp").alias("created_at"), F.lit(as_of).cast("timestamp").alias("updated_at"))
     old_docs = store.read("order_documents")
-    docs = old_docs.join(doc_rows.select("document_id"), "document_id", "left_anti").unionByName(
+    docs = old_docs.join(doc_rows.select("order_id"), "order_id", "left_anti").unionByName(
         doc_rows, allowMissingColumns=True)
     staged["order_documents"] = stage("order_documents", docs)
-    # Bytes go to a side table keyed by checksum, written only for changed content.
-    changed = new_docs.where("rewritten").select(F.col("attached_path").alias("path"), "checksum").distinct()
-    byte_rows = doc_files.join(changed, "path").select("checksum", "content").dropDuplicates(["checksum"])
-    prior_bytes = store.read("document_bytes")
-    if prior_bytes is not None:
-        byte_rows = byte_rows.join(prior_bytes.select("checksum"), "checksum", "left_anti")
-    staged["document_bytes"] = stage("document_bytes", byte_rows)
+    staged["document_bytes"] = stage("document_bytes", E.changed_bytes(new_docs, doc_files, store.read("document_bytes")))
 
     results = sync_results(batch, spark.read.parquet(staged["care_orders"]), spark.read.parquet(staged["patients"]),
                            spark.read.parquet(staged["physicians"]), agency_id, strict)
@@ -139,6 +136,7 @@ def run_order_import(spark: SparkSession, root: str, store: EntityStore | None =
     res = spark.read.parquet(staged["results"]).drop("import_run_id")
     rows = export_rows if export_rows is not None else read_table(spark, root, "export_rows")
     staged["raw_rows"] = stage("raw_rows", E.append_raw_rows(res, rows, run_id))
+    staged["reports"] = stage("reports", report_rows(batch).withColumn("import_run_id", F.lit(run_id)))
     staged["quarantine"] = stage("quarantine", batch.where(~F.col("accepted")).select(
         F.lit(run_id).alias("import_run_id"), "source_file", "source_row", "reason"))
     runs = E.record_import_runs(res, store.read("import_runs"), agency_id, run_id, as_of,
@@ -164,6 +162,16 @@ def run_order_import(spark: SparkSession, root: str, store: EntityStore | None =
     return ImportOutcome(res, store, run_id, agency_id)
 
 
+def report_rows(batch: DataFrame) -> DataFrame:
+    """The normalized and enriched record of every source row, with its validation errors joined by ' | '."""
+    return batch.select(
+        "source_file", "source_row", "order_number", "patient_name", "mrn", "episode", "order_type", "order_date",
+        "physician_name", "clinic", "npi", "dob", "phone", F.col("attached_path").alias("pdf_path"),
+        F.col("verification").alias("physician_verification"),
+        F.when(F.size("errors") > 0, F.array_join("errors", " | ")).alias("errors"),
+        (F.size("errors") == 0).alias("is_valid"))
+
+
 def sync_results(batch: DataFrame, orders: DataFrame, patients: DataFrame, physicians: DataFrame, agency_id: str,
                  strict: bool) -> DataFrame:
     """One result per record: status and reason by policy, ids of the merged entities for successes."""

@@ -11,6 +11,7 @@ from carelake.operators import documents as D
 from carelake.operators import orders as O
 from carelake.operators.keys import patient_key
 from carelake.operators.ranking import global_rank
+from carelake.session import new_run_folder
 from carelake.sources.exports import ORDER_ALIASES
 from carelake.sources.tables import read_table
 
@@ -37,10 +38,14 @@ def validate_orders(spark: SparkSession, root: str) -> DataFrame:
     return O.validate(_records(spark, root)).select("source_file", "source_row", "errors", "is_valid")
 
 
-def quarantine_orders(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
+def quarantine_orders(spark: SparkSession, root: str, strict: bool = False, folder: str | None = None) -> DataFrame:
     """Accepted or quarantined, with the reason, under the lenient (default) or strict policy."""
     q = O.quarantine(O.validate(_records(spark, root)), strict=strict)
-    return q.select("source_file", "source_row", "accepted", "reason")
+    q = q.select("source_file", "source_row", "accepted", "reason")
+    # Written in two folders, so that either part can be read alone.
+    folder = folder or new_run_folder(spark, "quarantine")
+    q.write.partitionBy("accepted").parquet(folder)
+    return spark.read.schema(q.schema).parquet(folder).select(*q.columns)
 
 
 def dedupe_raw_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,6 +81,23 @@ def extract_profile_fields(spark: SparkSession, root: str) -> DataFrame:
     return PG.extract_profile_fields(_pages(spark, root, "profile"))
 
 
+def extract_address(spark: SparkSession, root: str) -> DataFrame:
+    """Street address, city, state and ZIP of each saved profile page."""
+    found = PG.with_address(PG.profile_texts(_pages(spark, root, "profile")))
+    return found.select("page_id", "address", "city", "state", "zip")
+
+
+def extract_diagnoses(spark: SparkSession, root: str) -> DataFrame:
+    """Diagnosis text of each saved profile page."""
+    return PG.with_diagnoses(PG.profile_texts(_pages(spark, root, "profile"))).select("page_id", "diagnoses")
+
+
+def extract_section_value(spark: SparkSession, root: str) -> DataFrame:
+    """Insurance and emergency contact of each saved profile page."""
+    found = PG.with_sections(PG.profile_texts(_pages(spark, root, "profile")))
+    return found.select("page_id", "insurance", "emergency_contact")
+
+
 def extract_document_links(spark: SparkSession, root: str) -> DataFrame:
     """Likely document URLs per order page."""
     return PG.extract_document_links(_pages(spark, root, "orders"))
@@ -153,7 +171,7 @@ def import_profile_exports(spark: SparkSession, root: str, agency: str | None =
     from carelake.plans.imports import default_agency_name
     as_of = as_of or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     store = store or EntityStore(spark, new_run_folder(spark, "warehouse"), seed_root=root)
-    run_id = f"profiles-{int(as_of.timestamp())}"
+    run_id = f"profiles-{uuid.uuid4().hex}"
     tenants, chosen = E.upsert_tenants(store.read("agencies"), agency or default_agency_name(spark, root),
                                        "operator@intake.local", as_of)
     agency_id = chosen.collect()[0].agency_id  # one row: the resolved agency
@@ -173,36 +191,52 @@ def import_profile_exports(spark: SparkSession, root: str, agency: str | None =
                       patient_key(F.col("mrn"), F.col("patient_name")).alias("_k"))
     out = res.join(ids, "_k", "left").select("source_file", "source_row", "result_key",
                                              F.lit("SUCCESS").alias("status"), "patient_id")
-    staged["results"] = store.stage("results", out.withColumn("import_run_id", F.lit(run_id)), run_id)
+    staged["profile_results"] = store.stage("profile_results", out.withColumn("import_run_id", F.lit(run_id)), run_id)
+    done = spark.read.parquet(staged["profile_results"]).withColumns(
+        {"reason": F.lit(None).cast("string"), "order_id": F.lit(None).cast("string")})
+    staged["raw_rows"] = store.stage("raw_rows", E.append_raw_rows(done, read_table(spark, root, "export_rows"), run_id), run_id)
+    staged["import_runs"] = store.stage("import_runs", E.record_import_runs(
+        done, store.read("import_runs"), agency_id, run_id, as_of, workflow="patient-profile-export"), run_id)
     store.commit(run_id, staged, as_of)
-    return spark.read.parquet(staged["results"]).drop("import_run_id")
+    return spark.read.parquet(staged["profile_results"]).drop("import_run_id")
+
+
+PROFILE_PATH = r"(/patients/[^/?#]+/profile)"
 
 
 def import_profiles_from_pages(spark: SparkSession, root: str, agency: str | None = None,
-                               as_of: _dt.datetime | None = None) -> DataFrame:
-    """Profiles built from saved roster and profile pages plus sidecars, merged into the patient table."""
+                               as_of: _dt.datetime | None = None, store: EntityStore | None = None) -> DataFrame:
+    """Profiles built from saved roster and profile pages plus sidecars, merged into the stored patient table.
+
+    What a profile page lacks comes from its sidecar, then from the roster row that links to it.
+    Returns the merged patient table.
+    """
     from carelake.plans.imports import default_agency_name
     as_of = as_of or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    fields = PG.extract_profile_fields(_pages(spark, root, "profile"))
+    store = store or EntityStore(spark, new_run_folder(spark, "warehouse"), seed_root=root)
+    run_id = f"pages-{uuid.uuid4().hex}"
+    pages = PG.extract_profile_fields(_pages(spark, root, "profile")).withColumn("_path", F.regexp_extract("url", PROFILE_PATH, 1))
+    sidecars = PF.read_profile_artifacts(read_table(spark, root, "profile_artifacts"))
+    shared = [c for c in pages.columns if c in sidecars.columns]
+    by_url = sidecars.where("profile_url is not null").groupBy(F.regexp_extract("profile_url", PROFILE_PATH, 1).alias("_path")).agg(
+        F.max_by(F.struct(*shared), F.struct("extracted_at", "artifact_path")).alias("_side"))
     roster = PG.extract_roster(_pages(spark, root, "roster"))
-    by_link = roster.select(F.col("href").alias("_href"), F.col("patient_name").alias("_rname"),
-                            F.col("mrn").alias("_rmrn"), F.col("episode").alias("_rep"))
-    path_of = F.regexp_extract("url", r"(/patients/[^/]+)/profile", 1)
-    f = fields.withColumn("_href", path_of)
-    j = f.join(by_link.groupBy("_href").agg(F.first("_rname").alias("_rname"), F.first("_rmrn").alias("_rmrn"),
-                                            F.first("_rep").alias("_rep")), "_href", "left")
-    j = j.withColumn("patient_name", F.coalesce("patient_name", "_rname")).withColumn(
-        "mrn", F.coalesce("mrn", "_rmrn")).withColumn("episode", F.coalesce("episode", "_rep"))
-    j = j.withColumn("source_file", F.col("url")).withColumn("source_row", F.col("page_id")).withColumn(
-        "file_modified_at", F.lit(as_of).cast("timestamp"))
-    merged = PF.merge_profiles(j.drop("_href", "_rname", "_rmrn", "_rep"), tuple(
-        c for c in PF.PROFILE_FIELDS if c in j.columns))
-    ag = E.upsert_tenants(read_table(spark, root, "agencies"), agency or default_agency_name(spark, root),
-                          "operator@intake.local", as_of)[1].collect()[0].agency_id  # one row
-    batch = merged.withColumnRenamed("patient_name", "name").withColumn("source_file", F.col("merge_key")) \
-        .withColumn("source_row", F.lit(0).cast("bigint")).withColumn("file_modified_at", F.lit(as_of).cast("timestamp"))
-    return E.upsert_profiles(batch.where(F.col("merge_key").isNotNull()), read_table(spark, root, "patients"), ag,
-                             as_of)
+    listed = ("patient_name", "mrn", "episode")
+    by_link = roster.groupBy(F.regexp_extract("href", PROFILE_PATH, 1).alias("_path")).agg(
+        F.min_by(F.struct(*listed), F.struct("page_id", "position")).alias("_row"))
+    filled = pages.join(by_url.where("_path <> ''"), "_path", "left").join(by_link.where("_path <> ''"), "_path", "left").withColumns({
+        f: F.coalesce(f, F.col("_side")[f], *([F.col("_row")[f]] if f in listed else [])) for f in shared})
+    # The newest saved copy of a page comes first in the merge.
+    keyed = filled.withColumns({"source_file": F.lit(""), "source_row": -F.col("page_id")})
+    merged = PF.merge_profiles(keyed, tuple(c for c in PF.PROFILE_FIELDS if c in keyed.columns)).where("merge_key is not null")
+    agency_id = E.upsert_tenants(store.read("agencies"), agency or default_agency_name(spark, root),
+                                 "operator@intake.local", as_of)[1].collect()[0].agency_id  # one row
+    batch = merged.withColumnRenamed("patient_name", "name").withColumns({
+        "source_file": F.col("merge_key"), "source_row": F.lit(0).cast("bigint"),
+        "file_modified_at": F.lit(as_of).cast("timestamp")})
+    path = store.stage("patients", E.upsert_profiles(batch, store.read("patients"), agency_id, as_of), run_id)
+    store.commit(run_id, {"patients": path}, as_of)
+    return spark.read.parquet(path)
 
 
 def _history(spark: SparkSession, root: str) -> DataFrame:

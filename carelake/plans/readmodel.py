@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators import readmodel as R
 from carelake.plans.orders import _WS_SQL
+from carelake.sources.store import EntityStore
 from carelake.sources.tables import read_table
 
 
@@ -115,8 +116,10 @@ def profile_attributes(spark: SparkSession, root: str) -> DataFrame:
     return R.profile_attributes(_t(spark, root, "patients"))
 
 
-def export_order_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Decoded document bytes, safe file name and status of every stored order."""
+def export_order_documents(spark: SparkSession, root: str, store: EntityStore | None = None) -> DataFrame:
+    """Decoded document bytes, safe file name and status of every stored order; with ``store``, those of its imports too."""
+    if store is not None:
+        return R.export_order_documents(store.read("care_orders"), store.read("order_documents"), store.read("document_bytes"))
     return R.export_order_documents(_t(spark, root, "care_orders"), _t(spark, root, "order_documents"))
 
 

@@ -8,7 +8,11 @@ from carelake.operators import profiles as P
 from carelake.operators.components import connected_components
 from carelake.operators.entities import raw_content
 from carelake.operators.readmodel import rank_patient_documents
+from carelake.plans.entities import dry_run_orders, report_with_source, upsert_documents
 from carelake.plans.imports import run_order_import
+from carelake.plans.orders import quarantine_orders
+from carelake.plans.profiles import import_profile_exports, import_profiles_from_pages
+from carelake.plans.readmodel import export_order_documents
 from carelake.sources.exports import with_layout
 from carelake.sources.html import page_record
 from carelake.sources.store import EntityStore
@@ -32,6 +36,13 @@ def test_imported_orders_point_to_stored_rows(spark, smallest, tmp_path):
     ours = orders.where(F.col("import_run_id").startswith("run-9:"))
     assert ours.count() > 0 and ours.join(store.read("import_runs"), "import_run_id", "left_anti").count() == 0
 
+    # Every document the import stored can be exported with its bytes, and an order has one row for it.
+    documents = store.read("order_documents").where(F.col("updated_at") == dt.datetime(2026, 3, 1))
+    exported = export_order_documents(spark, smallest, store).join(documents.select("order_id", "checksum"), "order_id")
+    assert exported.count() == documents.select("order_id").distinct().count() > 0
+    assert exported.where("reason <> 'ok' or sha2(content, 256) <> checksum").count() == 0
+    assert store.read("reports").count() == first.results.count()
+
     # A later import counts although its date is older; a replay of the first writes nothing.
     run_order_import(spark, smallest, store=store, run_id="run-10", as_of=dt.datetime(2026, 2, 1))
     assert store.read("care_orders").where(F.col("import_run_id").startswith("run-10:")).count() == ours.count()
@@ -87,3 +98,39 @@ def test_components_of_chains_stars_and_odd_edges(spark):
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {**{i: 0 for i in range(61)}, **{i: 100 for i in range(100, 150)}, 200: 200, 201: 200}
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_reports_are_stored_once_per_run(spark, smallest, tmp_path):
+    store = EntityStore(spark, str(tmp_path / "store"), seed_root=smallest)
+    rows = dry_run_orders(spark, smallest, run_id="a", store=store).count()
+    full = report_with_source(spark, smallest, run_id="b", store=store)
+    assert full.count() == rows and full.where("is_valid is null").count() > 0 and full.where("header is null").count() == 0
+    dry_run_orders(spark, smallest, run_id="a", store=store)
+    assert store.read("reports").count() == rows
+    counts = store.read("run_summaries_out").first()
+    assert counts.total == rows == counts.valid + counts.invalid
+
+
+def test_quarantined_rows_lie_apart(spark, smallest, tmp_path):
+    folder = str(tmp_path / "orders")
+    rows = quarantine_orders(spark, smallest, strict=True, folder=folder)
+    apart = spark.read.parquet(folder + "/accepted=false")
+    assert rows.where("not accepted").count() == apart.count() == apart.where("reason is not null").count() > 0
+
+
+def test_stored_documents_and_profile_imports(spark, smallest, tmp_path):
+    store = EntityStore(spark, str(tmp_path / "store"), seed_root=smallest)
+    changed = upsert_documents(spark, smallest, store=store).where("rewritten").select("checksum").distinct()
+    assert changed.join(store.read("document_bytes"), "checksum").count() == changed.count() == store.read("document_bytes").count() > 0
+    assert store.read("care_orders").where("document_stored and document_checksum is not null").join(
+        changed, F.col("document_checksum") == F.col("checksum")).count() > 0
+
+    done = import_profile_exports(spark, smallest, store=store)
+    assert store.read("raw_rows").count() == done.count() > 0 and done.where("patient_id is null").count() == 0
+    runs = store.read("import_runs").where("workflow_name = 'patient-profile-export'")
+    assert runs.agg(F.sum("total_rows")).first()[0] >= done.count()
+
+    named = store.read("patients").where("name is not null").select("patient_id")
+    after = import_profiles_from_pages(spark, smallest, store=store)
+    assert named.join(after.where("name is not null"), "patient_id", "left_anti").count() == 0
+    assert store.read("patients").count() == after.count()

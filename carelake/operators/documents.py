@@ -249,7 +249,7 @@ def backfill_from_documents(attached: DataFrame, document_files: DataFrame) -> D
     text = F.when(F.col("page_text").isNotNull(), page_text_blob(F.col("page_text")))
     # The records are read twice, for the paths and for the join, and matched to files only once.
     attached = checkpoint(attached)
-    claimed = attached.where("method is not null").select(F.col("attached_path").alias("path")).distinct()
+    claimed = attached.where("attached_path is not null").select(F.col("attached_path").alias("path")).distinct()
     base = document_files.join(claimed, "path", "left_semi").select(F.col("path").alias("_dpath"), text.alias("_text"))
     docs = with_document_fields(base, prefix="d_").select(
         "_dpath", classify_text(F.col("_text")).alias("d_doc_type"), *["d_" + n for n in DOCUMENT_FIELDS])

@@ -65,6 +65,18 @@ def display_clean(c: Column | str) -> Column:
     return F.when(~bad, t)
 
 
+def parse_flag(c: Column | str, default: bool = False) -> Column:
+    """Yes and no in their usual spellings as a boolean; anything else is ``default``."""
+    t = F.lower(strip_ws(c))
+    return F.when(t.isin("true", "1", "yes", "y", "on"), True).when(t.isin("false", "0", "no", "n", "off"), False).otherwise(default)
+
+
+def meaningful_values(values: Column | str) -> Column:
+    """The values of an array that display cleaning leaves, in order, each once in any case."""
+    kept = F.array_compact(F.transform(_c(values), display_clean))
+    return F.filter(kept, lambda v, i: F.array_position(F.transform(kept, F.lower), F.lower(v)) == i + 1)
+
+
 def digits_only(c: Column | str) -> Column:
     """Keep ASCII digits only; NULL when none remain."""
     d = F.regexp_replace(_c(c), "[^0-9]", "")

@@ -147,6 +147,11 @@ def dedupe_orders(records: DataFrame, fields: Sequence[str] = ("order_number", "
     )
 
 
+def limit_records(records: DataFrame, limit: int) -> DataFrame:
+    """The first ``limit`` records by file and row, for a trial run; 0 means all."""
+    return records.orderBy("source_file", "source_row").limit(limit) if limit else records
+
+
 def filter_report_window(records: DataFrame, start: str = "01/01/2025", end: str | None = None,
                          as_of: _dt.date | None = None) -> DataFrame:
     """Keep records whose ``MM/dd/yyyy`` order date lies in [start, end].

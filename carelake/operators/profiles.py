@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.dates import normalize_date
-from carelake.functions.text import clean_text, strip_ws
+from carelake.functions.text import clean_text, safe_name, strip_ws
 from carelake.operators.entities import normalize_pairs
 from carelake.operators.keys import spread_null_key
+from carelake.operators.pages import extract_profile_fields
 from carelake.session import checkpoint
 from carelake.sources.exports import LAYOUT_BROADCAST_LIMIT
 
@@ -91,6 +92,32 @@ def read_profile_artifacts(artifacts: DataFrame) -> DataFrame:
     )
 
 
+def merge_pairs(found: Column, parsed: Column) -> Column:
+    """The pairs ``found``, then those ``parsed`` whose label is not among them in any case."""
+    labels = F.transform(found, lambda p: F.lower(p["label"]))
+    return F.concat(found, F.filter(parsed, lambda p: ~F.array_contains(labels, F.lower(p["label"]))))
+
+
+def page_artifacts(pages: DataFrame) -> DataFrame:
+    """Sidecar records of parsed profile pages, with the columns of ``profile_artifacts`` and ``page_id``.
+
+    A record's key is made of name, MRN, fetch time and page id. Its pairs are those of the page,
+    followed by the fields parsed from it under labels that the page lacks.
+    """
+    fields = extract_profile_fields(pages, keep=("text", "pairs", "title", "fetched_at"))
+    parsed = F.array(*[F.struct(F.lit(header_names(f)[0]).alias("label"), F.col(f).alias("value"))
+                       for f in ("patient_name", "mrn", *PARSED_FIELDS)])
+    found = F.transform("pairs", lambda p: F.struct(p["label"].alias("label"), p["value"].alias("value")))
+    key = F.concat_ws("__", safe_name(F.coalesce("patient_name", F.lit("patient"))), safe_name(F.coalesce("mrn", F.lit("unknown"))),
+                      F.concat_ws("_", F.date_format("fetched_at", "yyyyMMdd_HHmmss"), "page_id"))
+    return fields.select(
+        "page_id", key.alias("artifact_path"), "patient_name", "mrn", F.col("url").alias("profile_url"),
+        F.col("title").alias("profile_title"), F.date_format("fetched_at", "yyyy-MM-dd'T'HH:mm:ss").alias("extracted_at"),
+        F.col("text").alias("profile_text"), F.lit(None).cast("string").alias("profile_html_path"),
+        merge_pairs(normalize_pairs(found, dedupe=True), normalize_pairs(parsed)).alias("profile_pairs"),
+        F.struct(*PARSED_FIELDS).alias("parsed_fields"))
+
+
 def overlay_profile_artifacts(profiles: DataFrame, artifacts: DataFrame) -> DataFrame:
     """Sidecar parsed fields win over the row (except episode); name, MRN, URL and preview stay the row's."""
     a = artifacts.select(F.col("artifact_path").alias("_ap"), F.col("profile_text").alias("_a_text"), F.col("pairs").alias("profile_pairs"),

@@ -49,16 +49,17 @@ def default_agency_name(spark: SparkSession, root: str) -> str:
 
 
 def enriched_batch(spark: SparkSession, root: str, export_rows: DataFrame | None = None, strict: bool = False,
-                   cache: PR.ProviderCache | None = None, dedupe: bool = False) -> DataFrame:
+                   cache: PR.ProviderCache | None = None, dedupe: bool = False, limit: int = 0) -> DataFrame:
     """Validated, quarantined, attached, backfilled and enriched records (validation precedes backfill).
 
     With ``dedupe`` only the first record per file and (order number, patient name, MRN) is kept.
+    ``limit`` then keeps the first records only, for trial runs.
     """
     rows = export_rows if export_rows is not None else read_table(spark, root, "export_rows")
     recs = O.order_records(rows)
     if dedupe:
         recs = O.dedupe_orders(recs)
-    recs = O.quarantine(O.validate(recs), strict=strict)
+    recs = O.quarantine(O.validate(O.limit_records(recs, limit)), strict=strict)
     doc_files = read_table(spark, root, "document_files")
     att = D.attach_documents(recs, D.scan_documents(doc_files, rank=False).select("path"))
     back = D.backfill_from_documents(att, doc_files)

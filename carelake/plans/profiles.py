@@ -33,9 +33,9 @@ def _pages(spark: SparkSession, root: str, kind: str | None = None) -> DataFrame
     return parse_pages(sp)
 
 
-def extract_roster(spark: SparkSession, root: str) -> DataFrame:
-    """Patients listed on saved roster pages."""
-    return PG.extract_roster(_pages(spark, root, "roster"))
+def extract_roster(spark: SparkSession, root: str, per_initial: int = 0) -> DataFrame:
+    """Patients listed on saved roster pages; ``per_initial`` keeps the first ones of each letter only."""
+    return PG.cap_per_initial(PG.extract_roster(_pages(spark, root, "roster")), per_initial)
 
 
 def derive_order_number(spark: SparkSession, root: str) -> DataFrame:
@@ -98,6 +98,22 @@ def extract_section_value(spark: SparkSession, root: str) -> DataFrame:
     return found.select("page_id", "insurance", "emergency_contact")
 
 
+def extract_reference_links(spark: SparkSession, root: str) -> DataFrame:
+    """Likely documents among the first targets of every saved page."""
+    return PG.extract_reference_links(_pages(spark, root))
+
+
+def write_profile_artifacts(spark: SparkSession, root: str, store: EntityStore | None = None) -> DataFrame:
+    """Store what each saved profile page says beside its HTML, in the form of the profile sidecars."""
+    store = store or EntityStore(spark, new_run_folder(spark, "warehouse"), seed_root=root)
+    html = read_table(spark, root, "saved_pages").select("page_id", F.col("html").alias("profile_html"))
+    artifacts = PF.page_artifacts(_pages(spark, root, "profile")).join(html.dropDuplicates(["page_id"]), "page_id")
+    run_id = f"artifacts-{uuid.uuid4().hex}"
+    path = store.stage("page_artifacts", artifacts, run_id)
+    store.commit(run_id, {"page_artifacts": path}, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))
+    return spark.read.parquet(path)
+
+
 def extract_document_links(spark: SparkSession, root: str) -> DataFrame:
     """Likely document URLs per order page."""
     return PG.extract_document_links(_pages(spark, root, "orders"))

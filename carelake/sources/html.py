@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from urllib.parse import urljoin
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -31,7 +32,7 @@ PAGE_SCHEMA = (
     "links array<struct<position:bigint, text:string, href:string, row_first_cell:string, "
     "row_cells:array<string>>>, "
     "pairs array<struct<kind:string, label:string, value:string>>, "
-    "embeds array<string>, anchors array<string>"
+    "title string, prints array<string>, embeds array<string>, references array<string>"
 )
 
 
@@ -136,6 +137,14 @@ def _cells(tr: Node, tags: tuple[str, ...] = ("td", "th")) -> list[Node]:
     return [c for c in tr.children if isinstance(c, Node) and c.tag in tags]
 
 
+def absolute(base: str | None, reference: str) -> str:
+    """``reference`` as a full URL of the page ``base``; one that is no URL stays as it is."""
+    try:
+        return urljoin(base or "", reference.strip())
+    except ValueError:
+        return reference
+
+
 def page_record(page_id, url, html, source_initial=None, fetched_at=None) -> dict:
     root = parse(html)
     nodes = list(walk(root))
@@ -192,12 +201,14 @@ def page_record(page_id, url, html, source_initial=None, fetched_at=None) -> dic
     embeds = []
     for n in nodes:
         if n.tag in ("iframe", "embed") and n.attrs.get("src"):
-            embeds.append(n.attrs["src"])
+            embeds.append(absolute(url, n.attrs["src"]))
         elif n.tag == "object" and n.attrs.get("data"):
-            embeds.append(n.attrs["data"])
-    anchors = [n.attrs["href"] for n in nodes if n.tag == "a" and n.attrs.get("href")]
+            embeds.append(absolute(url, n.attrs["data"]))
+    prints = [absolute(url, link["href"]) for link in links if link["href"]]
+    references = [absolute(url, n.attrs[a]) for n in nodes for a in ("src", "href") if n.attrs.get(a)]
+    title = next((norm(text_of(n)) for n in nodes if n.tag == "title"), None)
     return {"page_id": page_id, "url": url, "source_initial": source_initial, "fetched_at": fetched_at, "h2": h2, "lines": lines, "roster": roster, "links": links,
-            "pairs": pairs, "embeds": embeds, "anchors": anchors}
+            "pairs": pairs, "title": title, "prints": prints, "embeds": embeds, "references": references}
 
 
 def _parse_batches(batches):
@@ -205,7 +216,7 @@ def _parse_batches(batches):
         recs = [page_record(int(r.page_id), r.url, r.html, r.source_initial, r.fetched_at)
                 for r in pdf.itertuples(index=False)]
         yield pd.DataFrame(recs, columns=["page_id", "url", "source_initial", "fetched_at", "h2", "lines", "roster",
-                                          "links", "pairs", "embeds", "anchors"])
+                                          "links", "pairs", "title", "prints", "embeds", "references"])
 
 
 def parse_pages(saved_pages: DataFrame) -> DataFrame:

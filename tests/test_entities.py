@@ -3,6 +3,10 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from carelake.operators import entities as E
+from carelake.operators.orders import order_records
+from carelake.plans.entities import build_outbox, dry_run_orders
+from carelake.session import checkpoint
+from carelake.sources.tables import read_table
 
 T0, T1 = dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1)
 BATCH = ("source_file string, source_row bigint, file_modified_at timestamp, order_number string, patient_name string, "
@@ -92,3 +96,20 @@ def test_upsert_profiles_limits_pairs_and_text(spark):
     assert len(r.profile_pairs) == 300
     assert all(len(p.label) == 120 and len(p.value) == 1000 for p in r.profile_pairs)
     assert r.profile_text_preview == "p" * 6000 + " ..." and r.profile_text == "t" * 12000
+
+
+def test_outbox_carries_document_bytes_and_marks_stored_keys(spark, smallest):
+    out = checkpoint(build_outbox(spark, smallest))
+    assert out.count() == out.select("entity", "key").distinct().count()
+    actions = {(r.entity, r.action) for r in out.select("entity", "action").distinct().collect()}
+    assert {("patient", "update"), ("order", "create"), ("physician", "update")} <= actions
+    sent = out.where("entity = 'document'").select(F.from_json(
+        "body", "path string, document_base64 string, metadata map<string,string>").alias("d")).select("d.*")
+    same = sent.join(read_table(spark, smallest, "document_files"), "path").where(F.unbase64("document_base64") == F.col("content"))
+    assert 0 < sent.count() == same.count()
+
+
+def test_trial_run_reports_the_first_records(spark, smallest):
+    rows = [(r.source_file, r.source_row) for r in dry_run_orders(spark, smallest, limit=3).collect()]
+    orders = order_records(read_table(spark, smallest, "export_rows")).select("source_file", "source_row")
+    assert sorted(rows) == [tuple(r) for r in orders.orderBy("source_file", "source_row").limit(3).collect()]

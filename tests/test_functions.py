@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.dates import normalize_date
 from carelake.functions.ids import short_id, uuid5
-from carelake.functions.text import clean_text, display_clean, mask_ssn, safe_name, split_name
+from carelake.functions.text import clean_text, display_clean, mask_ssn, meaningful_values, parse_flag, safe_name, split_name
 
 
 def _one(spark, values, fn, typ="string"):
@@ -75,3 +75,9 @@ def test_cleaning_is_idempotent(spark):
         once = df.select(fn(F.col("v")).alias("a"))
         rows = once.select("a", fn(F.col("a")).alias("b")).collect()
         assert all(r.a == r.b for r in rows), fn.__name__
+
+
+def test_flags_and_meaningful_values(spark):
+    assert _one(spark, [" Yes", "OFF", "maybe", None], parse_flag) == [True, False, False, False]
+    df = spark.createDataFrame([(["n/a", " Ann", None, "ANN", "Bo  B", "--"],), ([],), (None,)], "v array<string>")
+    assert [r[0] for r in df.select(meaningful_values("v")).collect()] == [["Ann", "Bo B"], [], None]

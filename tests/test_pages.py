@@ -1,4 +1,5 @@
 from carelake.operators import pages as PG
+from carelake.operators import profiles as PF
 from carelake.sources.html import parse_pages
 
 # Made-up portal pages for the test.
@@ -75,3 +76,37 @@ def test_order_number_decoding_and_listing_dedupe(spark):
     assert {r.position: r.order_number for r in nums.collect()} == {1: "A+1 2", 2: "A+1 2", 3: "77"}
     kept = {r.position for r in PG.dedupe_listing(nums).collect()}
     assert kept == {1, 3}
+
+
+def test_document_links_are_full_urls(spark):
+    html = """<body><a href="print?docId=1">Print View</a><a href="javascript:x()">Print View</a><iframe src="/files/a.pdf"></iframe>
+    <embed src="http://[bad/document"><object data="../b.pdf"></object><img src="logo.png"><a href="c.pdf">c</a></body>"""
+    df = spark.createDataFrame([(1, "https://p/patients/7/orders", html, None), (2, None, None, None)],
+                               "page_id bigint, url string, html string, source_initial string")
+    pages = parse_pages(df.selectExpr("*", "current_timestamp() as fetched_at"))
+    assert [r.candidate_url for r in PG.extract_document_links(pages).orderBy("position").collect()] == [
+        "https://p/patients/7/print?docId=1", "https://p/files/a.pdf", "http://[bad/document", "https://p/patients/b.pdf"]
+    assert [r.candidate_url for r in PG.extract_reference_links(pages).orderBy("position").collect()] == [
+        "https://p/patients/7/print?docId=1", "https://p/files/a.pdf", "http://[bad/document", "https://p/patients/7/c.pdf"]
+
+
+def test_roster_cap_counts_per_letter(spark):
+    roster = spark.createDataFrame([(1, 1, "A"), (1, 2, "A"), (2, 1, "a"), (3, 1, "B"), (3, 2, None)],
+                                   "page_id bigint, position bigint, source_initial string")
+    assert PG.cap_per_initial(roster, 0).count() == 5
+    kept = {(r.page_id, r.position) for r in PG.cap_per_initial(roster, 2).collect()}
+    assert kept == {(1, 1), (1, 2), (3, 1), (3, 2)}
+
+
+def test_pairs_pivot_to_fields(spark):
+    found = {(r.field, r.value) for r in PG.pivot_pairs(_pages(spark)).collect()}
+    assert {("mrn", "MR-1"), ("insurance", "Acme & Co"), ("gender", "Female"), ("email", "a@b.example")} <= found
+
+
+def test_page_artifacts_read_back_as_sidecars(spark):
+    made = PF.page_artifacts(_pages(spark))
+    row = PF.read_profile_artifacts(made).first()
+    assert row.artifact_path.startswith("patient__MR-1__") and row.artifact_path.endswith("_3")
+    assert (row.mrn, row.gender, row.insurance) == ("MR-1", "Female", "Acme & Co") and "1 Main St" in row.profile_text
+    labels = [p["label"].lower() for p in row.pairs]
+    assert labels[0] == "mrn" and len(labels) == len(set(labels)) and "phone" in labels

@@ -13,7 +13,10 @@ from pyspark.sql import types as T
 from carelake.llm.columns import append_columns, keep_where, slices, texts_of, written
 
 GRAM = 32
-# A place packs a check of the text (16 bits), the first window start (32), and the number of starts (7), after one flag bit.
+# Frequent anchors are spread over so many groups.
+SALTS = 64
+# A place packs a check of the text (15 bits), the first window start (32), a flag for places that are compared
+# in any case, and the number of starts (7).
 _TEXT, _START, _SELF = 40, 8, 128
 _ODD = [np.uint64(c) for c in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB)]
 
@@ -80,6 +83,19 @@ def sampled_places(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     return text[first], own, count, anchor, _mixed(hashes, first, first + count - 1 + length), twice
 
 
+def spread(anchor: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Group numbers that split frequent anchors by ``near``, and which places have such an anchor.
+
+    An anchor counts as frequent from one in a thousand places of a block. One of its places
+    stays in group 0, to tell those of other blocks that the anchor has more groups.
+    """
+    _, one, which, count = np.unique(anchor, return_index=True, return_inverse=True, return_counts=True)
+    hot = count[which] > 20 + len(anchor) // 1000
+    salt = np.where(hot, 1 + near % (SALTS - 1), 0)
+    salt[one] = 0
+    return salt, hot
+
+
 def suffix_array(values: np.ndarray) -> np.ndarray:
     """The order of all suffixes of positive ``values``, by a difference cover modulo 3.
 
@@ -119,30 +135,33 @@ def suffix_array(values: np.ndarray) -> np.ndarray:
 
 
 def _classify(batches):
-    """Goes through places sorted by anchor, content, document and start, and drops those whose anchor is unique.
+    """Goes through places sorted by anchor, group, content, document and start, and drops those whose anchor is unique.
 
     A place whose content came before is a repeat as a whole. The first of each content is
-    open if its anchor has other contents too, or if it may repeat within itself.
+    open if its anchor has other contents too, or if one of its places is flagged: it may repeat
+    within itself or in other groups.
     """
-    names = ["anchor", "content", "doc_id", "place"]
-    head = [np.zeros(0, np.int64)] * 4
+    names = ["anchor", "salt", "content", "doc_id", "place"]
+    head = [np.zeros(0, np.int64)] * 5
     for batch in batches:
         old = len(head[0])
-        anchor, content, doc, place = [np.concatenate([h, batch.column(c).to_numpy()]) for h, c in zip(head, names)]
+        anchor, salt, content, doc, place = [np.concatenate([h, batch.column(c).to_numpy()]) for h, c in zip(head, names)]
         at = np.arange(len(anchor))
-        new_anchor = np.r_[True, anchor[1:] != anchor[:-1]]
+        new_anchor = np.r_[True, (anchor[1:] != anchor[:-1]) | (salt[1:] != salt[:-1])]
         new = new_anchor | np.r_[True, content[1:] != content[:-1]]
         first = np.maximum.accumulate(np.where(new, at, 0))
         first_of_anchor = np.maximum.accumulate(np.where(new_anchor, at, 0))
         # Rows that repeat a document are no repeats of text.
-        again = ~((doc == doc[first]) & (place == place[first]))
+        again = (doc != doc[first]) | (place | _SELF != place[first] | _SELF)
         opened = new & ~new_anchor
         opened[first_of_anchor[opened]] = True
-        opened |= new & (place & _SELF > 0)
+        flag = np.zeros(len(anchor), np.int64)
+        flag[first[place & _SELF > 0]] = _SELF
+        opened |= flag > 0
         pick = np.flatnonzero(opened | again & (at >= old))
-        yield pa.RecordBatch.from_arrays([pa.array(x[pick]) for x in (anchor, doc, place, opened)], ["anchor", "doc_id", "place", "open"])
+        yield pa.RecordBatch.from_arrays([pa.array(x[pick]) for x in (anchor, salt, doc, place | flag, opened)], ["anchor", "salt", "doc_id", "place", "open"])
         keep = [first_of_anchor[-1], first[-1]]
-        head = [x[keep] for x in (anchor, content, doc, place)]
+        head = [x[keep] for x in (anchor, salt, content, doc, place)]
 
 
 def _runs(doc: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -160,8 +179,8 @@ def _compare(length: int, size: int):
     """Finds the windows that repeat among open places, which come sorted by anchor with their text.
 
     Shards of about ``size`` bytes are sorted by suffix; equal windows are then neighbours. Of
-    an anchor that lies in several shards, the first of each class is returned with a key
-    for the other shards.
+    an anchor that lies in several shards (one at the border, or with a flagged place), the first
+    of each class is returned with a key for the other shards.
     """
     def shard(rows, border):
         anchor, doc, place, texts = rows
@@ -194,25 +213,25 @@ def _compare(length: int, size: int):
         again = (docs != docs[lead]) | (where != where[lead])
         d, p = _runs(docs[again], where[again])
         yield pa.RecordBatch.from_arrays([pa.array(d), pa.array(p), pa.array([None] * len(d), pa.int64())], ["doc_id", "place", "key"])
-        shared = leads & np.isin(anchor[owner[row]], border)
+        shared = leads & np.isin(anchor[owner[row]], np.concatenate([anchor[place & _SELF > 0], np.array(border, np.int64)]))
         if shared.any():
             keys = _mixed(gram_hashes(data), at[shared], at[shared] + length).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(docs[shared]), pa.array(where[shared] + 1), pa.array(keys)], ["doc_id", "place", "key"])
 
     def run(batches):
-        held, total, previous = [], 0, None
+        held, total, previous = [], 0, []
         for batch in batches:
             for part in slices(batch, size):
                 rows = [part.column(c).to_numpy() for c in ("anchor", "doc_id", "place")] + [part.column("text").to_pylist()]
                 if held and total + part.nbytes > size:
                     merged = [np.concatenate(x) for x in list(zip(*held))[:3]] + [[t for h in held for t in h[3]]]
-                    yield from shard(merged, [previous, rows[0][0]])
-                    previous, held, total = merged[0][-1], [], 0
+                    yield from shard(merged, [*previous, rows[0][0]])
+                    previous, held, total = [merged[0][-1]], [], 0
                 held.append(rows)
                 total += part.nbytes
         if held:
             merged = [np.concatenate(x) for x in list(zip(*held))[:3]] + [[t for h in held for t in h[3]]]
-            yield from shard(merged, [previous])
+            yield from shard(merged, previous)
 
     return run
 
@@ -229,14 +248,16 @@ def repeated_places(docs: DataFrame, length: int = 100) -> DataFrame:
                 texts = [t.encode() for t in texts_of(part, "text")]
                 text, start, count, anchor, content, twice = sampled_places(texts, length)
                 check = np.array([_check(t) for t in texts])[text]
-                place = check << _TEXT | start << _START | twice * _SELF | count
+                doc = part.column("doc_id").take(pa.array(text))
+                salt, hot = spread(anchor, doc.to_numpy() + start)
+                place = check << _TEXT | start << _START | (twice | hot) * _SELF | count
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), part.column("doc_id").take(pa.array(text)),
-                     pa.array(place)], ["anchor", "content", "doc_id", "place"])
+                    [pa.array(anchor.view(np.int64)), pa.array(salt), pa.array(content.view(np.int64)), doc, pa.array(place)],
+                    ["anchor", "salt", "content", "doc_id", "place"])
 
-    places = docs.mapInArrow(sample, "anchor long, content long, doc_id long, place long")
-    found = written(places.repartition("anchor").sortWithinPartitions("anchor", "content", "doc_id", "place").mapInArrow(
-        _classify, "anchor long, doc_id long, place long, open boolean"), "repeated-places")
+    places = docs.mapInArrow(sample, "anchor long, salt long, content long, doc_id long, place long")
+    found = written(places.repartition("anchor", "salt").sortWithinPartitions("anchor", "salt", "content", "doc_id", "place").mapInArrow(
+        _classify, "anchor long, salt long, doc_id long, place long, open boolean"), "repeated-places")
 
     def cut(batches):
         for batch in batches:
@@ -248,17 +269,17 @@ def repeated_places(docs: DataFrame, length: int = 100) -> DataFrame:
                     for p in places:
                         if p["place"] >> _TEXT == check:
                             start = p["place"] >> _START & 0xFFFFFFFF
-                            out.append((p["anchor"], doc, p["place"], text[start:start + (p["place"] & 127) - 1 + length]))
-                columns = list(zip(*out)) or [()] * 4
+                            out.append((p["anchor"], p["salt"], doc, p["place"], text[start:start + (p["place"] & 127) - 1 + length]))
+                columns = list(zip(*out)) or [()] * 5
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                    ["anchor", "doc_id", "place", "text"])
+                    [pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 4 + [pa.binary()])],
+                    ["anchor", "salt", "doc_id", "place", "text"])
 
     # A document's places are fewer than its bytes.
-    opened = found.where("open").groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "place")).alias("places"))
+    opened = found.where("open").groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "salt", "place")).alias("places"))
     contexts = docs.join(opened, "doc_id").select("doc_id", "text", "places").mapInArrow(
-        cut, "anchor long, doc_id long, place long, text binary")
-    compared = written(contexts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+        cut, "anchor long, salt long, doc_id long, place long, text binary")
+    compared = written(contexts.repartition("anchor", "salt").sortWithinPartitions("anchor").mapInArrow(
         _compare(length, 1_200_000), "doc_id long, place long, key long"), "compared-places")
     shared = compared.where("key is not null")
     earliest = shared.groupBy("key").agg(F.min(F.struct("doc_id", "place")).alias("first"))

@@ -71,6 +71,22 @@ def test_small_shards_give_the_same(spark, monkeypatch):
     check(spark, spark.createDataFrame(made_up_rows(), "doc_id long, text string"))
 
 
+def test_a_frequent_line_is_found_in_all_its_groups(spark):
+    draw = random.Random(5)
+    words = lambda n: " ".join(str(draw.randint(0, 10 ** 9)) for _ in range(n))
+    line, tail = words(6), words(20)
+    texts = [words(draw.randint(0, 12)) + line + (tail[:draw.randint(0, 90)] if i % 3 else "") + words(draw.randint(0, 12)) for i in range(600)]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(i, texts[i]) for i in range(0, 600, 50)] + [(700 + i, texts[i]) for i in range(90)]
+    draw.shuffle(rows)
+    # In the small blocks the line isn't frequent.
+    blocks = [rows[:500], rows[500:510], rows[510:512], rows[512:]]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(blocks, 4).flatMap(list), "doc_id long, text string")
+    anchor = np.array([7] * 100 + list(range(100, 200)))
+    salt, hot = repeats.spread(anchor, np.arange(200))
+    assert hot.sum() == 100 and len(set(salt[hot])) == repeats.SALTS and not salt[~hot].any() and 0 in salt[hot]
+    check(spark, docs)
+
+
 def test_repeats_in_odd_rows(spark):
     long = "".join(chr(97 + i % 7) + str(i) for i in range(100))
     rows = [(1, long, "a"), (1, long, "a"), (2, "other " + long, "b"), (2, "different " + long, "b"), (None, long, "c"), (None, None, None)]

@@ -338,8 +338,8 @@ def export_order_documents(orders: DataFrame, documents: DataFrame, stored_bytes
     ``stored_bytes`` (``checksum, content``) has the bytes of imported documents, whose rows hold none themselves.
     """
     order = F.struct("updated_at", "document_id")
-    ld = documents.groupBy("order_id").agg(F.max_by(F.struct("file_name", "has_content", "content_b64", "checksum"), order)
-                                           .alias("_d"))
+    used = ["file_name", "has_content", "content_b64", *(["checksum"] if stored_bytes is not None else [])]
+    ld = documents.groupBy("order_id").agg(F.max_by(F.struct(*used), order).alias("_d"))
     if stored_bytes is not None:
         missing = spread_null_key(F.when(F.col("_d.content_b64").isNull(), F.col("_d.checksum")), [F.col("order_id")])
         ld = ld.withColumn("_key", missing).join(

@@ -27,13 +27,19 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"),
         "option": ("option",)}
 BOUNDARY = frozenset("ul ol dl table menu select article section main aside body html td th".split())
-BOILERPLATE_TAGS = frozenset("nav footer aside form button select dialog menu head object".split())
-BOILERPLATE_NAMES = frozenset(
+BOILERPLATE_TAGS = frozenset("nav footer aside button select dialog menu head object".split())
+# Elements of these names may be boilerplate, as forms may; how much text they hold decides.
+DOUBTFUL_NAMES = frozenset(
     "ad ads advert adverts advertisement alert author banner breadcrumb breadcrumbs byline comment comments cookie cookies "
     "consent discussion disqus feedback footer form header login masthead menu meta modal nav navbar navigation newsletter "
     "notice notices notification pager pagination popup promo promotion recommended related replies respond search share "
     "sharing sidebar signup social sponsor sponsored subscribe tags toolbar widget".split())
 CONTENT_NAMES = frozenset("article body content entry main post story text".split())
+# Whole names that stand for what readers wrote, at any length.
+READER_NAMES = frozenset("comment comments comment-list commentlist comments-area comments-section comment-section disqus_thread".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Doubtful elements with fewer characters outside links and labels are left out; text in others counts for less.
+LITTLE, DOUBT = 200, 0.25
 
 
 class Page:
@@ -42,14 +48,32 @@ class Page:
     def __init__(self, html: str):
         # Per element: parent, path, whether it is boilerplate, how much it looks like a main part.
         self.parent, self.path, self.skip, self.weight = [-1], [""], [False], [1.0]
-        self.blocks: list[tuple[int, str, int]] = []
+        # Whether it may be boilerplate, and whether it holds what readers wrote.
+        self.doubtful, self.readers = [False], [False]
+        # Per block: element, text, characters in links and labels, and what parts it from the block before.
+        self.blocks: list[tuple[int, str, int, str]] = []
         self._parse(html)
+        self.plain = [0] * len(self.parent)
+        for element, text, links, _ in self.blocks:
+            if not self.skip[element]:
+                self.plain[element] += max(0, len(text) - links)
+        for element in range(len(self.parent) - 1, 0, -1):
+            self.plain[self.parent[element]] += self.plain[element]
 
     def _open(self, parent: int, tag: str, attributes: str, in_article: bool) -> int:
-        names = " ".join(v.strip("\"'").lower() for _, v in _NAMES.findall(attributes)) if "=" in attributes else ""
+        found = [(k.lower(), v.strip("\"'").lower()) for k, v in _NAMES.findall(attributes)] if "=" in attributes else []
+        names = " ".join(v for _, v in found)
         words = set(re.findall("[a-z]+", names))
-        skip = tag in BOILERPLATE_TAGS or (tag == "header" and not in_article) or "hidden" in attributes.split() or (
-            tag not in ("html", "body", "article", "main") and not words.isdisjoint(BOILERPLATE_NAMES))
+        skip = tag in BOILERPLATE_TAGS or (tag == "header" and not in_article) or "hidden" in attributes.split()
+        judged = ""
+        if tag not in HEADINGS and tag not in ("html", "body", "article", "main"):
+            # The id of a paragraph or of a piece of text is a link target that tells its subject.
+            judged = " ".join(v for k, v in found if k != "id" or (tag != "p" and tag not in INLINE))
+        doubts = DOUBTFUL_NAMES.intersection(re.findall("[a-z]+", judged))
+        if in_article or not words.isdisjoint(("article", "entry", "post", "story")):
+            doubts -= {"header"}
+        self.doubtful.append(tag == "form" or bool(doubts))
+        self.readers.append(not READER_NAMES.isdisjoint(judged.split()))
         label = f"{self.path[parent]}>{tag}.{re.sub('[0-9]+', '#', names)}"
         self.parent.append(parent)
         self.path.append(xxhash.xxh64_hexdigest(label))
@@ -59,20 +83,26 @@ class Page:
 
     def _parse(self, html: str) -> None:
         stack, parts, links, at, in_link, articles = [("", 0)], [], 0, 0, 0, 0
-        lower = None
-
-        def close_block():
-            nonlocal parts, links
-            if parts:
-                text = " ".join(unescape("".join(parts)).split())
-                if text:
-                    self.blocks.append((stack[-1][1], text, links))
+        lower, gap = None, "\n"
+
+        def close_block(within: bool = False):
+            """End a block; ``within`` a line of text, the next one goes on with it."""
+            nonlocal parts, links, gap
+            raw = unescape("".join(parts))
+            text = " ".join(raw.split())
+            if text:
+                self.blocks.append((stack[-1][1], text, links, " " if gap == "" and raw[0].isspace() else gap))
+                gap = " " if raw[-1].isspace() else ""
+            elif raw and gap == "":
+                gap = " "
+            if not within:
+                gap = "\n"
             parts, links = [], 0
 
         def pop_to(depth: int):
             nonlocal in_link, articles
             for tag, _ in stack[depth:]:
-                in_link -= tag == "a"
+                in_link = 0 if tag in ("a", "label") else in_link
                 articles -= tag in ("article", "main")
             del stack[depth:]
 
@@ -96,7 +126,7 @@ class Page:
             if tag in INLINE:
                 if tag == "br":
                     parts.append(" ")
-                elif tag == "a":
+                elif tag in ("a", "label"):
                     in_link = 0 if closing else 1
                 if not attributes or tag in VOID or "=" not in attributes:
                     if not closing or not last_open((tag,), BOUNDARY):
@@ -113,16 +143,15 @@ class Page:
             if closing:
                 depth = last_open((tag,))
                 if depth:
-                    if tag not in INLINE or self.skip[stack[depth][1]]:
-                        close_block()
+                    close_block(tag in INLINE)
                     pop_to(depth)
                 elif tag == "p":
                     close_block()
                 continue
             if tag in INLINE:
                 element = self._open(stack[-1][1], tag, attributes, articles > 0)
-                if self.skip[element] and not self.skip[stack[-1][1]]:
-                    close_block()
+                if (self.skip[element] or self.doubtful[element]) and not self.skip[stack[-1][1]]:
+                    close_block(True)
                     stack.append((tag, element))
                 continue
             close_block()
@@ -134,25 +163,55 @@ class Page:
         close_block()
 
     def best(self) -> int:
-        """The element that holds most of the text outside links; text counts less for each level further up."""
-        score = [0.0] * len(self.parent)
-        for element, text, links in self.blocks:
+        """The element that holds most of the text outside links; text counts less for each level further up and each doubtful element around it."""
+        score, trust = [0.0] * len(self.parent), [1.0] * len(self.parent)
+        for element in range(1, len(trust)):
+            trust[element] = trust[self.parent[element]] * (DOUBT if self.doubtful[element] else 1)
+        for element, text, links, _ in self.blocks:
             if not self.skip[element]:
                 # A paragraph speaks for what it stands in, not for itself.
-                score[max(self.parent[element], 0)] += max(0, len(text) - 2 * links)
+                score[max(self.parent[element], 0)] += max(0, len(text) - 2 * links) * trust[element]
         for element in range(len(score) - 1, 0, -1):
             score[self.parent[element]] += 0.8 * score[element]
         return max(range(len(score)), key=lambda e: (score[e] * self.weight[e], -e))
 
+    def around(self, elements: list[int]) -> set[int]:
+        """The elements and all that they stand in."""
+        found = set()
+        for element in elements:
+            while element >= 0 and element not in found:
+                found.add(element)
+                element = self.parent[element]
+        return found
+
     def text(self, path: str | None) -> str:
-        """The blocks within elements at ``path``, or within the page's own best element if it has none there."""
-        inside = [p == path for p in self.path]
-        if not any(i and not s for i, s in zip(inside, self.skip)):
-            inside = [False] * len(inside)
-            inside[self.best()] = True
-        for element in range(1, len(inside)):
-            inside[element] |= inside[self.parent[element]]
-        return "\n".join(text for element, text, _ in self.blocks if inside[element] and not self.skip[element])
+        """The blocks within elements at ``path``, or within the page's own best element if it has none there.
+
+        Doubtful elements in there are left out if they hold little text and less than half of
+        it, and what readers wrote is unless nearly all of the text is theirs.
+        """
+        roots = [e for e, p in enumerate(self.path) if p == path and not self.skip[e]] or [self.best()]
+        around, tops = self.around(roots), set(roots)
+        inside, readers = [False] * len(self.path), [False] * len(self.path)
+        total = written = 0
+        for element in range(len(inside)):
+            above = self.parent[element]
+            inside[element] = element in tops or (above >= 0 and inside[above])
+            readers[element] = element not in around and (self.readers[element] or readers[above])
+            total += self.plain[element] * (inside[element] and (above < 0 or not inside[above]))
+            written += self.plain[element] * (inside[element] and readers[element] and not readers[above])
+        out = [False] * len(inside)
+        for element in range(1, len(out)):
+            plain = self.plain[element]
+            out[element] = self.skip[element] or (element not in around and (
+                out[self.parent[element]] or (readers[element] and written < 0.9 * total) or (
+                    self.doubtful[element] and plain < LITTLE and 2 * plain <= total)))
+        parts, before = [], -1
+        for n, (element, text, _, gap) in enumerate(self.blocks):
+            if inside[element] and not out[element]:
+                parts += [gap if before == n - 1 else "\n", text]
+                before = n
+        return "".join(parts[1:])
 
 
 def host_paths(pages: DataFrame) -> DataFrame:
@@ -187,7 +246,7 @@ def extract_text(pages: DataFrame, parts: int = 64) -> DataFrame:
 
     White space within a block becomes one space, blocks are joined by line ends. Menus,
     headers, footers, side bars, notices, adverts, forms, scripts and reader comments are
-    left out. The text is taken from the place that the host's pages agree on (see
+    left out; names and forms alone don't make an element one of these if it holds much text. The text is taken from the place that the host's pages agree on (see
     ``host_paths``); a page without that place gives the text of its own best part. A null
     or empty page has an empty text. Columns of these names are replaced. The pages of
     a host are joined with its path in ``parts`` parts, so a very large host is no single task.

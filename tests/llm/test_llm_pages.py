@@ -101,3 +101,19 @@ def test_main_text_of_stored_pages(spark, smallest):
         article = html[html.index("<article>"):].split("</article>")[0]
         assert r.text.count("\n") + 1 >= article.count("<p>") and "©" not in r.text
         assert Counter(r.text.split())[""] == 0
+
+
+BODY = "<p>" + "Some text of the article. " * 20 + "</p>"
+PLAIN = ("Some text of the article. " * 20).strip()
+
+
+@pytest.mark.parametrize("html, text", [
+    ('<div id="content" class="with-sidebar">' + BODY + "</div>", PLAIN),
+    ('<div class="post comments-open"><p>Short.</p></div>', "Short."),
+    ('<form id="form1"><div class="ad">Buy now</div><h2 id="search-results">Found</h2>' + BODY + '<p id="alert">End</p></form>', f"Found\n{PLAIN}\nEnd"),
+    ("<article>" + BODY + '<div id="comments">' + BODY * 3 + "</div><form><label>Search</label></form></article>", PLAIN),
+    ('<div><div class="comment">' + BODY + '</div><div class="comment">' + BODY + "</div></div>", f"{PLAIN}\n{PLAIN}"),
+    ('<p>One <span class="notice">' + PLAIN + "</span>, two</p>", f"One {PLAIN}, two"),
+])
+def test_names_and_forms_alone_drop_no_articles(html, text):
+    assert extraction.Page(html).text(None) == text

@@ -37,6 +37,8 @@ DOUBTFUL_NAMES = frozenset(
 CONTENT_NAMES = frozenset("article body content entry main post story text".split())
 # Whole names that stand for what readers wrote, at any length.
 READER_NAMES = frozenset("comment comments comment-list commentlist comments-area comments-section comment-section disqus_thread".split())
+# What stands beside an article, not in it.
+FRAME_NAMES = frozenset("footer header masthead menu nav navbar navigation".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Doubtful elements with fewer characters outside links and labels are left out; text in others counts for less.
 LITTLE, DOUBT = 200, 0.25
@@ -48,8 +50,8 @@ class Page:
     def __init__(self, html: str):
         # Per element: parent, path, whether it is boilerplate, how much it looks like a main part.
         self.parent, self.path, self.skip, self.weight = [-1], [""], [False], [1.0]
-        # Whether it may be boilerplate, and whether it holds what readers wrote.
-        self.doubtful, self.readers = [False], [False]
+        # Whether it may be boilerplate, holds what readers wrote, belongs to the frame of the page, or is an article.
+        self.doubtful, self.readers, self.frame, self.article = [False], [False], [False], [False]
         # Per block: element, text, characters in links and labels, and what parts it from the block before.
         self.blocks: list[tuple[int, str, int, str]] = []
         self._parse(html)
@@ -74,6 +76,9 @@ class Page:
             doubts -= {"header"}
         self.doubtful.append(tag == "form" or bool(doubts))
         self.readers.append(not READER_NAMES.isdisjoint(judged.split()))
+        self.frame.append(not in_article and (tag in ("nav", "header", "footer") or (
+            not doubts.isdisjoint(FRAME_NAMES) and words.isdisjoint(("article", "entry", "post", "story")))))
+        self.article.append(tag in ("article", "main"))
         label = f"{self.path[parent]}>{tag}.{re.sub('[0-9]+', '#', names)}"
         self.parent.append(parent)
         self.path.append(xxhash.xxh64_hexdigest(label))
@@ -175,6 +180,40 @@ class Page:
             score[self.parent[element]] += 0.8 * score[element]
         return max(range(len(score)), key=lambda e: (score[e] * self.weight[e], -e))
 
+    def main(self) -> int:
+        """The element with the whole article: the best one, or what holds its headline and lead too.
+
+        That is the nearest article or main element around it. Without one it is the highest
+        element that adds text, but no frame of the page, reader comments or lists of links.
+        """
+        best = self.best()
+        element = best
+        while element > 0:
+            if self.article[element]:
+                return element
+            element = self.parent[element]
+        around = self.around([best])
+        # Per element: 0 for text, 1 for what is left out anyway, 2 for what no article holds.
+        kind = [0] * len(self.parent)
+        for element in range(1, len(kind)):
+            if element not in around:
+                little = self.plain[element] < LITTLE and not self.readers[element]
+                kind[element] = kind[self.parent[element]] or (
+                    2 if self.frame[element] or (self.doubtful[element] and not little) else int(self.skip[element] or self.doubtful[element]))
+        good, bad = [0] * len(kind), [0] * len(kind)
+        for element, text, links, _ in self.blocks:
+            good[element] += kind[element] == 0 and 2 * links < len(text)
+            bad[element] += kind[element] == 2 or (kind[element] == 0 and 2 * links >= len(text))
+        for element in range(len(kind) - 1, 0, -1):
+            good[self.parent[element]] += good[element]
+            bad[self.parent[element]] += bad[element]
+        top, element = best, self.parent[best]
+        while element > 0 and bad[element] == bad[best]:
+            if good[element] > good[top]:
+                top = element
+            element = self.parent[element]
+        return top
+
     def around(self, elements: list[int]) -> set[int]:
         """The elements and all that they stand in."""
         found = set()
@@ -185,12 +224,13 @@ class Page:
         return found
 
     def text(self, path: str | None) -> str:
-        """The blocks within elements at ``path``, or within the page's own best element if it has none there.
+        """The blocks within elements at ``path``, or within the page's own main element if it has none there.
 
         Doubtful elements in there are left out if they hold little text and less than half of
         it, and what readers wrote is unless nearly all of the text is theirs.
         """
-        roots = [e for e, p in enumerate(self.path) if p == path and not self.skip[e]] or [self.best()]
+        # Lists of links can have the same path as an article without names.
+        roots = [e for e, p in enumerate(self.path) if p == path and self.plain[e] and not self.skip[e]] or [self.main()]
         around, tops = self.around(roots), set(roots)
         inside, readers = [False] * len(self.path), [False] * len(self.path)
         total = written = 0
@@ -217,7 +257,7 @@ class Page:
 def host_paths(pages: DataFrame) -> DataFrame:
     """``host, path``: the place of the main text that most pages of a host agree on.
 
-    Each page votes for the tag-and-class path of its best element, with numbers in names
+    Each page votes for the tag-and-class path of its main element, with numbers in names
     made equal. Votes are counted in the tasks first; ties go to the path with more text.
     """
     def vote(batches):
@@ -225,7 +265,7 @@ def host_paths(pages: DataFrame) -> DataFrame:
             votes, sizes = Counter(), Counter()
             for host, html in zip(texts_of(batch, "host"), texts_of(batch, "html")):
                 page = Page(html)
-                path = page.path[page.best()]
+                path = page.path[page.main()]
                 if path:
                     votes[host, path] += 1
                     sizes[host, path] += len(html)

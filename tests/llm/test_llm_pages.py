@@ -117,3 +117,14 @@ PLAIN = ("Some text of the article. " * 20).strip()
 ])
 def test_names_and_forms_alone_drop_no_articles(html, text):
     assert extraction.Page(html).text(None) == text
+
+
+@pytest.mark.parametrize("html", [
+    "<header>Site</header><article><h1>Headline</h1><p>Lead.</p><div><div>" + BODY + "</div></div></article>",
+    '<div id="header">Site</div><div class="wrap"><h1>Headline</h1><div class="share">Share</div><div><p>Lead.</p></div><div><div>' + BODY
+    + '</div></div></div><div id="footer"><p>All rights reserved</p></div>',
+    '<div class="page"><div><h1>Headline</h1><p>Lead.</p><div>' + BODY + '</div></div><div><a href="/">Other stories</a></div><p>Imprint</p></div>',
+])
+def test_headline_and_lead_above_the_body_are_kept(spark, html):
+    pages = spark.createDataFrame([("http://h.example/1", html), ("http://h.example/2", html)], "url string, html string")
+    assert {r.text for r in extraction.extract_text(pages).collect()} == {f"Headline\nLead.\n{PLAIN}"}

@@ -1,9 +1,11 @@
 """Tests of the web-page steps on stored pages and on pages made up for the test."""
 
 import hashlib
+import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from carelake.llm import extraction, jobs, urls, warc
 from carelake.sources.tables import read_table
@@ -37,6 +39,26 @@ def test_language_model_follows_the_ruled_urls(spark):
     assert len(judged) == 100 and right >= 95
 
 
+def test_language_model_holds_with_millions_of_contexts(spark):
+    letters, rows = random.Random(5), []
+    for i in range(24_000):
+        noise = "".join(letters.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=40))
+        kind, end = (("com/de", "win"), ("org/news", "doc"))[i % 2]
+        rows.append((f"http://s.{kind if i >= 400 else 'net/x'}/{noise}/{end}",))
+    judged = urls.judge(spark.createDataFrame(rows, "url string"), RULES).where("rule is null").collect()
+    assert len(judged) == 400 and sum((r.verdict == "block") == r.path.endswith("win") for r in judged) >= 380
+
+
+def test_joined_contexts_count_like_shared_ones(spark):
+    rows = [(f"http://site{i}.com/de/bonus-{i * i}",) for i in range(300)] + [(f"http://site{i}.org/news/{i * 7}",) for i in range(300)]
+    examples = spark.createDataFrame(rows, "address string").withColumn("rejected", F.col("address").contains(".com/"))
+    asked = spark.createDataFrame(rows[::9] * 2 + [("new/bonus-5",), ("",), (None,)], "address string")
+    whole, joined = urls.train(examples), urls.train(examples, shared=500)
+    assert whole.rare is None and len(joined.frequent.keys) <= 500 < joined.rare.count()
+    first, second = ([(r.address, round(r.ratio, 9)) for r in urls.with_ratio(asked, m).collect()] for m in (whole, joined))
+    assert sorted(first, key=str) == sorted(second, key=str) and whole.threshold == pytest.approx(joined.threshold)
+
+
 def page_rows():
     big, other = "<p>" + "big ü " * 400 + "</p>", "x" * 1000
     return [(1, "http://a/1", big), (2, "http://a/2", big), (9, None, big), (3, "http://a/3\r\nX: y", "small"), (4, "http://a/4", "small"),

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import decontamination, extraction, mixing, quality, repeats, simhash, tokens, toxicity, urls, warc
+from carelake.llm import collocations, decontamination, extraction, mixing, quality, repeats, simhash, tokens, toxicity, urls, warc
 from carelake.session import new_run_folder
 from carelake.sources.tables import read_table
 
@@ -92,3 +92,8 @@ def remove_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Per document: its bytes, those removed as repeats of earlier text, and a checksum of what is left."""
     marked = repeats.mark_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
     return marked.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("rest", 256).alias("kept_sha256"))
+
+
+def mine_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Per language: the phrases of two or three words whose parts meet most often for how often they occur."""
+    return collocations.collocations(read_table(spark, root, "documents"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import collocations, decontamination, extraction, mixing, quality, repeats, simhash, tokens, toxicity, urls, warc
+from carelake.llm import bpe, collocations, decontamination, extraction, mixing, quality, repeats, simhash, tokens, toxicity, urls, warc
 from carelake.session import new_run_folder
 from carelake.sources.tables import read_table
 
@@ -97,3 +97,12 @@ def remove_repeats(spark: SparkSession, root: str) -> DataFrame:
 def mine_collocations(spark: SparkSession, root: str) -> DataFrame:
     """Per language: the phrases of two or three words whose parts meet most often for how often they occur."""
     return collocations.collocations(read_table(spark, root, "documents"))
+
+
+def round_trip_tokens(spark: SparkSession, root: str, definition: str | None = None) -> DataFrame:
+    """Per document: its byte-level BPE tokens as a count and a checksum, and a checksum of the text decoded from them."""
+    content = tokens.read_model(spark, definition or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoded = bpe.encode(read_table(spark, root, "documents").select("doc_id", "text"), content)
+    counted = encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                             F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), "ids")
+    return bpe.decode(counted, content).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))

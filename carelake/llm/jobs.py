@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm import bpe, collocations, decontamination, extraction, mixing, quality, repeats, simhash, tokens, toxicity, urls, warc
+from carelake.llm import bpe, collocations, decontamination, extraction, mixing, quality, repeats, simhash, tokens, toxicity, urls, warc, whitening
 from carelake.session import new_run_folder
 from carelake.sources.tables import read_table
 
@@ -106,3 +106,11 @@ def round_trip_tokens(spark: SparkSession, root: str, definition: str | None = N
     counted = encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                              F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), "ids")
     return bpe.decode(counted, content).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def whiten_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Per vector and component: the whitened value, and how much of the variance the component explains."""
+    whitened = whitening.whiten(read_table(spark, root, "embeddings").select("vec_id", "embedding"))
+    parts = F.posexplode(F.arrays_zip("whitened", "explained"))
+    return whitened.select("vec_id", "n", "deviation", "identity_error", parts.alias("place", "part")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-import itertools
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from unicodedata import ucd_3_2_0 as settled
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,18 +34,22 @@ class ByteTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         self.library = Tokenizer.from_buffer(definition)
         self.bytes_of = [bytes(_BYTE_OF[c] for c in self.library.id_to_token(i)) for i in range(self.library.get_vocab_size())]
+        self.vocabulary = pa.array(self.bytes_of, pa.binary())
         self.added = [t.content for t in self.library.get_added_tokens_decoder().values()]
         if any(" " in t for t in self.added):
             raise ValueError("added tokens with spaces aren't supported")
         self.known, self.limit, self.longest = {}, limit, longest
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The tokens of whole texts, as the library gives them without begin or end tokens."""
         known = self.known
         split = [_STRETCHES.split(t) for t in texts]
         new = list({s for stretches in split for s in stretches if s not in known})
-        known.update(zip(new, (e.ids for e in self.library.encode_batch_fast(new, add_special_tokens=False))))
-        encoded = [list(itertools.chain.from_iterable(map(known.__getitem__, stretches))) for stretches in split]
+        for i in range(0, len(new), 10_000):  # the library's results take far more memory than the tokens
+            some = new[i:i + 10_000]
+            found = self.library.encode_batch_fast(some, add_special_tokens=False)
+            known.update((s, array("i", e.ids).tobytes()) for s, e in zip(some, found))
+        encoded = [np.frombuffer(b"".join(map(known.__getitem__, stretches)), np.int32) for stretches in split]
         if len(known) > self.limit:
             known.clear()
         else:
@@ -52,11 +58,16 @@ class ByteTokenizer:
                     del known[s]
         return encoded
 
-    def decode(self, ids: list[int]) -> str:
-        return self._bytes(ids).decode("utf-8", "replace")
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The texts of lists of tokens."""
+        lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+        ends = np.append(0, np.cumsum(lengths)).astype(np.int32)
+        parts = self.vocabulary.take(lists.flatten())
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), parts), b"")
+        return pa.array([t.decode("utf-8", "replace") for t in joined.to_pylist()], pa.string())
 
-    def _bytes(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.bytes_of.__getitem__, ids))
+    def _bytes(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.bytes_of.__getitem__, ids.tolist()))
 
     def halves(self, text: str, longest: int) -> Iterator[str]:
         """The text in halves, quarters and so on of at most ``longest`` characters; no added token is cut."""
@@ -74,7 +85,7 @@ class ByteTokenizer:
             yield from self.halves(text[:cut], longest)
             yield from self.halves(text[cut:], longest)
 
-    def _can_end(self, ids: list[int], at: int) -> bool:
+    def _can_end(self, ids: np.ndarray, at: int) -> bool:
         """Whether a window may end before token ``at``: in a run of letters or digits, or before a space after one.
 
         The tokenizer splits the text on both sides of such a place as it does in the whole text.
@@ -88,34 +99,39 @@ class ByteTokenizer:
         next_one = after.decode("utf-8", "ignore")[:1]
         return kind in ("L", "N") and (next_one == " " or next_one != "" and settled.category(next_one)[0] == kind)
 
-    def join(self, left: list[int], right: list[int]) -> list[int]:
+    def join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The tokens of two texts put together, from the tokens of each.
 
         Encodes a window around the join anew, and doubles it until its first and last
         token are those that each side has there. Tokens are right as soon as all
         neighbours fit each other, and beyond the window they do already.
         """
-        if not left or not right:
-            return left + right
+        if not len(left) or not len(right):
+            return np.concatenate([left, right])
         reach_left = reach_right = 4
         while True:
             i = next((i for i in range(len(left) - reach_left, 0, -1) if self._can_end(left, i)), 0)
             j = next((j for j in range(reach_right, len(right)) if self._can_end(right, j)), len(right))
-            window = self.encode([self._bytes(left[i:] + right[:j]).decode()])[0]
+            window = self.encode([(self._bytes(left[i:]) + self._bytes(right[:j])).decode()])[0]
             left_agrees = i == 0 or window[0] == left[i]
             right_agrees = j == len(right) or window[-1] == right[j - 1]
             if left_agrees and right_agrees:
-                return left[:i] + window + right[j:]
+                return np.concatenate([left[:i], window, right[j:]])
             reach_left = reach_left if left_agrees else 2 * (len(left) - i)
             reach_right = reach_right if right_agrees else 2 * j
 
-    def join_all(self, parts: list[list[int]]) -> list[int]:
+    def join_all(self, parts: list[np.ndarray]) -> np.ndarray:
         """The tokens of a text from those of its parts, joined in pairs until one is left."""
         while len(parts) > 1:
             parts = [self.join(*parts[i:i + 2]) if i + 1 < len(parts) else parts[i] for i in range(0, len(parts), 2)]
         return parts[0]
 
 
+def _lists(encoded: list[np.ndarray]) -> pa.ListArray:
+    ends = np.append(0, np.cumsum([len(ids) for ids in encoded])).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *encoded])))
+
+
 _IDS = T.StructType([T.StructField("ids", T.ArrayType(T.IntegerType()))])
 
 
@@ -138,7 +154,7 @@ def encode(docs: DataFrame, definition: bytes, part_chars: int = 16_384) -> Data
     def encoded(rows: DataFrame) -> DataFrame:
         def start():
             tokenizer = ByteTokenizer(shared.value)
-            return lambda batch: [pa.array(tokenizer.encode(texts_of(batch, "text")), pa.list_(pa.int32()))]
+            return lambda batch: [_lists(tokenizer.encode(texts_of(batch, "text")))]
         return append_columns(rows, _IDS, start).drop("text")
 
     # Numbered once, when written, so that parts of a text find each other even if a task runs again.
@@ -164,8 +180,8 @@ def encode(docs: DataFrame, definition: bytes, part_chars: int = 16_384) -> Data
 
     def start_joining():
         tokenizer = ByteTokenizer(shared.value)
-        return lambda batch: [pa.array([tokenizer.join_all([p["ids"] for p in parts]) for parts in batch.column("parts").to_pylist()],
-                                       pa.list_(pa.int32()))]
+        return lambda batch: [_lists([tokenizer.join_all([ids.values.to_numpy() for ids in parts.values.field("ids")])
+                                      for parts in batch.column("parts")])]
 
     joined = append_columns(gathered, _IDS, start_joining).select(
         *[F.col(f"own.c{i}").alias(c) for i, c in enumerate(others)], "ids")
@@ -178,6 +194,6 @@ def decode(encoded: DataFrame, definition: bytes) -> DataFrame:
 
     def start():
         tokenizer = ByteTokenizer(shared.value)
-        return lambda batch: [[tokenizer.decode(ids or []) for ids in batch.column("ids").to_pylist()]]
+        return lambda batch: [tokenizer.decode(batch.column("ids"))]
 
     return append_columns(encoded, T.StructType([T.StructField("text", T.StringType())]), start)

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,13 +92,11 @@ class _Counter:
             ["lang", "phrase", "size", "hash", "n"])
 
 
-def _scan(shard: DataFrame, longest: int, reached: np.ndarray, finished: np.ndarray, words_due: bool,
+def _scan(shard: DataFrame, longest: int, reached: Broadcast, finished: Broadcast, words_due: bool,
           block: int = 3_000_000) -> DataFrame:
     """The phrases of a shard that are due, counted per task and block of about ``block`` words."""
-    shared = shard.sparkSession.sparkContext.broadcast((reached, finished))
-
     def run(batches):
-        marks = [_Marks(t) for t in shared.value]
+        marks = [_Marks(np.frombuffer(zlib.decompress(t.value), np.uint8)) for t in (reached, finished)]
         counters: dict[str, _Counter] = {}
         held = 0
         for batch in batches:
@@ -154,13 +153,17 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, shards: in
     texts = docs.where("text <> ''").select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
     dealt = written(texts.withColumn("shard", F.monotonically_increasing_id() % shards), "shards", partition_by="shard")
 
-    reached = [np.zeros((1 << bits) // 8, np.uint8)]
+    reached, sent = [np.zeros((1 << bits) // 8, np.uint8)], []
     counted, open_parts = [], None
     for step in range(1, shards * longest + 1):
-        finished = reached[max(0, step - 1 - shards)]
-        if step > shards and np.array_equal(reached[-1], finished):
+        ended = max(0, step - 1 - shards)
+        if step > shards and np.array_equal(reached[-1], reached[ended]):
             break
-        found = written(_scan(dealt.where(F.col("shard") == (step - 1) % shards), longest, reached[-1], finished,
+        if step > 1 and reached[-1] is reached[-2]:
+            sent.append(sent[-1])
+        else:
+            sent.append(spark.sparkContext.broadcast(zlib.compress(reached[-1].tobytes(), 1)))
+        found = written(_scan(dealt.where(F.col("shard") == (step - 1) % shards), longest, sent[-1], sent[ended],
                               words_due=step <= shards), "phrases")
         counted.append(found)
         if step > shards * (longest - 1):

@@ -3,6 +3,7 @@
 import hashlib
 import os
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -32,9 +33,9 @@ def test_joined_parts_equal_the_whole(tokenizer, text, longest):
     parts = list(tokenizer.halves(text, longest))
     assert "".join(parts) == text
     expected = tokenizer.library.encode(text, add_special_tokens=False).ids
-    assert tokenizer.encode([text])[0] == expected
-    assert tokenizer.join_all(tokenizer.encode(parts)) == expected
-    assert tokenizer.decode(expected) == text
+    assert tokenizer.encode([text])[0].tolist() == expected
+    assert tokenizer.join_all(tokenizer.encode(parts)).tolist() == expected
+    assert tokenizer.decode(pa.array([expected, None], pa.list_(pa.int32()))).to_pylist() == [text, ""]
 
 
 def test_tables(spark, definition, tokenizer, smallest):

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from carelake.llm.columns import written
 from carelake.operators.keys import spread_null_key
 
-COUNTED = "lang string, phrase string, size int, hash long, n long"
+COUNTED = "lang string, phrase string, size int, hash int, n long"
 # Lower-cases A-Z, turns every separator of pieces into a full stop and tabs into spaces. A full stop is never part of a word.
 _FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz .........")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -88,7 +88,7 @@ class _Counter:
         phrases = pc.binary_join_element_wise(*words, " ") if size > 1 else words[0]
         return pa.RecordBatch.from_arrays(
             [pa.repeat(self.lang, len(at)), phrases, pa.repeat(pa.scalar(size, pa.int32()), len(at)),
-             pa.array(hashes[at].view(np.int64)), pa.array(counts.astype(np.int64))],
+             pa.array(hashes[at].astype(np.uint32).view(np.int32)), pa.array(counts.astype(np.int64))],
             ["lang", "phrase", "size", "hash", "n"])
 
 
@@ -121,7 +121,7 @@ def _scan(shard: DataFrame, longest: int, reached: Broadcast, finished: Broadcas
 
 def _bit_table(hashes: DataFrame, bits: int) -> np.ndarray:
     """The hashes as a table of ``2**bits`` bits, put together by Spark; its size doesn't depend on the data."""
-    at = F.col("hash").bitwiseAND((1 << bits) - 1) + 1  # Spark counts places from 1
+    at = F.col("hash").cast("long").bitwiseAND((1 << bits) - 1) + 1  # Spark counts places from 1
     blocks = hashes.groupBy(F.bitmap_bucket_number(at).alias("block")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("marks"))
     table = np.zeros((1 << bits) // 8, np.uint8)
@@ -131,8 +131,19 @@ def _bit_table(hashes: DataFrame, bits: int) -> np.ndarray:
     return table
 
 
-def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, shards: int = 4, bits: int = 26) -> DataFrame:
-    """Exact counts of words, and of phrases up to ``longest`` words that occur ``least`` times or more, per language.
+def _frequent(found: DataFrame, longest: int, reached: Broadcast) -> DataFrame:
+    """Counts without those of phrases that are parts of longer ones and haven't reached the threshold."""
+    def run(batches):
+        marks = _Marks(np.frombuffer(zlib.decompress(reached.value), np.uint8))
+        for batch in batches:
+            hashes = batch.column("hash").to_numpy().view(np.uint32).astype(np.uint64)
+            yield batch.filter(pa.array(marks.has(hashes) | (batch.column("size").to_numpy() == longest)))
+
+    return found.mapInArrow(run, COUNTED)
+
+
+def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, shards: int = 2, bits: int = 26) -> DataFrame:
+    """Exact counts of phrases up to ``longest`` words that occur ``least`` times or more, per language.
 
     The documents are dealt over ``shards`` that are scanned in a cycle. Words count
     from the start. A longer phrase starts as soon as both its parts (without its last
@@ -146,7 +157,7 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, shards: in
     the tables let most phrases through, so raise ``bits`` for larger corpora.
 
     ``docs`` has ``lang`` (null counts as ``und``) and ``text`` (null: empty); other columns are ignored.
-    Returns ``lang, phrase, size, n``.
+    Returns ``lang, phrase, size, n``; the row of size 0 of each language has its number of words.
     """
     spark = docs.sparkSession
     # Rows are numbered once, when they are written, so later scans agree on the shards.
@@ -175,8 +186,11 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, shards: in
         sums = written(parts.groupBy("hash").agg(F.sum("n").alias("n")), "parts")
         open_parts = sums.where(F.col("n") < least)
         reached.append(reached[-1] | _bit_table(sums.where(F.col("n") >= least), bits))
-    total = functools.reduce(DataFrame.unionByName, counted).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
-    return total.where((F.col("size") == 1) | (F.col("n") >= least))
+    every = functools.reduce(DataFrame.unionByName, counted)
+    words = every.where("size = 1").groupBy("lang", F.lit("").alias("phrase"), F.lit(0).alias("size")).agg(F.sum("n").alias("n"))
+    marks = spark.sparkContext.broadcast(zlib.compress(reached[-1].tobytes(), 1))
+    frequent = _frequent(every, longest, marks).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+    return words.unionByName(frequent.where(F.col("n") >= least))
 
 
 def _with_count(rows: DataFrame, part: str, counts: DataFrame, common: DataFrame, name: str) -> DataFrame:
@@ -199,7 +213,7 @@ def _words(phrase: Column, start: Column, size: Column) -> Column:
 
 
 def collocations(docs: DataFrame, longest: int = 3, least: int = 10, covered: int = 50, top: int = 2000,
-                 shards: int = 4, bits: int = 26) -> DataFrame:
+                 shards: int = 2, bits: int = 26) -> DataFrame:
     """The ``top`` phrases of each language by how much more often their parts meet than either occurs.
 
     A phrase with count ``a`` is cut after each word into parts with counts ``l`` and
@@ -213,11 +227,11 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, covered: in
     Returns ``lang, rank, phrase, a, l, r, n, score``.
     """
     counts = written(count_phrases(docs, longest, least, shards, bits), "counts")
-    words_total = counts.where("size = 1").groupBy("lang").agg(F.sum("n").alias("n"))
+    words_total = counts.where("size = 0").select("lang", "n")
     total = words_total.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     # The counts of one size sum up to the number of words at most, so each size has at most 2000 of these.
-    common = counts.where(F.col("size") < longest).where(F.col("n") > total / 2000)
-    frequent = counts.where(F.col("n") >= least)
+    frequent = counts.where("size > 0")
+    common = frequent.where(F.col("size") < longest).where(F.col("n") > total / 2000)
     phrases = frequent.where("size > 1")
 
     cuts = phrases.select("lang", "phrase", F.col("n").alias("a"), "size", F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("k"))

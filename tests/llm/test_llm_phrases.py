@@ -53,7 +53,7 @@ def same(df, **settings):
 def test_stored_documents(spark, smallest):
     docs = read_table(spark, smallest, "documents")
     assert len(same(docs)) > 100
-    assert len(same(docs, least=3, top=50, shards=2)) == 200
+    assert len(same(docs, least=3, top=50, shards=4)) == 200
 
 
 def test_odd_rows_and_full_tables(odd):
@@ -68,7 +68,7 @@ def test_no_phrases(odd):
 
 def test_counts_beyond_64_bits(spark, monkeypatch):
     counts = spark.createDataFrame(
-        [("en", "a b", 2, 3 * 10**12), ("en", "a", 1, 4 * 10**12), ("en", "b", 1, 6 * 10**12)], "lang string, phrase string, size int, n long")
+        [("en", "", 0, 10**13), ("en", "a b", 2, 3 * 10**12), ("en", "a", 1, 4 * 10**12), ("en", "b", 1, 6 * 10**12)], "lang string, phrase string, size int, n long")
     monkeypatch.setattr(collocations, "count_phrases", lambda *a: counts)
     row = collocations.collocations(counts).first()
     assert (row.score, row.n) == (375_000, 10**13)

@@ -145,7 +145,8 @@ def _frequent(found: DataFrame, longest: int, reached: Broadcast) -> DataFrame:
 def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, shards: int = 2, bits: int = 26) -> DataFrame:
     """Exact counts of phrases up to ``longest`` words that occur ``least`` times or more, per language.
 
-    The documents are dealt over ``shards`` that are scanned in a cycle. Words count
+    The documents are dealt over ``shards`` by their texts, and these are scanned in a
+    cycle; ``docs`` is read in every step, so pass a stored table. Words count
     from the start. A longer phrase starts as soon as both its parts (without its last
     and without its first word) have been seen ``least`` times, and is counted for one
     full cycle from there, while shorter ones still run. A phrase can't be frequent
@@ -160,9 +161,8 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, shards: in
     Returns ``lang, phrase, size, n``; the row of size 0 of each language has its number of words.
     """
     spark = docs.sparkSession
-    # Rows are numbered once, when they are written, so later scans agree on the shards.
     texts = docs.where("text <> ''").select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
-    dealt = written(texts.withColumn("shard", F.monotonically_increasing_id() % shards), "shards", partition_by="shard")
+    shard = F.pmod(F.xxhash64("text"), F.lit(shards))
 
     reached, sent = [np.zeros((1 << bits) // 8, np.uint8)], []
     counted, open_parts = [], None
@@ -174,8 +174,8 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, shards: in
             sent.append(sent[-1])
         else:
             sent.append(spark.sparkContext.broadcast(zlib.compress(reached[-1].tobytes(), 1)))
-        found = written(_scan(dealt.where(F.col("shard") == (step - 1) % shards), longest, sent[-1], sent[ended],
-                              words_due=step <= shards), "phrases")
+        found = written(_scan(texts.where(shard == (step - 1) % shards), longest, sent[-1], sent[ended],
+                              words_due=step <= shards), "phrases", compression="zstd")
         counted.append(found)
         if step > shards * (longest - 1):
             reached.append(reached[-1])  # only the longest phrases are left, and they are parts of nothing
@@ -183,7 +183,7 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, shards: in
         parts = found.where(F.col("size") < longest).select("hash", "n")
         if open_parts is not None:
             parts = parts.unionByName(open_parts)
-        sums = written(parts.groupBy("hash").agg(F.sum("n").alias("n")), "parts")
+        sums = written(parts.groupBy("hash").agg(F.sum("n").alias("n")), "parts", compression="zstd")
         open_parts = sums.where(F.col("n") < least)
         reached.append(reached[-1] | _bit_table(sums.where(F.col("n") >= least), bits))
     every = functools.reduce(DataFrame.unionByName, counted)

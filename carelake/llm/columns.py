@@ -55,10 +55,10 @@ def texts_of(batch: pa.RecordBatch, column: str) -> list[str]:
     return [t or "" for t in batch.column(column).to_pylist()]
 
 
-def written(df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+def written(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """``df`` stored as Parquet in the shared working folder and read back: later steps don't redo its work."""
     path = new_run_folder(df.sparkSession, name)
-    df.write.parquet(path, partitionBy=partition_by)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

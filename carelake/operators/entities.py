@@ -158,6 +158,16 @@ def upsert_physicians(batch: DataFrame, physicians: DataFrame, agency_id: str, a
     return out.drop("_key", "_in_batch", "_is_new", "_b_name", "_b_npi", "_b_specialty")
 
 
+def storage_key(table: str) -> Column:
+    """The key by which a stored table is split into buckets; merges leave it as it is."""
+    return {
+        "patients": stored_patient_key(F.col("mrn"), F.col("name")),
+        "physicians": F.coalesce(physician_key(clean_text(F.col("npi")), clean_text(F.col("name"))), F.col("physician_id")),
+        "care_orders": F.coalesce("order_number", "order_id"),
+        "order_documents": F.col("order_id"),
+    }[table]
+
+
 def patient_ids(patients: DataFrame, agency_id: str) -> DataFrame:
     """``key, id`` of an agency's stored patients; the smallest id of those that share a key."""
     return patients.where(F.col("agency_id") == agency_id).groupBy(
@@ -252,21 +262,24 @@ def document_candidates(batch: DataFrame, files: DataFrame) -> DataFrame:
     return last_per_key(j, ["order_number"], ["attached_path", "order_type", "meta_name", "size_bytes", "checksum"])
 
 
-def upsert_documents(candidates: DataFrame, orders: DataFrame, documents: DataFrame, agency_id: str) -> DataFrame:
-    """One document per order with size and SHA-256; ``rewritten`` when new or the checksum changed."""
+def with_order_ids(candidates: DataFrame, orders: DataFrame, agency_id: str) -> DataFrame:
+    """Document candidates with the id of their stored order, or the one that a new order gets."""
+    stored = orders.where(F.col("agency_id") == F.lit(agency_id)).select("order_number", "order_id")
+    return candidates.join(stored, "order_number", "left").withColumn(
+        "order_id", F.coalesce("order_id", entity_id("order", F.lit(agency_id), F.col("order_number"))))
+
+
+def upsert_documents(candidates: DataFrame, documents: DataFrame) -> DataFrame:
+    """One document per order (see ``with_order_ids``) with size and SHA-256; ``rewritten`` when new or the checksum changed."""
     from carelake.operators.readmodel import latest_document
     name = F.substring_index(F.col("attached_path"), "/", -1)
-    stored_ids = orders.where(F.col("agency_id") == F.lit(agency_id)).select(
-        F.col("order_number"), F.col("order_id"))
     latest = latest_document(documents).select("order_id", F.col("checksum").alias("_old"))
-    c = candidates.join(stored_ids, "order_number", "left").join(latest, "order_id", "left")
-    return c.select(
+    return candidates.join(latest, "order_id", "left").select(
         "order_number",
         F.coalesce("meta_name", "order_type", name).alias("document_name"),
         name.alias("file_name"), "size_bytes", "checksum", F.lit(True).alias("has_content"),
         (F.col("_old").isNull() | (F.col("_old") != F.col("checksum"))).alias("rewritten"),
-        F.coalesce("order_id", entity_id("order", F.lit(agency_id), F.col("order_number"))).alias("order_id"),
-        "attached_path",
+        "order_id", "attached_path",
     )
 
 

@@ -414,23 +414,21 @@ def recent_runs(runs: DataFrame, agency_id: str | None = None, k: int = 10) -> D
 
 
 def resolve_tenant(agencies: DataFrame, runs: DataFrame, name: str | None = None) -> DataFrame:
-    """At most one agency: the configured one, else the latest run's (if that agency exists), else the
-    most recently updated one. Each tier is a top-1 pick; the first non-empty tier wins."""
-    cols = ["agency_id", "name"]
-    tiers = []
-    if name is not None and name.strip():
-        tiers.append(agencies.where(F.lower(F.trim("name")) == F.lit(name.strip().lower()))
-                     .orderBy("agency_id").limit(1).select(*cols, F.lit("configured").alias("source"),
-                                                           F.lit(1).alias("_p")))
-    latest = runs.orderBy(F.col("run_at").desc(), F.col("import_run_id").desc()).limit(1).select("agency_id")
-    tiers.append(latest.join(agencies.select(*cols), "agency_id").select(*cols, F.lit("latest_run").alias("source"),
-                                                                        F.lit(2).alias("_p")))
-    tiers.append(agencies.orderBy(F.col("updated_at").desc(), F.col("agency_id").asc()).limit(1)
-                 .select(*cols, F.lit("latest_updated").alias("source"), F.lit(3).alias("_p")))
-    u = tiers[0]
-    for t in tiers[1:]:
-        u = u.unionByName(t)
-    return u.orderBy("_p").limit(1).select("agency_id", "name", "source")
+    """At most one agency: the one called ``name``, else the latest run's, else the most recently updated one.
+
+    The latest run decides even if its agency isn't stored; the agency is then called
+    ``name`` too, or has no name. A run with a blank agency doesn't count.
+    """
+    given = (name or "").strip()
+    called = agencies.where(F.lower(F.trim("name")) == F.lit(given.lower())).where(F.lit(bool(given))).orderBy("agency_id")
+    latest = runs.orderBy(F.col("run_at").desc_nulls_last(), F.col("import_run_id").desc()).limit(1).where("trim(agency_id) <> ''")
+    # Both sides are few: one row, and the agencies.
+    of_run = latest.select("agency_id").join(agencies.select("agency_id", "name", F.lit(True).alias("stored")), "agency_id", "left")
+    of_run = of_run.withColumn("name", F.when(F.col("stored"), F.col("name")).otherwise(F.lit(given or None)))
+    updated = agencies.orderBy(F.col("updated_at").desc_nulls_last(), "agency_id")
+    tiers = [df.limit(1).select("agency_id", "name", F.lit(source).alias("source"), F.lit(tier).alias("tier"))
+             for tier, (source, df) in enumerate({"configured": called, "latest_run": of_run, "latest_updated": updated}.items())]
+    return tiers[0].unionByName(tiers[1]).unionByName(tiers[2]).orderBy("tier").limit(1).drop("tier")
 
 
 def import_reconciliation(runs: DataFrame, as_of: _dt.datetime) -> DataFrame:

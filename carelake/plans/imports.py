@@ -1,7 +1,8 @@
 """Order import: normalize, validate, attach, enrich, merge entities, audit, ledger.
 
 One lazy plan builds the enriched batch; it is checkpointed once because the
-merges, the results and the audit all read it. Entity tables are staged into
+merges, the results and the audit all read it. Merges read and rewrite only the
+buckets of the entity tables that the batch has keys in. These are staged into
 new folders and committed together at the end, so a replayed run id writes
 nothing and an interrupted run leaves the previous version in place.
 """
@@ -26,7 +27,7 @@ from carelake.operators import providers as PR
 from carelake.operators.keys import patient_key
 from carelake.operators.readmodel import resolve_tenant
 from carelake.session import checkpoint, new_run_folder
-from carelake.sources.store import EntityStore
+from carelake.sources.store import EntityStore, StagedBuckets
 from carelake.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -44,8 +45,12 @@ class ImportOutcome:
 
 def default_agency_name(spark: SparkSession, root: str) -> str:
     """The agency of the latest run, else the most recently updated one."""
-    row = resolve_tenant(read_table(spark, root, "agencies"), read_table(spark, root, "import_runs")).collect()
-    return row[0].name if row else "Default Agency"
+    agencies = read_table(spark, root, "agencies")
+    row = resolve_tenant(agencies, read_table(spark, root, "import_runs")).collect()
+    if row and row[0].name is None:
+        # The latest run's agency isn't stored, so it has no name to import under.
+        row = resolve_tenant(agencies, read_table(spark, root, "import_runs").limit(0)).collect()
+    return row[0].name if row and row[0].name else "Default Agency"
 
 
 def enriched_batch(spark: SparkSession, root: str, export_rows: DataFrame | None = None, strict: bool = False,
@@ -84,6 +89,7 @@ def run_order_import(spark: SparkSession, root: str, store: EntityStore | None =
         return ImportOutcome(res, store, run_id, "")
 
     t0 = time.perf_counter()
+    version = store.version()
     tenants, chosen = E.upsert_tenants(store.read("agencies"), agency, operator_email, as_of)
     agency_id = chosen.collect()[0].agency_id  # one row: the resolved agency
     cache = PR.ProviderCache(spark, f"{store.base}/provider_cache")
@@ -92,7 +98,7 @@ def run_order_import(spark: SparkSession, root: str, store: EntityStore | None =
     accepted = batch.where("accepted")
     people = accepted if strict else batch
 
-    staged: dict[str, str] = {}
+    staged: dict[str, str | StagedBuckets] = {}
     started = time.perf_counter()
 
     def stage(table: str, df: DataFrame) -> str:
@@ -101,38 +107,44 @@ def run_order_import(spark: SparkSession, root: str, store: EntityStore | None =
         log.info("run %s: wrote %s in %.2fs", run_id, table, time.perf_counter() - t)
         return path
 
+    def merged(table: str, df: DataFrame) -> DataFrame:
+        """Stage the buckets that the batch has touched, and read them back."""
+        t = time.perf_counter()
+        staged[table] = store.stage_buckets(table, df, E.storage_key(table), run_id)
+        log.info("run %s: merged %s in %.2fs", run_id, table, time.perf_counter() - t)
+        return staged[table].rows.drop("bucket")
+
     staged["agencies"] = stage("agencies", tenants.where(F.col("kind") == "agency").select(
         "agency_id", "name", "created_at", "updated_at"))
     staged["users"] = stage("users", tenants.where(F.col("kind") == "user").drop("kind"))
-    patients = E.upsert_patients(people, store.read("patients"), agency_id, as_of)
-    staged["patients"] = stage("patients", patients)
-    physicians = E.upsert_physicians(people, store.read("physicians"), agency_id, as_of, insert_only=strict)
-    staged["physicians"] = stage("physicians", physicians)
+    stored = store.read_for("patients", people.select(patient_key(F.col("mrn"), F.col("patient_name"))))
+    patients = merged("patients", E.upsert_patients(people, stored, agency_id, as_of))
+    stored = store.read_for("physicians", people.where("physician_name is not null").select(
+        E.physician_key(F.col("npi"), F.col("physician_name"))))
+    physicians = merged("physicians", E.upsert_physicians(people, stored, agency_id, as_of, insert_only=strict))
 
-    stored_orders = store.read("care_orders")
+    stored_orders = store.read_for("care_orders", accepted.where("order_number is not null").select("order_number"))
     doc_files = read_table(spark, root, "document_files")
     cands = E.document_candidates(accepted, doc_files)
-    new_docs = checkpoint(E.upsert_documents(cands, stored_orders, store.read("order_documents"), agency_id))
-    orders = E.upsert_orders(accepted, stored_orders, agency_id, run_id, as_of,
-                             patients=spark.read.parquet(staged["patients"]),
-                             physicians=spark.read.parquet(staged["physicians"]))
+    claimed = checkpoint(E.with_order_ids(cands, stored_orders, agency_id))
+    old_docs = store.read_for("order_documents", claimed.select("order_id"))
+    new_docs = checkpoint(E.upsert_documents(claimed, old_docs))
+    orders = E.upsert_orders(accepted, stored_orders, agency_id, run_id, as_of, patients=patients, physicians=physicians)
     orders = orders.withColumn("import_run_id", F.when(
         F.col("import_run_id") == run_id, E.ledger_id(run_id, F.col("source_file_name"))).otherwise(F.col("import_run_id")))
-    staged["care_orders"] = stage("care_orders", E.flag_documents(orders, new_docs))
+    orders = merged("care_orders", E.flag_documents(orders, new_docs))
 
     # Unchanged documents keep their rows and bytes.
     doc_rows = new_docs.where("rewritten").select(
         entity_id("document", None, F.col("order_id")).alias("document_id"), "order_id", "document_name", "file_name",
         "size_bytes", "checksum", "has_content", F.lit(None).cast("string").alias("content_b64"),
         F.lit(as_of).cast("timestamp").alias("created_at"), F.lit(as_of).cast("timestamp").alias("updated_at"))
-    old_docs = store.read("order_documents")
     docs = old_docs.join(doc_rows.select("order_id"), "order_id", "left_anti").unionByName(
         doc_rows, allowMissingColumns=True)
-    staged["order_documents"] = stage("order_documents", docs)
+    merged("order_documents", docs)
     staged["document_bytes"] = stage("document_bytes", E.changed_bytes(new_docs, doc_files, store.read("document_bytes")))
 
-    results = sync_results(batch, spark.read.parquet(staged["care_orders"]), spark.read.parquet(staged["patients"]),
-                           spark.read.parquet(staged["physicians"]), agency_id, strict)
+    results = sync_results(batch, orders, patients, physicians, agency_id, strict)
     staged["results"] = stage("results", results.withColumn("import_run_id", F.lit(run_id)))
     res = spark.read.parquet(staged["results"]).drop("import_run_id")
     rows = export_rows if export_rows is not None else read_table(spark, root, "export_rows")
@@ -146,8 +158,7 @@ def run_order_import(spark: SparkSession, root: str, store: EntityStore | None =
     if strict:
         prior = store.read("episodes")
         staged["episodes"] = stage("episodes", E.insert_episodes(accepted, prior))
-    audit = E.audit_completeness(spark.read.parquet(staged["care_orders"]).where(
-        F.col("import_run_id").startswith(run_id + ":")))
+    audit = E.audit_completeness(orders.where(F.col("import_run_id").startswith(run_id + ":")))
     staged["audit"] = stage("audit", audit)
     summary = res.agg(F.count("*").alias("total"), F.count_if("is_valid").alias("valid"),
                       F.count_if(~F.col("is_valid")).alias("invalid"),
@@ -158,7 +169,7 @@ def run_order_import(spark: SparkSession, root: str, store: EntityStore | None =
     cache.refresh(PR.match_physicians(PR.distinct_physicians(batch),
                                       PR.flatten_registry(read_table(spark, root, "registry_responses"))))
     log.info("run %s: refreshed the provider cache in %.2fs", run_id, time.perf_counter() - t0)
-    store.commit(run_id, staged, as_of)
+    store.commit(run_id, staged, as_of, after=version)
     log.info("run %s: committed %d tables in %.2fs", run_id, len(staged), time.perf_counter() - started)
     return ImportOutcome(res, store, run_id, agency_id)
 

@@ -187,20 +187,22 @@ def import_profile_exports(spark: SparkSession, root: str, agency: str | None =
     from carelake.plans.imports import default_agency_name
     as_of = as_of or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     store = store or EntityStore(spark, new_run_folder(spark, "warehouse"), seed_root=root)
-    run_id = f"profiles-{uuid.uuid4().hex}"
+    run_id, version = f"profiles-{uuid.uuid4().hex}", store.version()
     tenants, chosen = E.upsert_tenants(store.read("agencies"), agency or default_agency_name(spark, root),
                                        "operator@intake.local", as_of)
     agency_id = chosen.collect()[0].agency_id  # one row: the resolved agency
     rows = checkpoint(_overlaid(spark, root))
     batch = _profile_batch(rows).withColumn("profile_extracted_at", parse_any_timestamp("profile_extracted_at"))
-    patients = E.upsert_profiles(batch, store.read("patients"), agency_id, as_of)
+    stored = store.read_for("patients", batch.select(patient_key(F.col("mrn"), F.col("name"))))
+    patients = E.upsert_profiles(batch, stored, agency_id, as_of)
     phys = rows.where(F.col("primary_physician").isNotNull()).select(
         F.col("primary_physician").alias("physician_name"), F.lit(None).cast("string").alias("npi"),
         *E.ARRIVAL)
-    physicians = E.upsert_physicians(phys, store.read("physicians"), agency_id, as_of, set_specialty=False)
-    staged = {"patients": store.stage("patients", patients, run_id),
-              "physicians": store.stage("physicians", physicians, run_id)}
-    merged = spark.read.parquet(staged["patients"]).where(F.col("agency_id") == agency_id)
+    stored = store.read_for("physicians", phys.select(E.physician_key(F.col("npi"), F.col("physician_name"))))
+    physicians = E.upsert_physicians(phys, stored, agency_id, as_of, set_specialty=False)
+    staged = {"patients": store.stage_buckets("patients", patients, E.storage_key("patients"), run_id),
+              "physicians": store.stage_buckets("physicians", physicians, E.storage_key("physicians"), run_id)}
+    merged = staged["patients"].rows.where(F.col("agency_id") == agency_id)
     ids = merged.groupBy(E.stored_patient_key(F.col("mrn"), F.col("name")).alias("_k")).agg(
         F.min("patient_id").alias("patient_id"))
     res = rows.select("source_file", "source_row", F.coalesce("mrn", "patient_name").alias("result_key"),
@@ -213,7 +215,7 @@ def import_profile_exports(spark: SparkSession, root: str, agency: str | None =
     staged["raw_rows"] = store.stage("raw_rows", E.append_raw_rows(done, read_table(spark, root, "export_rows"), run_id), run_id)
     staged["import_runs"] = store.stage("import_runs", E.record_import_runs(
         done, store.read("import_runs"), agency_id, run_id, as_of, workflow="patient-profile-export"), run_id)
-    store.commit(run_id, staged, as_of)
+    store.commit(run_id, staged, as_of, after=version)
     return spark.read.parquet(staged["profile_results"]).drop("import_run_id")
 
 
@@ -230,7 +232,7 @@ def import_profiles_from_pages(spark: SparkSession, root: str, agency: str | Non
     from carelake.plans.imports import default_agency_name
     as_of = as_of or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     store = store or EntityStore(spark, new_run_folder(spark, "warehouse"), seed_root=root)
-    run_id = f"pages-{uuid.uuid4().hex}"
+    run_id, version = f"pages-{uuid.uuid4().hex}", store.version()
     pages = PG.extract_profile_fields(_pages(spark, root, "profile")).withColumn("_path", F.regexp_extract("url", PROFILE_PATH, 1))
     sidecars = PF.read_profile_artifacts(read_table(spark, root, "profile_artifacts"))
     shared = [c for c in pages.columns if c in sidecars.columns]
@@ -250,9 +252,12 @@ def import_profiles_from_pages(spark: SparkSession, root: str, agency: str | Non
     batch = merged.withColumnRenamed("patient_name", "name").withColumns({
         "source_file": F.col("merge_key"), "source_row": F.lit(0).cast("bigint"),
         "file_modified_at": F.lit(as_of).cast("timestamp")})
-    path = store.stage("patients", E.upsert_profiles(batch, store.read("patients"), agency_id, as_of), run_id)
-    store.commit(run_id, {"patients": path}, as_of)
-    return spark.read.parquet(path)
+    batch = checkpoint(batch)
+    stored = store.read_for("patients", batch.select(patient_key(F.col("mrn"), F.col("name"))))
+    patients = E.upsert_profiles(batch, stored, agency_id, as_of)
+    store.commit(run_id, {"patients": store.stage_buckets("patients", patients, E.storage_key("patients"), run_id)},
+                 as_of, after=version)
+    return store.read("patients")
 
 
 def _history(spark: SparkSession, root: str) -> DataFrame:

@@ -451,9 +451,10 @@ FROM ({_HAYSTACK_SQL}) WHERE contains(haystack, 'cms')
 
 RESOLVE_TENANT_SQL = """
 WITH lr AS (
-  SELECT a.agency_id, a.name, 'latest_run' AS source, 2 AS p
+  SELECT r.agency_id, a.name, 'latest_run' AS source, 2 AS p
   FROM (SELECT agency_id FROM import_runs ORDER BY run_at DESC, import_run_id DESC LIMIT 1) r
-  JOIN agencies a ON r.agency_id = a.agency_id
+  LEFT JOIN agencies a ON r.agency_id = a.agency_id
+  WHERE trim(r.agency_id) <> ''
 ),
 lu AS (
   SELECT agency_id, name, 'latest_updated' AS source, 3 AS p FROM agencies

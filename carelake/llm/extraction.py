@@ -12,28 +12,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelake.llm.columns import append_columns, texts_of
+from carelake.llm.columns import append_columns, texts_of, written
 from carelake.llm.urls import host_of
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*+|[^>]*)(?:>|\Z)""", re.S)
+# A quote only starts a quoted value right after an equals sign.
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)(?:>|\Z)""", re.S)
 _NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Their content is not markup; it ends at the first closing tag of the same name.
-RAW = frozenset("script style textarea title noscript iframe template svg math".split())
+RAW = frozenset("script style textarea title noscript iframe template svg annotation annotation-xml".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
-                   "strike strong sub sup time tt u var wbr br img".split())
+                   "strike strong sub sup time tt u var wbr br img button "
+                   "math mrow mi mo mn ms mtext mspace mstyle msup msub msubsup mfrac msqrt mroot mover munder munderover semantics".split())
+# They hold the text of an article itself: a doubtful name alone says nothing about them.
+TEXT_TAGS = INLINE | frozenset("p pre blockquote ul ol li dl dt dd table thead tbody tfoot tr td th caption figure figcaption".split())
+ADVERT_NAMES = frozenset("ad ads advert adverts advertisement sponsored".split())
 # An open element of the second kind ends where one of the first begins, unless a boundary lies between.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"),
         "option": ("option",)}
 BOUNDARY = frozenset("ul ol dl table menu select article section main aside body html td th".split())
-BOILERPLATE_TAGS = frozenset("nav footer aside button select dialog menu head object".split())
+BOILERPLATE_TAGS = frozenset("nav footer aside select dialog menu head object".split())
 # Elements of these names may be boilerplate, as forms may; how much text they hold decides.
 DOUBTFUL_NAMES = frozenset(
-    "ad ads advert adverts advertisement alert author banner breadcrumb breadcrumbs byline comment comments cookie cookies "
+    "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments cookie cookies "
     "consent discussion disqus feedback footer form header login masthead menu meta modal nav navbar navigation newsletter "
     "notice notices notification pager pagination popup promo promotion recommended related replies respond search share "
-    "sharing sidebar signup social sponsor sponsored subscribe tags toolbar widget".split())
+    "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 CONTENT_NAMES = frozenset("article body content entry main post story text".split())
 # Whole names that stand for what readers wrote, at any length.
 READER_NAMES = frozenset("comment comments comment-list commentlist comments-area comments-section comment-section disqus_thread".split())
@@ -52,6 +57,8 @@ class Page:
         self.parent, self.path, self.skip, self.weight = [-1], [""], [False], [1.0]
         # Whether it may be boilerplate, holds what readers wrote, belongs to the frame of the page, or is an article.
         self.doubtful, self.readers, self.frame, self.article = [False], [False], [False], [False]
+        # Whether only links can show that a doubtful element is boilerplate.
+        self.linked = [False]
         # Per block: element, text, characters in links and labels, and what parts it from the block before.
         self.blocks: list[tuple[int, str, int, str]] = []
         self._parse(html)
@@ -59,8 +66,14 @@ class Page:
         for element, text, links, _ in self.blocks:
             if not self.skip[element]:
                 self.plain[element] += max(0, len(text) - links)
+        whole = [0] * len(self.parent)
+        for element, text, _, _ in self.blocks:
+            whole[element] += len(text)
         for element in range(len(self.parent) - 1, 0, -1):
             self.plain[self.parent[element]] += self.plain[element]
+            whole[self.parent[element]] += whole[element]
+            if self.linked[element] and 2 * self.plain[element] > whole[element]:
+                self.doubtful[element] = False
 
     def _open(self, parent: int, tag: str, attributes: str, in_article: bool) -> int:
         found = [(k.lower(), v.strip("\"'").lower()) for k, v in _NAMES.findall(attributes)] if "=" in attributes else []
@@ -72,6 +85,7 @@ class Page:
             # The id of a paragraph or of a piece of text is a link target that tells its subject.
             judged = " ".join(v for k, v in found if k != "id" or (tag != "p" and tag not in INLINE))
         doubts = DOUBTFUL_NAMES.intersection(re.findall("[a-z]+", judged))
+        self.linked.append(tag in TEXT_TAGS and ADVERT_NAMES.isdisjoint(judged.split()))
         if in_article or not words.isdisjoint(("article", "entry", "post", "story")):
             doubts -= {"header"}
         self.doubtful.append(tag == "form" or bool(doubts))
@@ -89,11 +103,14 @@ class Page:
     def _parse(self, html: str) -> None:
         stack, parts, links, at, in_link, articles = [("", 0)], [], 0, 0, 0, 0
         lower, gap = None, "\n"
+        # How many elements of each tag are open, and whether the block has text outside buttons.
+        open_tags, in_button, bare = Counter(), 0, False
 
         def close_block(within: bool = False):
             """End a block; ``within`` a line of text, the next one goes on with it."""
-            nonlocal parts, links, gap
-            raw = unescape("".join(parts))
+            nonlocal parts, links, gap, bare
+            # A button within a sentence belongs to it; buttons alone are controls.
+            raw = unescape("".join(parts)) if bare else ""
             text = " ".join(raw.split())
             if text:
                 self.blocks.append((stack[-1][1], text, links, " " if gap == "" and raw[0].isspace() else gap))
@@ -102,16 +119,19 @@ class Page:
                 gap = " "
             if not within:
                 gap = "\n"
-            parts, links = [], 0
+            parts, links, bare = [], 0, False
 
         def pop_to(depth: int):
             nonlocal in_link, articles
             for tag, _ in stack[depth:]:
                 in_link = 0 if tag in ("a", "label") else in_link
                 articles -= tag in ("article", "main")
+                open_tags[tag] -= 1
             del stack[depth:]
 
         def last_open(tags, limits=frozenset()) -> int:
+            if not any(open_tags[tag] for tag in tags):
+                return 0  # without a walk over all that is open, however deep a broken page is
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth][0] in tags:
                     return depth
@@ -123,6 +143,7 @@ class Page:
             if match.start() > at:
                 parts.append(html[at:match.start()])
                 links += (match.start() - at) * (in_link > 0)
+                bare = bare or not in_button and not html[at:match.start()].isspace()
             at = match.end()
             closing, tag, attributes = match.groups()
             if not tag:
@@ -133,6 +154,8 @@ class Page:
                     parts.append(" ")
                 elif tag in ("a", "label"):
                     in_link = 0 if closing else 1
+                elif tag == "button":
+                    in_button = 0 if closing else 1
                 if not attributes or tag in VOID or "=" not in attributes:
                     if not closing or not last_open((tag,), BOUNDARY):
                         continue
@@ -158,13 +181,16 @@ class Page:
                 if (self.skip[element] or self.doubtful[element]) and not self.skip[stack[-1][1]]:
                     close_block(True)
                     stack.append((tag, element))
+                    open_tags[tag] += 1
                 continue
             close_block()
             if depth := last_open(("p",), BOUNDARY) or last_open(ENDS.get(tag, ()), BOUNDARY - {"td", "th"}):
                 pop_to(depth)
             stack.append((tag, self._open(stack[-1][1], tag, attributes, articles > 0)))
+            open_tags[tag] += 1
             articles += tag in ("article", "main")
         parts.append(html[at:])
+        bare = bare or not in_button
         close_block()
 
     def best(self) -> int:
@@ -281,20 +307,29 @@ def host_paths(pages: DataFrame) -> DataFrame:
     return totals.groupBy("host").agg(F.max(F.struct("votes", "size", "path"))["path"].alias("path"))
 
 
-def extract_text(pages: DataFrame, parts: int = 64) -> DataFrame:
+def extract_text(pages: DataFrame, parts: int = 64, broadcast_hosts: int = 200_000) -> DataFrame:
     """``pages`` with ``text``, the main text of their ``html``, and ``n_chars``, its length in code points.
 
     White space within a block becomes one space, blocks are joined by line ends. Menus,
     headers, footers, side bars, notices, adverts, forms, scripts and reader comments are
-    left out; names and forms alone don't make an element one of these if it holds much text. The text is taken from the place that the host's pages agree on (see
-    ``host_paths``); a page without that place gives the text of its own best part. A null
-    or empty page has an empty text. Columns of these names are replaced. The pages of
-    a host are joined with its path in ``parts`` parts, so a very large host is no single task.
+    left out; names and forms alone don't make an element one of these if it holds much
+    text, and paragraphs, lists and tables go by their names only if they are mostly links.
+    The text is taken from the place that the host's pages agree on (see ``host_paths``);
+    a page without that place gives the text of its own best part. A null or empty page
+    has an empty text. Columns of these names are replaced.
+
+    Pages stay where they are while there are at most ``broadcast_hosts`` hosts. With
+    more, the pages of a host meet its path in ``parts`` parts, so a very large host is
+    no single task.
     """
-    paths = host_paths(pages).select(F.col("host").alias("_host"), F.col("path").alias("_path"),
-                                     F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("_part"))
-    part = F.pmod(F.xxhash64("url", F.length("html")), F.lit(parts))
-    placed = pages.join(paths, (host_of(F.col("url")) == F.col("_host")) & (part == F.col("_part")), "left")
+    paths = written(host_paths(pages).select(F.col("host").alias("_host"), F.col("path").alias("_path")), "host-paths")
+    host = host_of(F.col("url"))
+    if paths.count() <= broadcast_hosts:
+        placed = pages.join(F.broadcast(paths), host == F.col("_host"), "left")
+    else:
+        split = paths.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        part = F.pmod(F.xxhash64("url", F.length("html")), F.lit(parts))
+        placed = pages.join(split, (host == F.col("_host")) & (part == F.col("_part")), "left").drop("_part")
 
     def start():
         def compute(batch):
@@ -303,4 +338,4 @@ def extract_text(pages: DataFrame, parts: int = 64) -> DataFrame:
         return compute
 
     return append_columns(placed, T.StructType([
-        T.StructField("text", T.StringType()), T.StructField("n_chars", T.LongType())]), start).drop("_host", "_path", "_part")
+        T.StructField("text", T.StringType()), T.StructField("n_chars", T.LongType())]), start).drop("_host", "_path")

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -150,3 +151,29 @@ def test_names_and_forms_alone_drop_no_articles(html, text):
 def test_headline_and_lead_above_the_body_are_kept(spark, html):
     pages = spark.createDataFrame([("http://h.example/1", html), ("http://h.example/2", html)], "url string, html string")
     assert {r.text for r in extraction.extract_text(pages).collect()} == {f"Headline\nLead.\n{PLAIN}"}
+
+
+@pytest.mark.parametrize("html, text", [
+    ("<table><tr><td>Moby Dick</td><td class='author'>Melville</td></tr></table>", "Moby Dick\nMelville"),
+    ("<p class='share-price'>Shares rose 3% to $41.</p>", "Shares rose 3% to $41."),
+    ("<ul class='search-tips'><li>Use quotes</li></ul>", "Use quotes"),
+    ("<ul class='share-links'><li><a href='/x'>Share this</a></li></ul><p class=ad>Buy now</p>", ""),
+    ("<p title=it's>Hello there</p><p>We don't know</p>", "Hello there\nWe don't know"),
+    ("<p title='a > b' data-x = \"c > d\">In quotes</p>", "In quotes"),
+    ("<p>So <math><mi>E</mi><mo>=</mo><msup><mi>mc</mi><mn>2</mn></msup><annotation>mc^2</annotation></math> holds</p>", "So E=mc2 holds"),
+    ("<p>Press <button>OK</button> now</p><button>Share</button><div><button type='x'>Like</button></div>", "Press OK now"),
+])
+def test_short_parts_of_an_article_are_kept(html, text):
+    assert extraction.Page(f"<body><article>{BODY}{html}</article></body>").text(None) == f"{PLAIN}\n{text}".strip()
+
+
+def test_open_elements_take_linear_time():
+    start = time.process_time()
+    assert extraction.Page("<div>" * 100_000 + BODY + "<li>x" * 20_000).text(None).startswith(PLAIN)
+    assert time.process_time() - start < 20
+
+
+def test_many_hosts_give_the_same_text(spark, smallest):
+    pages = read_table(spark, smallest, "pages")
+    few, many = (sorted((r.page_id, r.text) for r in extraction.extract_text(pages, broadcast_hosts=n).collect()) for n in (10**6, 0))
+    assert few == many

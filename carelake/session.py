@@ -27,6 +27,9 @@ def build_session(master: str | None = None, app_name: str = "carelake", shuffle
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        # State of streams lies on disk, so it may outgrow the memory of the executors.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         # Checkpoint files of a job are removed once their DataFrames are no longer referenced.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }

@@ -63,6 +63,9 @@ class _Counter:
         of_word = np.fromiter((xxhash.xxh64_intdigest(w, self.seed) for w in self.ids), np.uint64, len(self.ids))
         hashes, inside = of_word[ids], ids > 0
         if self.words_due:
+            # The number of words travels as a phrase of none.
+            yield pa.RecordBatch.from_arrays([pa.array([self.lang]), pa.array([""]), pa.array([0], pa.int32()), pa.array([0], pa.int32()),
+                                              pa.array([int(inside.sum())])], ["lang", "phrase", "size", "hash", "n"])
             yield self._batch(ids, np.flatnonzero(inside), 1, hashes, vocabulary)
         for size in range(2, self.longest + 1):
             n = len(hashes) - 1
@@ -131,15 +134,14 @@ def _bit_table(hashes: DataFrame, bits: int) -> np.ndarray:
     return table
 
 
-def _frequent(found: DataFrame, longest: int, reached: Broadcast) -> DataFrame:
-    """Counts without those of phrases that are parts of longer ones and haven't reached the threshold."""
+def _frequent(found: DataFrame, reached: Broadcast) -> DataFrame:
+    """Counts without those of phrases that haven't reached the threshold."""
     def run(batches):
         marks = _Marks(np.frombuffer(zlib.decompress(reached.value), np.uint8))
         for batch in batches:
-            hashes = batch.column("hash").to_numpy().view(np.uint32).astype(np.uint64)
-            yield batch.filter(pa.array(marks.has(hashes) | (batch.column("size").to_numpy() == longest)))
+            yield batch.filter(pa.array(marks.has(batch.column("hash").to_numpy().view(np.uint32).astype(np.uint64))))
 
-    return found.mapInArrow(run, COUNTED)
+    return found.where("size > 0").mapInArrow(run, COUNTED)
 
 
 def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, shards: int = 2, bits: int = 26) -> DataFrame:
@@ -152,9 +154,9 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, shards: in
     full cycle from there, while shorter ones still run. A phrase can't be frequent
     unless its parts are, so none is missed.
 
-    Which parts have reached the threshold is found from sums by hash and sent to the
+    Which phrases have reached the threshold is found from sums by hash and sent to the
     tasks as two tables of ``2**bits`` bits. Clashes of hashes only start a phrase too
-    early; its counts stay exact. With more than about ``2**bits / 4`` frequent parts
+    early; its counts stay exact. With more than about ``2**bits / 4`` frequent phrases
     the tables let most phrases through, so raise ``bits`` for larger corpora.
 
     ``docs`` has ``lang`` (null counts as ``und``) and ``text`` (null: empty); other columns are ignored.
@@ -177,19 +179,18 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, shards: in
         found = written(_scan(texts.where(shard == (step - 1) % shards), longest, sent[-1], sent[ended],
                               words_due=step <= shards), "phrases", compression="zstd")
         counted.append(found)
-        if step > shards * (longest - 1):
-            reached.append(reached[-1])  # only the longest phrases are left, and they are parts of nothing
-            continue
-        parts = found.where(F.col("size") < longest).select("hash", "n")
+        sizes = found.where("size > 0").select("size", "hash", "n")
         if open_parts is not None:
-            parts = parts.unionByName(open_parts)
-        sums = written(parts.groupBy("hash").agg(F.sum("n").alias("n")), "parts", compression="zstd")
-        open_parts = sums.where(F.col("n") < least)
+            sizes = sizes.unionByName(open_parts)
+        sums = written(sizes.groupBy("size", "hash").agg(F.sum("n").alias("n")), "parts", compression="zstd")
+        # By now all phrases of some sizes have had their cycle.
+        open_parts = sums.where((F.col("n") < least) & (F.col("size") * shards > step))
         reached.append(reached[-1] | _bit_table(sums.where(F.col("n") >= least), bits))
-    every = functools.reduce(DataFrame.unionByName, counted)
-    words = every.where("size = 1").groupBy("lang", F.lit("").alias("phrase"), F.lit(0).alias("size")).agg(F.sum("n").alias("n"))
+    words = functools.reduce(DataFrame.unionByName, counted[:shards]).where("size = 0").groupBy("lang", "phrase", "size").agg(
+        F.sum("n").alias("n"))
     marks = spark.sparkContext.broadcast(zlib.compress(reached[-1].tobytes(), 1))
-    frequent = _frequent(every, longest, marks).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
+    frequent = _frequent(functools.reduce(DataFrame.unionByName, counted), marks).groupBy("lang", "phrase", "size").agg(
+        F.sum("n").alias("n"))
     return words.unionByName(frequent.where(F.col("n") >= least))
 
 

@@ -129,6 +129,23 @@ def backfill_from_history(flat_orders: DataFrame, consolidated: DataFrame,
                   *["_q_" + c for c in pfields])
 
 
+def fill_document_names(orders: DataFrame) -> DataFrame:
+    """Flat orders whose document had no name get the order type that the backfill has found."""
+    return orders.withColumn("document_name", F.coalesce(display_clean("document_name"), "order_type"))
+
+
+def backfill_patients(patients: DataFrame, consolidated: DataFrame) -> DataFrame:
+    """Fill blank fields of flat-file patients from the history of their lower-cased (name, MRN).
+
+    Patients keep their exact name and MRN, so several spellings share one history.
+    """
+    fields = [f for f in patients.columns if f in PATIENT_GRAIN_FIELDS and f in consolidated.columns]
+    known = consolidated.where("grain = 'patient'").select(
+        F.col("name_key").alias("_name"), F.col("mrn_key").alias("_mrn"), F.struct(*fields).alias("_known"))
+    joined = patients.join(known, F.lower("patient_name").eqNullSafe(F.col("_name")) & F.lower("mrn").eqNullSafe(F.col("_mrn")), "left")
+    return joined.withColumns({f: F.coalesce(display_clean(f), F.col("_known")[f]) for f in fields}).drop("_name", "_mrn", "_known")
+
+
 def flat_dashboard(patients: DataFrame, orders: DataFrame) -> DataFrame:
     """Patient read model from flat files: consolidated patients with derived-order counts.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions.dates import normalize_date
 from carelake.functions.text import clean_text, safe_name, strip_ws
-from carelake.operators.entities import normalize_pairs
+from carelake.operators.entities import PAIR_LABEL_LIMIT, PAIR_LIMIT, PAIR_VALUE_LIMIT, normalize_pairs
 from carelake.operators.keys import spread_null_key
 from carelake.operators.pages import extract_profile_fields
 from carelake.session import checkpoint
@@ -147,3 +147,27 @@ def merge_profiles(overlaid: DataFrame, fields: tuple[str, ...] = PROFILE_FIELDS
     keyed = overlaid.withColumn("merge_key", key)
     return keyed.groupBy("merge_key").agg(*[first_non_null(f, order).alias(f) for f in fields],
                                           F.count("*").alias("rows"))
+
+
+def pairs_from_json(text: Column) -> Column:
+    """Label/value pairs of JSON text: a list of ``{"label", "value"}`` objects, of ``[label, value]`` lists, or of both.
+
+    Entries of another kind are dropped, as are pairs with a blank label or value. Lengths and
+    number are limited as in the stored profiles. Text that is no JSON list gives no pairs.
+    """
+    entries = F.try_variant_get(F.try_parse_json(text), "$", "array<variant>")
+
+    def part(entry: Column, name: str, place: int) -> Column:
+        return clean_text(F.coalesce(F.try_variant_get(entry, f"$.{name}", "string"), F.try_variant_get(entry, f"$[{place}]", "string")))
+
+    pairs = F.transform(entries, lambda e: F.struct(part(e, "label", 0).alias("label"), part(e, "value", 1).alias("value")))
+    kept = F.slice(F.filter(pairs, lambda p: p["label"].isNotNull() & p["value"].isNotNull()), 1, PAIR_LIMIT)
+    return F.transform(kept, lambda p: F.struct(F.substring(p["label"], 1, PAIR_LABEL_LIMIT).alias("label"),
+                                                F.substring(p["value"], 1, PAIR_VALUE_LIMIT).alias("value")))
+
+
+def list_pairs(profiles: DataFrame, column: str = "pairs_json") -> DataFrame:
+    """One row per pair of each profile's JSON text, with its position from 1; the other columns stay."""
+    others = [c for c in profiles.columns if c != column]
+    listed = profiles.select(*others, F.posexplode(pairs_from_json(F.col(column))).alias("_place", "_pair"))
+    return listed.select(*others, (F.col("_place") + 1).cast("bigint").alias("position"), "_pair.label", "_pair.value")

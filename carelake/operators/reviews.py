@@ -7,9 +7,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelake.functions.dates import parse_strict_us_date
-from carelake.functions.text import strip_ws
+from carelake.functions.dates import normalize_date, parse_strict_us_date
+from carelake.functions.text import clean_text, collapse_ws, strip_ws
 from carelake.operators.documents import extract_document_fields
+from carelake.operators.entities import last_per_key
 from carelake.operators.keys import patient_key
 
 STATE_FIELDS = ("order_type", "order_date", "document_status")
@@ -120,3 +121,49 @@ def entity_links(tables: dict[str, DataFrame]) -> DataFrame:
             total(F.lit(True)).alias("rows"), total(blank).alias("blank"), total(~blank & F.col("_found").isNull()).alias("orphans"),
             total(linked).alias("linked"), foreign.alias("other_agency")).select(F.lit(source).alias("relation"), "*")
     return reduce(DataFrame.unionByName, [check(*link) for link in ENTITY_LINKS])
+
+
+def status_durations(records: DataFrame) -> DataFrame:
+    """How long orders stay in each document status before they move to the next; open stays have none.
+
+    Consecutive records of an order with the same status are one stay. It lasts until the next
+    one begins; an order's last stay lasts until the newest of all exports.
+    """
+    named = records.select("order_number", "file_modified_at", "source_file", "source_row",
+                           F.lower(collapse_ws(F.col("metadata")["document_status"])).alias("status")).where(
+        "order_number is not null and status is not null")
+    past = Window.partitionBy("order_number").orderBy("file_modified_at", "source_file", "source_row")
+    begun = named.withColumn("_before", F.lag("status").over(past)).where(~F.col("status").eqNullSafe(F.col("_before")))
+    stays = begun.withColumns({"next_status": F.lead("status").over(past), "_until": F.lead("file_modified_at").over(past)})
+    newest = named.agg(F.max("file_modified_at").alias("_newest"))  # one row
+    lasted = stays.crossJoin(F.broadcast(newest)).withColumn("days", (
+        F.unix_micros(F.coalesce("_until", "_newest")) - F.unix_micros("file_modified_at")) / F.lit(86_400_000_000.0))
+    return lasted.groupBy("status", "next_status").agg(
+        F.count("*").alias("stays"), F.median("days").alias("median_days"), F.max("days").alias("max_days"))
+
+
+def reconcile_orders(records: DataFrame, orders: DataFrame) -> DataFrame:
+    """Every stored order, and every exported one that isn't stored, with the fields in which both sides differ.
+
+    ``records`` are the exported ones after the backfill from documents; the last one of an
+    order counts. Case, white space and the spelling of dates make no difference.
+    """
+    def plain(value: Column) -> Column:
+        return F.lower(collapse_ws(clean_text(value)))
+
+    exported = last_per_key(records.where("order_number is not null"), ["order_number"], ["order_type", "order_date", "physician_name"])
+    theirs = exported.select("order_number", F.struct("order_type", F.col("order_date").alias("ordered_date"), "physician_name").alias("_exported"))
+    ours = orders.select("order_number", "order_id", "agency_id", F.struct("order_type", "ordered_date", "physician_name").alias("_stored"))
+    both = ours.join(theirs, "order_number", "full_outer")
+
+    def compared(side: str, field: str) -> Column:
+        value = F.col(side)[field]
+        return plain(normalize_date(clean_text(value)) if field == "ordered_date" else value)
+
+    differing = [F.when(~compared("_stored", f).eqNullSafe(compared("_exported", f)), F.lit(f))
+                 for f in ("order_type", "ordered_date", "physician_name")]
+    met = F.col("order_id").isNotNull() & F.col("_exported").isNotNull()
+    listed = both.withColumn("differences", F.when(met, F.array_compact(F.array(*differing))).otherwise(F.array().cast("array<string>")))
+    outcome = F.when(F.col("order_id").isNull(), "missing").when(F.col("_exported").isNull(), "unexported").when(
+        F.size("differences") > 0, "differs").otherwise("equal")
+    return listed.select("order_number", "order_id", "agency_id", outcome.alias("outcome"), "differences")

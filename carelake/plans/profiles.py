@@ -286,9 +286,12 @@ def derive_flat_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backfill_from_history(spark: SparkSession, root: str) -> DataFrame:
-    """Flat orders with blanks filled from the consolidated history."""
-    out = H.backfill_from_history(_flat_orders(spark, root), H.consolidate_history(_history(spark, root)))
-    return out.drop("metadata", "_bound", "errors")
+    """Flat orders and patients (column ``kind``) with blanks filled from the consolidated history."""
+    # Both need the history at two grains; it is made once.
+    history = checkpoint(H.consolidate_history(_history(spark, root)))
+    orders = H.fill_document_names(H.backfill_from_history(_flat_orders(spark, root), history)).drop("metadata", "_bound", "errors")
+    patients = H.backfill_patients(H.consolidate_patients(_history(spark, root)), history)
+    return orders.withColumn("kind", F.lit("order")).unionByName(patients.withColumn("kind", F.lit("patient")), allowMissingColumns=True)
 
 
 def consolidate_patients(spark: SparkSession, root: str) -> DataFrame:

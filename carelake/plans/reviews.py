@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators import orders as O
 from carelake.operators import reviews as R
-from carelake.plans.orders import attached_records
+from carelake.plans.orders import attached_records, backfilled_records
 from carelake.sources.tables import read_table
 
 
@@ -34,3 +34,13 @@ def audit_entity_links(spark: SparkSession, root: str) -> DataFrame:
     """Blank, dangling and cross-agency references between the stored tables."""
     names = {side.split(".")[0] for link in R.ENTITY_LINKS for side in link[:2]}
     return R.entity_links({n: read_table(spark, root, n) for n in names})
+
+
+def status_durations(spark: SparkSession, root: str) -> DataFrame:
+    """How long orders wait in each document status, and how many still wait."""
+    return R.status_durations(O.order_records(read_table(spark, root, "export_rows")))
+
+
+def reconcile_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Stored orders beside the exports they came from: what is missing, unexported or different."""
+    return R.reconcile_orders(backfilled_records(spark, root), read_table(spark, root, "care_orders"))

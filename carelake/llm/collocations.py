@@ -134,14 +134,14 @@ def _bit_table(hashes: DataFrame, bits: int) -> np.ndarray:
     return table
 
 
-def _frequent(found: DataFrame, reached: Broadcast) -> DataFrame:
+def _frequent(found: DataFrame, reached: np.ndarray) -> DataFrame:
     """Counts without those of phrases that haven't reached the threshold."""
-    def run(batches):
-        marks = _Marks(np.frombuffer(zlib.decompress(reached.value), np.uint8))
-        for batch in batches:
-            yield batch.filter(pa.array(marks.has(batch.column("hash").to_numpy().view(np.uint32).astype(np.uint64))))
-
-    return found.where("size > 0").mapInArrow(run, COUNTED)
+    # The table travels as rows of 2**15 bits each, so the test of a bit is a lookup within Spark.
+    marks = pa.ListArray.from_arrays(pa.array(range(0, len(reached) // 8 + 1, 512), pa.int32()), pa.array(reached.view(np.int64)))
+    blocks = found.sparkSession.createDataFrame(pa.table({"block": pa.array(range(len(marks)), pa.int64()), "marks": marks}))
+    rows = found.where("size > 0").withColumn("at", F.col("hash").cast("long").bitwiseAND(len(reached) * 8 - 1))
+    near = rows.join(F.broadcast(blocks), F.shiftright("at", 15) == F.col("block"))
+    return near.where("shiftrightunsigned(marks[int(shiftright(at & 32767, 6))], int(at & 63)) & 1 = 1")
 
 
 def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, shards: int = 2, bits: int = 26) -> DataFrame:
@@ -188,8 +188,7 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, shards: in
         reached.append(reached[-1] | _bit_table(sums.where(F.col("n") >= least), bits))
     words = functools.reduce(DataFrame.unionByName, counted[:shards]).where("size = 0").groupBy("lang", "phrase", "size").agg(
         F.sum("n").alias("n"))
-    marks = spark.sparkContext.broadcast(zlib.compress(reached[-1].tobytes(), 1))
-    frequent = _frequent(functools.reduce(DataFrame.unionByName, counted), marks).groupBy("lang", "phrase", "size").agg(
+    frequent = _frequent(functools.reduce(DataFrame.unionByName, counted), reached[-1]).groupBy("lang", "phrase", "size").agg(
         F.sum("n").alias("n"))
     return words.unionByName(frequent.where(F.col("n") >= least))
 

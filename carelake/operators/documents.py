@@ -112,7 +112,8 @@ def screen_documents(document_files: DataFrame, min_bytes: int = 1500, large_byt
 
 
 def collapsed_lower(text: Column) -> Column:
-    return F.lower(F.regexp_replace(text, r"\s+", " "))
+    # Text layers hold non-breaking spaces, which count as white space only with this flag.
+    return F.lower(F.regexp_replace(text, r"(?U)\s+", " "))
 
 
 def classify_text(text: Column, default: str | None = None) -> Column:

@@ -71,3 +71,11 @@ def test_pairs_in_json_text(spark):
     got = [tuple(r) for r in list_pairs(rows).orderBy("id", "position").collect()]
     assert got[:4] == [(0, 1, "MRN", 'é "1"\n2'), (0, 2, "n", "5"), (1, 1, "a", "b"), (1, 2, "a", "b")]
     assert got[4:] == [(6, i, "l" * 120, "v") for i in range(1, 301)]
+
+
+def test_form_type_across_non_breaking_spaces(spark):
+    from carelake.operators.documents import classify_documents
+    pages = [["CMS\u00a0485"], ["Physician\u00a0 \n Order"], ["CMS485"], None]
+    files = spark.createDataFrame(list(zip("abcd", pages)), "path string, page_text array<string>")
+    assert {r.path: r.doc_type for r in classify_documents(files, "Other").collect()} == {
+        "a": "CMS 485", "b": "Physician Order", "c": "Other", "d": "Other"}

@@ -41,24 +41,41 @@ def meaningful(c: str) -> Column:
     return display_clean(c)
 
 
-def consolidate_history(history: DataFrame) -> DataFrame:
-    """First meaningful value of each field at two grains, newest file first, then row order.
+_KEYS = ("name_key", "mrn_key", "order_key")
 
-    Grain 'order' is keyed by lower-cased (name, MRN, order number) and inherits
-    patient-level fields it lacks from grain 'patient' keyed by (name, MRN).
+
+def history_parts(history: DataFrame) -> DataFrame:
+    """What consolidating needs of some history: per name, MRN and order number (all lower-cased) one row.
+
+    Every field is a struct of its first meaningful value ``v`` and of ``o``, where that
+    stands: newest file first, then row order. ``records`` counts the rows.
     """
     h = history.where(F.col("patient_name").isNotNull() | F.col("mrn").isNotNull())
     fields = [f for f in HISTORY_FIELDS if f in h.columns]
+    order = F.struct((-F.unix_micros("file_modified_at")).alias("t"), F.col("source_file").alias("f"), F.col("source_row").alias("r"))
     cleaned = h.select(F.lower("patient_name").alias("name_key"), F.lower("mrn").alias("mrn_key"),
-                       F.lower("order_number").alias("order_key"),
-                       F.struct((-F.unix_micros("file_modified_at")).alias("t"), F.col("source_file").alias("f"),
-                                F.col("source_row").alias("r")).alias("_ord"),
-                       *[meaningful(f).alias(f) for f in fields])
-    order = F.col("_ord")
-    pat = cleaned.groupBy("name_key", "mrn_key").agg(*[first_non_null(f, order).alias(f) for f in fields],
-                                                      F.count("*").alias("records"))
-    ordg = cleaned.where(F.col("order_key").isNotNull()).groupBy("name_key", "mrn_key", "order_key").agg(
-        *[first_non_null(f, order).alias(f) for f in fields], F.count("*").alias("records"))
+                       F.lower("order_number").alias("order_key"), order.alias("_ord"), *[meaningful(f).alias(f) for f in fields])
+    return cleaned.groupBy(*_KEYS).agg(*[
+        F.min(F.when(F.col(f).isNotNull(), F.struct(F.col("_ord").alias("o"), F.col(f).alias("v")))).alias(f) for f in fields],
+        F.count("*").alias("records"))
+
+
+def merge_history_parts(parts: DataFrame, keys: tuple[str, ...] = _KEYS) -> DataFrame:
+    """Parts of several histories as those of all of them together, or by fewer ``keys``."""
+    fields = [c for c in parts.columns if c not in (*_KEYS, "records")]
+    return parts.groupBy(*keys).agg(*[F.min(f).alias(f) for f in fields], F.sum("records").alias("records"))
+
+
+def consolidate_parts(parts: DataFrame) -> DataFrame:
+    """First meaningful value of each field at two grains, newest file first, then row order.
+
+    Grain 'order' is keyed by lower-cased (name, MRN, order number) and inherits
+    patient-level fields it lacks from grain 'patient' keyed by (name, MRN).
+    """
+    fields = [f for f in HISTORY_FIELDS if f in parts.columns]
+    values = [F.col(f)["v"].alias(f) for f in fields]
+    pat = merge_history_parts(parts, _KEYS[:2]).select(*_KEYS[:2], *values, "records")
+    ordg = parts.where(F.col("order_key").isNotNull()).select(*_KEYS, *values, "records")
     inherit = [f for f in PATIENT_GRAIN_FIELDS if f in fields]
     pp = pat.select("name_key", "mrn_key", *[F.col(f).alias("_p_" + f) for f in inherit])
     j = ordg.join(pp, ordg["name_key"].eqNullSafe(pp["name_key"]) & ordg["mrn_key"].eqNullSafe(pp["mrn_key"]), "left") \
@@ -70,6 +87,11 @@ def consolidate_history(history: DataFrame) -> DataFrame:
         .unionByName(j.withColumn("grain", F.lit("order")))
 
 
+def consolidate_history(history: DataFrame) -> DataFrame:
+    """``consolidate_parts`` of a whole history."""
+    return consolidate_parts(history_parts(history))
+
+
 def derive_flat_orders(validated: DataFrame) -> DataFrame:
     """Orders straight from flat records: patient plus some order detail, a status and a stable id."""
     meta = F.col("metadata")

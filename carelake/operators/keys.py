@@ -1,10 +1,10 @@
-"""Join-key helpers that keep NULL and hot keys from piling into one task."""
+"""Join-key helpers: spreading NULL keys over tasks, and leaving rows out that a join can't match."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Prefix of substitute keys; real keys never start with a NUL character.
@@ -22,6 +22,24 @@ def spread_null_key(key: Column, salt: Sequence[Column]) -> Column:
     return F.coalesce(key.cast("string"), sub)
 
 
+def keep_listed(rows: DataFrame, key: Column, listed: DataFrame, bits: int = 26) -> DataFrame:
+    """The rows whose text ``key`` is in ``listed`` (one column), and a few others, without a shuffle of ``rows``.
+
+    A Bloom filter with one hash: the listed keys are marked in a table of ``2**bits`` bits,
+    which is broadcast and has at most 8 MB by default, however many keys there are. Every
+    listed key passes; of the others, about one in ``2**bits`` for each listed key. Null keys never pass.
+    """
+    place = lambda k: F.xxhash64(k.cast("string")).bitwiseAND((1 << bits) - 1)
+    wanted = F.col(f"`{listed.columns[0]}`")
+    at = place(wanted) + 1  # Spark counts bits from 1
+    marks = listed.where(wanted.isNotNull()).groupBy(F.bitmap_bucket_number(at).alias("_block")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(at)).alias("_marks"))
+    near = rows.where(key.isNotNull()).withColumn("_place", place(key)).join(
+        F.broadcast(marks), F.shiftright("_place", 15) + 1 == F.col("_block"))
+    marked = "shiftright(int(conv(hex(substring(_marks, int((_place & 32767) div 8) + 1, 1)), 16, 10)), int(_place & 7)) & 1 = 1"
+    return near.where(marked).drop("_place", "_block", "_marks")
+
+
 def patient_key(mrn: Column, name: Column, default: str | None = "unknown patient") -> Column:
     """Lower-cased MRN, else lower-cased name, else ``default``."""
     parts = [F.lower(mrn), F.lower(name)]

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.operators.keys import spread_null_key
+from carelake.operators.keys import keep_listed, spread_null_key
 from carelake.functions.text import digits_only, split_name, strip_ws
-from carelake.session import path_exists
+from carelake.session import checkpoint, path_exists
 
 
 def _blank_null(c: Column) -> Column:
@@ -21,8 +21,12 @@ def _blank_null(c: Column) -> Column:
     return F.when(t != "", t)
 
 
-def flatten_registry(responses: DataFrame) -> DataFrame:
-    """One provider record per registry number; the latest response wins, then the smaller query key."""
+def flatten_registry(responses: DataFrame, physicians: DataFrame | None = None) -> DataFrame:
+    """One provider record per registry number; the latest response wins, then the smaller query key.
+
+    With ``physicians`` (``npi, physician_name``) only the providers that may match one of them
+    are kept. The rest of the registry is left out before the shuffle.
+    """
     el = responses.select("query_key", "fetched_at", F.posexplode("results").alias("pos", "r"))
     basic = F.col("r.basic")
     first, middle, last = (_blank_null(basic[f]) for f in ("first_name", "middle_name", "last_name"))
@@ -41,12 +45,29 @@ def flatten_registry(responses: DataFrame) -> DataFrame:
         F.struct((-F.unix_micros("fetched_at")).alias("t"), F.col("query_key").alias("q"), F.col("pos").alias("p"))
         .alias("o"),
     ).where(F.col("npi").isNotNull())
+    if physicians is not None:
+        rec = _candidates(rec, physicians)
     out = rec.groupBy("npi").agg(F.min_by("v", "o").alias("v")).select("npi", "v.*")
     return out.select("npi", F.when(F.col("name") != "", F.col("name")).alias("name"), "first_name", "last_name",
                       "specialty", F.when(F.col("address") != "", F.col("address")).alias("address"),
                       "enumeration_type")
 
 
+def _candidates(records: DataFrame, physicians: DataFrame) -> DataFrame:
+    """All records of the numbers that a physician states or that have ever had a physician's name."""
+    full_name = lambda first, last: F.concat(F.upper(first), F.lit("\n"), F.upper(last))
+    asked = split_name(F.col("physician_name"))
+    named = keep_listed(records.select("npi", full_name(F.col("v.first_name"), F.col("v.last_name")).alias("full_name")),
+                        F.col("full_name"), physicians.select(full_name(asked["first"], asked["last"])))
+    return keep_listed(records, F.col("npi"), physicians.select("npi").union(named.select("npi")))
+
+
+def resolve_physicians(physicians: DataFrame, responses: DataFrame) -> DataFrame:
+    """``match_physicians`` against registry responses, of which only possible matches are shuffled."""
+    asked = checkpoint(physicians)
+    return match_physicians(asked, flatten_registry(responses, asked))
+
+
 def cache_key(npi: Column, physician_name: Column) -> Column:
     """'npi:<digits>' when there is an NPI, else 'name:<lower-cased trimmed name>'."""
     return F.when(npi.isNotNull(), F.concat(F.lit("npi:"), npi)) \

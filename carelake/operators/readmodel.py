@@ -8,6 +8,7 @@ patient's orders into one row, because their definition needs them together.
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,7 @@ from carelake.functions.dates import parse_us_date
 from carelake.functions.text import DISPLAY_PLACEHOLDERS, clean_text, display_clean, label_key, mask_ssn, strip_ws
 from carelake.operators.keys import spread_null_key
 from carelake.operators.ranking import global_rank, group_rank
+from carelake.session import checkpoint
 
 ORDER_DOCUMENT_DEFAULT = "Order Document"
 
@@ -201,27 +203,54 @@ def _patient_part(dash: DataFrame, patients: DataFrame) -> DataFrame:
     return j.select(*dash.columns, F.array_join(F.concat(F.array(*fields), pair_parts), " ").alias("_head"))
 
 
+def _order_text() -> Column:
+    return F.array_join(F.array(_hay(F.col("order_number")), _hay(F.col("order_type")), _hay(F.col("document_name")),
+                                _hay(F.col("physician_name"))), " ")
+
+
 def search_patients(dash: DataFrame, patients: DataFrame, orders: DataFrame, q: str | None) -> DataFrame:
     """Dashboard rows whose search text contains the literal, case-insensitive query (blank keeps all).
 
     The search text is the patient's fields and pairs, then each order's number,
     type, document name and physician, newest order first, all joined by single
-    spaces. It is never built whole: a match starting in an order segment lies
-    within that segment and the next K segments (each segment is at least four
-    characters with its separator, K = ceil((len(q) - 1) / 4)), so every order is
-    checked in such a window, found through a distributed global rank; a match
-    starting in the patient part is checked with the first K segments. No group
-    holds more than K + 1 segments, whatever the number of orders of a patient.
+    spaces. It is never built whole. A word of the query has no space, so it lies
+    within the patient's part or within one order: one pass over these finds the
+    patients that have every word, and those that have the whole query in one
+    place. Only for patients with every word, but in different places, is the
+    order of their texts looked at.
     """
     needle = (q or "").strip().lower()
     if not needle:
         return dash
-    k = -(-(len(needle) - 1) // 4)
+    words = sorted({w for w in needle.split(" ") if w})
     head = _patient_part(dash, patients)
-    seg = F.array_join(F.array(_hay(F.col("order_number")), _hay(F.col("order_type")), _hay(F.col("document_name")),
-                               _hay(F.col("physician_name"))), " ")
-    ords = orders.where(F.col("patient_id").isNotNull()).select(
-        "patient_id", "order_id", F.coalesce("updated_at", "created_at").alias("_ts"), seg.alias("_seg"))
+    texts = head.select("patient_id", F.lower("_head").alias("_text")).unionByName(
+        orders.where(F.col("patient_id").isNotNull()).select("patient_id", F.lower(_order_text()).alias("_text")))
+    has = [F.contains(F.col("_text"), F.lit(w)) for w in words]
+    found = texts.where(functools.reduce(Column.__or__, has)).groupBy("patient_id").agg(
+        F.bool_or(F.contains(F.col("_text"), F.lit(needle))).alias("_whole"),
+        *[F.bool_or(h).alias(f"_word{n}") for n, h in enumerate(has)])
+    found = found.where(functools.reduce(Column.__and__, [F.col(f"_word{n}") for n in range(len(words))]))
+    if len(words) > 1:
+        found = checkpoint(found.select("patient_id", "_whole"))
+        open_ = found.where("not _whole").select("patient_id")
+        across = _search_across(head.join(open_, "patient_id", "left_semi"), orders.join(open_, "patient_id", "left_semi"), needle)
+        return dash.join(found.where("_whole").select("patient_id").unionByName(across), "patient_id", "left_semi")
+    return dash.join(found, "patient_id", "left_semi")
+
+
+def _search_across(head: DataFrame, orders: DataFrame, needle: str) -> DataFrame:
+    """Ids of patients whose joined texts contain the query, also across neighbouring texts.
+
+    A match starting in an order's text lies within that and the next K texts (each
+    has at least four characters with its separator, K = ceil((len(needle) - 1) / 4)),
+    so every order is checked in such a window, found through a distributed global
+    rank; a match starting in the patient part is checked with the first K texts. No
+    group holds more than K + 1 texts, whatever the number of orders of a patient.
+    """
+    k = -(-(len(needle) - 1) // 4)
+    ords = orders.select(
+        "patient_id", "order_id", F.coalesce("updated_at", "created_at").alias("_ts"), _order_text().alias("_seg"))
     ranked = global_rank(ords, [F.col("patient_id").asc(), F.col("_ts").desc(), F.col("order_id").asc()], name="_g")
     # Every segment is sent to the windows of itself and of the K segments before it.
     copies = ranked.select("patient_id", "_g", "_seg", F.explode(F.sequence(F.lit(0), F.lit(k))).alias("_k")) \
@@ -238,8 +267,7 @@ def search_patients(dash: DataFrame, patients: DataFrame, orders: DataFrame, q:
     text = F.when(F.col("_l").isNull(), F.col("_head")).otherwise(
         F.concat_ws(" ", F.col("_head"), F.array_join(F.transform("_l", lambda x: x["_seg"]), " ")))
     head_hits = h.where(F.instr(F.lower(text), needle) > 0).select("patient_id")
-    hits = head_hits.unionByName(order_hits).distinct()
-    return dash.join(hits, "patient_id", "left_semi")
+    return head_hits.unionByName(order_hits)
 
 
 def filtered_summary(kept: DataFrame) -> DataFrame:

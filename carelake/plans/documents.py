@@ -61,7 +61,7 @@ def physician_lookups(spark: SparkSession, root: str, records: DataFrame | None
     """Registry resolution of every distinct physician of the order records."""
     from carelake.plans.orders import _records
     recs = records if records is not None else _records(spark, root)
-    lookups = PR.match_physicians(PR.distinct_physicians(recs), flatten_registry(spark, root))
+    lookups = PR.resolve_physicians(PR.distinct_physicians(recs), read_table(spark, root, "registry_responses"))
     return cache.apply(lookups) if cache is not None else lookups
 
 

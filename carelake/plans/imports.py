@@ -68,8 +68,7 @@ def enriched_batch(spark: SparkSession, root: str, export_rows: DataFrame | None
     doc_files = read_table(spark, root, "document_files")
     att = D.attach_documents(recs, D.scan_documents(doc_files, rank=False).select("path"))
     back = D.backfill_from_documents(att, doc_files)
-    lookups = PR.match_physicians(PR.distinct_physicians(back),
-                                  PR.flatten_registry(read_table(spark, root, "registry_responses")))
+    lookups = PR.resolve_physicians(PR.distinct_physicians(back), read_table(spark, root, "registry_responses"))
     if cache is not None:
         lookups = cache.apply(lookups)
     return PR.enrich_records(back, lookups)
@@ -166,8 +165,7 @@ def run_order_import(spark: SparkSession, root: str, store: EntityStore | None =
                       F.count_if(F.col("status") == "FAILED").alias("failed"))
     staged["run_summaries_out"] = stage("run_summaries_out", summary.withColumn("import_run_id", F.lit(run_id)))
     t0 = time.perf_counter()
-    cache.refresh(PR.match_physicians(PR.distinct_physicians(batch),
-                                      PR.flatten_registry(read_table(spark, root, "registry_responses"))))
+    cache.refresh(PR.resolve_physicians(PR.distinct_physicians(batch), read_table(spark, root, "registry_responses")))
     log.info("run %s: refreshed the provider cache in %.2fs", run_id, time.perf_counter() - t0)
     store.commit(run_id, staged, as_of, after=version)
     log.info("run %s: committed %d tables in %.2fs", run_id, len(staged), time.perf_counter() - started)

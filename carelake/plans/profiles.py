@@ -260,11 +260,14 @@ def import_profiles_from_pages(spark: SparkSession, root: str, agency: str | Non
     return store.read("patients")
 
 
-def _history(spark: SparkSession, root: str) -> DataFrame:
-    rows = read_table(spark, root, "export_rows")
+def _history_of(rows: DataFrame) -> DataFrame:
     return H.union_history(O.order_records(rows), PF.profile_records(rows))
 
 
+def _history(spark: SparkSession, root: str) -> DataFrame:
+    return _history_of(read_table(spark, root, "export_rows"))
+
+
 def union_history(spark: SparkSession, root: str) -> DataFrame:
     """Every normalized order and profile record as one table (shared columns first)."""
     return _listed_first(_history(spark, root), ["kind", "source_file", "source_row", "patient_name", "mrn", "episode",
@@ -276,6 +279,32 @@ def consolidate_history(spark: SparkSession, root: str) -> DataFrame:
     return H.consolidate_history(_history(spark, root))
 
 
+def add_to_history(store: EntityStore, export_rows: DataFrame) -> DataFrame:
+    """Merge the export files that a store doesn't know yet into its history; return all of it, consolidated.
+
+    Of earlier exports only their parts (see ``history_parts``) are read, and of these only
+    the buckets that hold a patient of the new files. A file counts as known by its name.
+    """
+    version, known = store.version(), store.read("history_files")
+    files = export_rows.select("source_file").distinct()
+    files = checkpoint(files if known is None else files.join(known, "source_file", "left_anti"))
+    if not files.isEmpty():
+        run_id = uuid.uuid4().hex
+        new = checkpoint(H.history_parts(_history_of(export_rows.join(files, "source_file", "left_semi"))))
+        patient = F.to_json(F.struct("name_key", "mrn_key"))
+        stored = store.read_for("history_parts", new.select(patient))
+        merged = new if stored is None else H.merge_history_parts(stored.unionByName(new, allowMissingColumns=True))
+        staged = {"history_parts": store.stage_buckets("history_parts", merged, patient, run_id),
+                  "history_files": store.stage("history_files", files, run_id)}
+        store.commit(run_id, staged, _dt.datetime.now(_dt.timezone.utc), after=version)
+    return H.consolidate_parts(store.read("history_parts"))
+
+
+def extend_history(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """The consolidated history kept in the store at ``base`` (a new one by default), after adding new export files."""
+    return add_to_history(EntityStore(spark, base or new_run_folder(spark, "history")), read_table(spark, root, "export_rows"))
+
+
 def _flat_orders(spark: SparkSession, root: str) -> DataFrame:
     return H.derive_flat_orders(O.validate(O.order_records(read_table(spark, root, "export_rows"))))
 

@@ -2,9 +2,14 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from carelake.operators import history as H
 from carelake.operators.profiles import list_pairs
 from carelake.operators.reviews import reconcile_orders, status_durations
+from carelake.plans.profiles import add_to_history, consolidate_history
+from carelake.sources.store import EntityStore
+from carelake.sources.tables import read_table
 
 RECORD = ("source_file string, source_row bigint, file_modified_at timestamp, order_number string, patient_name string, mrn string, "
           "dob string, phone string, insurance string, order_type string, order_date string, physician_name string, npi string, pdf_path string, "
@@ -79,3 +84,16 @@ def test_form_type_across_non_breaking_spaces(spark):
     files = spark.createDataFrame(list(zip("abcd", pages)), "path string, page_text array<string>")
     assert {r.path: r.doc_type for r in classify_documents(files, "Other").collect()} == {
         "a": "CMS 485", "b": "Physician Order", "c": "Other", "d": "Other"}
+
+
+def test_files_added_one_by_one_give_the_whole_history(spark, smallest, tmp_path):
+    rows = read_table(spark, smallest, "export_rows")
+    files = sorted(r[0] for r in rows.select("source_file").distinct().collect())
+    store = EntityStore(spark, str(tmp_path / "history"))
+    for part in (files[::2], files[:3], files[1::2]):
+        grown = add_to_history(store, rows.where(F.col("source_file").isin(part)))
+    version = store.version()
+    assert add_to_history(store, rows).count() == grown.count() and store.version() == version == 3
+    whole = consolidate_history(spark, smallest).select(grown.columns)
+    assert whole.count() == grown.count() > 0
+    assert whole.exceptAll(grown).count() == 0

@@ -3,6 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from carelake.operators import providers as PR
+from carelake.operators.keys import keep_listed
 
 T0, T1 = dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1)
 RESULTS = ("array<struct<number:string,enumeration_type:string,basic:struct<first_name:string,middle_name:string,"
@@ -61,3 +62,28 @@ def test_cache_keeps_hits_and_never_rewrites(spark, tmp_path):
     again = sorted(r.cache_key for r in cache.refresh(cache.apply(lookups)).collect())
     assert first == again == ["name:kim, bo", "npi:1111111111"]
     assert cache.read().where(F.col("cache_key") == "name:kim, bo").first().matched_npi == "2222222222"
+
+
+def test_key_filter_keeps_all_listed_keys(spark):
+    rows = spark.range(20_000).selectExpr("if(id % 50 = 0, null, concat('k', id)) as k", "id")
+    listed = spark.range(0, 20_000, 7).selectExpr("if(id % 3 = 0, null, concat('k', id)) as other")
+    wanted = {r.k for r in rows.join(listed, F.col("k") == F.col("other")).collect()}
+    passed = [r.k for r in keep_listed(rows, F.col("k"), listed).collect()]
+    assert len(passed) == len(set(passed)) and wanted <= set(passed) and len(passed) < len(wanted) + 20
+    # A table that is far too small lets others through, but loses none.
+    assert wanted <= {r.k for r in keep_listed(rows, F.col("k"), listed, bits=8).collect()}
+    assert keep_listed(rows, F.col("k"), listed.limit(0)).count() == 0
+
+
+def test_filtered_registry_gives_the_same_matches(spark):
+    # Made-up answers: number 4 has been renamed away from "Bo Kim" and number 5 to it.
+    named = lambda number, day, first, last: ("q", dt.datetime(2025, 1, day), 1, [(number, "NPI-1", (first, None, last), [], [])])
+    rows = [named("4", 1, "Bo", "Kim"), named("4", 2, "Bo", "Roe"), named("5", 1, "Al", "Poe"), named("5", 2, "bo", "kim"), named("6", 1, "Bo", "KIM"),
+            named("7", 1, "Cy", "Low"), named("7", 2, "Cy", "High"), named("8", 1, "Not", "Asked"), named("9", 1, None, "Kim")]
+    responses = spark.createDataFrame(rows, f"query_key string, fetched_at timestamp, result_count bigint, results {RESULTS}")
+    asked = spark.createDataFrame([(None, "kim, bo"), ("7", "x"), ("4", "bo roe"), (None, "al poe"), (None, None), ("3", "no one")],
+                                  "npi string, physician_name string")
+    full = PR.match_physicians(asked, PR.flatten_registry(responses))
+    found = PR.resolve_physicians(asked, responses)
+    assert sorted(map(str, found.collect())) == sorted(map(str, full.collect()))
+    assert {r.npi for r in PR.flatten_registry(responses, asked).collect()} == {"4", "5", "6", "7"}

@@ -68,7 +68,7 @@ def test_search_windows_match_brute_force_haystack(spark):
         own = sorted([r for r in rows if r[2] == pid], key=lambda r: (-r[5].timestamp(), r[0]))
         segs = [" ".join([r[0], "", "x", r[3] or ""]) for r in own]
         return " ".join(fields + segs).lower()
-    for q in ["o5  x", "x  o4  x  o3", "m1" + " " * 8, " " * 9 + "o5", "lee m1", "dr who", "o0  x ", "nope"]:
+    for q in ["o5  x", "x  o4  x  o3", "m1" + " " * 8, " " * 9 + "o5", "lee m1", "dr who", "o0  x ", "nope", "o4", "x", "x o5", "o5  x  o3", "O1  X  O0", "lee  m1", "bob dr"]:
         got = {r.patient_id for r in R.search_patients(dash, pat, orders, q).collect()}
         want = {pid for pid in ("p1", "p2") if q.strip().lower() in haystack(pid)}
         assert got == want, q

@@ -32,7 +32,7 @@ def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
 
 def judge_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per document: the counts behind the quality rules, and whether it is kept."""
-    judged = quality.judge(read_table(spark, root, "documents").select("doc_id", "text"))
+    judged = quality.judge(read_table(spark, root, "documents").select("doc_id", "text", "lang"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from carelake.llm.columns import words_of
 
 SYMBOLS = "#*$%&|<>"
-# Frequent function words of English, German, French and Spanish.
+# Frequent function words of these languages: English, German, French and Spanish.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 STOP_WORDS = (
     "a", "al", "an", "and", "are", "as", "at", "au", "auf", "avec", "be", "by", "como", "con", "dans", "das", "de", "del",
     "dem", "den", "der", "des", "die", "du", "ein", "eine", "el", "elle", "en", "es", "est", "et", "for", "from", "für",
@@ -35,8 +36,8 @@ class Rule(NamedTuple):
 RULES = (
     Rule("word_length", "try_divide(word_chars, n_words)", 2, 14),
     Rule("symbols_per_word", "try_divide(n_symbols, n_words)", 0, 0.1),
-    # A few words may well do without any of these.
-    Rule("stop_words_per_word", "if(n_words >= 25, n_stop_words / n_words, null)", 0.02, 1),
+    # A few words may well do without any of these, as do all texts in other languages.
+    Rule("stop_words_per_word", "if(n_words >= 25 and has_stop_words, n_stop_words / n_words, null)", 0.02, 1),
     Rule("repeated_lines", "try_divide(n_dup_lines, n_lines)", 0, 0.4),
 )
 
@@ -71,6 +72,8 @@ def measure(docs: DataFrame, width: int = 5) -> DataFrame:
     """``docs`` with the counts that rules refer to; a null text has no words or lines.
 
     ``n_words``, ``word_chars`` (code points in words), ``n_symbols``, ``n_stop_words``,
+    ``has_stop_words`` (whether the text is in a language whose stop words are known: its
+    column ``lang``, if there is one, is null or names such a language, and its letters are Latin),
     ``n_lines`` (lines with a word), ``n_dup_lines`` (of these, equal to an earlier one)
     and ``n_repeat_words`` (words in ``width``-word windows that the text has more than
     once; windows are compared by a 64-bit hash).
@@ -80,14 +83,21 @@ def measure(docs: DataFrame, width: int = 5) -> DataFrame:
     of_words = _let(words_of(F.col("text")), lambda words: F.struct(
         F.size(words).alias("n_words"),
         F.length(F.array_join(words, "")).alias("word_chars"),
+        F.octet_length(F.array_join(words, "")).alias("word_bytes"),
         F.size(F.filter(words, lambda w: F.lower(w).isin(*STOP_WORDS))).alias("n_stop_words"),
         _let(_window_keys(words, width), lambda keys: _repeated_words(keys, width)).alias("n_repeat_words")))
     of_lines = _let(lines, lambda x: F.struct(
         F.size(x).alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines")))
+    known = F.lit(True)
+    if "lang" in docs.columns:
+        known = F.coalesce(F.lower(F.substring("lang", 1, 2)).isin(*STOP_WORD_LANGUAGES), F.lit(True))
+    # Letters of other scripts take two bytes or more; of Latin ones, only those with accents do.
+    latin = F.col("_words.word_bytes") * 4 <= F.col("_words.word_chars") * 5
     counted = docs.withColumns({"_words": of_words, "_lines": of_lines})
     return counted.withColumns({
         **{n: F.col(f"_words.{n}").cast("long") for n in ("n_words", "word_chars", "n_stop_words", "n_repeat_words")},
         **{n: F.col(f"_lines.{n}").cast("long") for n in ("n_lines", "n_dup_lines")},
+        "has_stop_words": known & latin,
         "n_symbols": F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")).cast("long"),
     }).drop("_words", "_lines")
 

@@ -17,6 +17,8 @@ _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 ORDER = 5
 # Counts of this many contexts are sent to all tasks; those of rarer ones are joined.
 SHARED = 1 << 20
+# One of so many accepted URLs sets the threshold instead of being learned from.
+HELD_OUT = 5
 # As many URLs are taken apart at once.
 URLS_PER_GROUP = 2000
 
@@ -140,13 +142,15 @@ def train(examples: DataFrame, wrongly_rejected: float = 0.01, shared: int = SHA
 
     Every context has its own counts, in a table that grows with the examples. At most
     ``shared`` of them, the most frequent, are held in memory. The threshold is the ratio
-    that the given share of all accepted examples exceeds, but at least 0.
+    that the given share of new accepted URLs exceeds, but at least 0. It is measured on a
+    fifth of the accepted URLs, picked by hash, from which the model has learned nothing.
     """
     examples = examples.where("rejected is not null")
     kinds = {r[0] for r in examples.select("rejected").distinct().collect()}
     if len(kinds) < 2:
         return None
-    table = written(count_contexts(examples), "url-contexts")
+    aside = ~F.col("rejected") & (F.pmod(F.xxhash64(F.lit("threshold"), "address"), F.lit(HELD_OUT)) == 0)
+    table = written(count_contexts(examples.where(~aside)), "url-contexts")
     # Contexts by the number of binary digits of their count: the most frequent ones that fit are shared.
     digits = F.length(F.bin(F.col("accepted") + F.col("rejected")))
     least, held = 65, 0
@@ -157,9 +161,9 @@ def train(examples: DataFrame, wrongly_rejected: float = 0.01, shared: int = SHA
         least = size
     rare = table.where(digits < least) if held > shared else None
     model = UrlModel(Counts.of(table.where(digits >= least).toArrow()), rare, 0.0)
-    accepted = with_ratio(examples.where("not rejected").select("address"), model)
+    accepted = with_ratio(examples.where(aside).select("address"), model)
     limit = accepted.agg(F.percentile_approx("ratio", 1 - wrongly_rejected, 10_000)).first()[0]
-    return model._replace(threshold=max(0.0, limit))
+    return model._replace(threshold=max(0.0, limit or 0.0))
 
 
 def with_ratio(rows: DataFrame, model: UrlModel) -> DataFrame:

@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelake.llm.columns import keep_where, words_of
+from carelake.llm.columns import keep_where, words_of, written
+
+# Targets of up to this many sources are sent to all tasks.
+SHARED_SOURCES = 200_000
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = (1, 2, 3), max_rate: float = 3.0) -> DataFrame:
@@ -47,11 +50,15 @@ def with_copies(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_rate:
     A source's rate is target / size. A document is taken floor(rate) times, and once
     more with the fraction as probability, drawn from a hash, so reruns agree.
     Null texts have no words. Documents of a source without any words get no copies.
-    Repeated rows are drawn alike. Columns of these names are replaced.
+    Repeated rows are drawn alike. Columns of these names are replaced. Texts stay where
+    they are unless there are more than ``SHARED_SOURCES`` sources.
     """
     base = docs.drop("size", "source_size", "target", "copies")
     sized = base.withColumn("size", F.size(words_of(F.col("text"))).cast("long"))
-    targets = source_targets(sized.select("source", "size"), weights, max_rate).withColumnRenamed("source", "_source")
+    targets = written(source_targets(sized.select("source", "size"), weights, max_rate).withColumnRenamed("source", "_source"),
+                      "source-targets")
+    if targets.count() <= SHARED_SOURCES:
+        targets = F.broadcast(targets)
     rate = F.coalesce(F.try_divide(F.col("target"), F.col("source_size")), F.lit(0.0))
     copies = F.floor(rate) + (_draw(seed, F.col("doc_id"), F.col("text")) < rate - F.floor(rate)).cast("long")
     return sized.join(targets, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source").withColumn("copies", copies)

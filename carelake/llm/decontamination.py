@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.llm.columns import append_columns, keep_where, texts_of
+from carelake.session import checkpoint
 
 # Words are runs of digits, letters (A-Z lower-cased) and non-ASCII characters.
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
@@ -106,14 +107,16 @@ def find_passages(docs: DataFrame, items: DataFrame, width: int = 10, block_char
     matches, and a null item id counts as an empty one. Columns of these names are replaced.
 
     Documents stay in their partitions. The items are broadcast in blocks of about
-    ``block_chars`` characters, one pass over the documents for each, so memory is bounded
-    however large the benchmark is.
+    ``block_chars`` characters, one pass over the documents for each. The result is stored
+    between passes, so a task holds one block however large the benchmark is.
     """
     text = items.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text").where(
         "text is not null")
     blocks = -(-(text.agg(F.sum(F.length("text"))).first()[0] or 1) // block_chars)
     spark = docs.sparkSession
     for block in range(blocks):
+        if block:
+            docs = checkpoint(docs)
         rows = text.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         shared = spark.sparkContext.broadcast(TestWindows([tuple(r) for r in rows], width))
         docs = append_columns(docs, _FIELDS, _search(shared, first=block == 0))

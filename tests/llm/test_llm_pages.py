@@ -1,8 +1,11 @@
 """Tests of the web-page steps on stored pages and on pages made up for the test."""
 
 import hashlib
+import io
+import math
 import random
 import time
+import zlib
 from collections import Counter
 
 import pytest
@@ -60,6 +63,47 @@ def test_joined_contexts_count_like_shared_ones(spark):
     assert sorted(first, key=str) == sorted(second, key=str) and whole.threshold == pytest.approx(joined.threshold)
 
 
+def test_few_new_urls_are_blocked_without_cause(spark):
+    letters = random.Random(7)
+    noise = lambda: "".join(letters.choices("abcdefghijklmnop", k=24))
+    rows = [(f"http://s.{k}/{noise()}",) for k in ("com/de", "org/fr") for _ in range(6000)] + [(f"http://s.org/fr/{noise()}", ) for _ in range(6000)]
+    examples = spark.createDataFrame(rows[:12_000], "url string").selectExpr("substring(url, 19) as address", "url like '%com/de%' as rejected")
+    model = urls.train(examples, wrongly_rejected=0.05)
+    asked = spark.createDataFrame(rows[12_000:], "url string").selectExpr("substring(url, 19) as address")
+    blocked = urls.with_ratio(asked, model).where(F.col("ratio") > model.threshold).count() / 6000
+    assert 0.02 < blocked < 0.09
+
+
+def test_ratio_equals_plain_counts(spark):
+    examples = [(f"site{i % 7}.com/de/{i * i}", True) for i in range(40)] + [(f"site{i % 5}.org/news/{i}", False) for i in range(60)]
+    seen = {True: Counter(), False: Counter()}
+
+    def steps(url):
+        text = "\0" * 5 + url + "\0"
+        return [[(text[at - k:at], text[at]) for k in range(6)] for at in range(5, len(text))]
+
+    for url, rejected in examples:
+        for context, character in (pair for step in steps(url) for pair in step):
+            seen[rejected][context, ""] += 1
+            seen[rejected][context, character] += 1
+
+    def plain(url):
+        total = 0
+        for step in steps(url):
+            for rejected, sign in ((True, 1), (False, -1)):
+                p = 1 / 256
+                for context, character in step:
+                    p = (seen[rejected][context, character] + 4 * p) / (seen[rejected][context, ""] + 4)
+                total += sign * math.log(p)
+        return total / len(steps(url))
+
+    counts = urls.count_contexts(spark.createDataFrame(examples, "address string, rejected boolean"))
+    model = urls.UrlModel(urls.Counts.of(counts.toArrow()), None, 0.0)
+    asked = spark.createDataFrame([("site1.com/de/49",), ("site9.org/news/1",), ("",), ("x",)], "address string")
+    for r in urls.with_ratio(asked, model).collect():
+        assert r.ratio == pytest.approx(plain(r.address)), r.address
+
+
 def page_rows():
     big, other = "<p>" + "big ü " * 400 + "</p>", "x" * 1000
     return [(1, "http://a/1", big), (2, "http://a/2", big), (9, None, big), (3, "http://a/3\r\nX: y", "small"), (4, "http://a/4", "small"),
@@ -88,6 +132,25 @@ def test_archive_round_trip(spark, tmp_path, compression):
             assert r.target_uri == url
 
 
+def test_packed_records_can_be_read_by_their_offset(spark, tmp_path):
+    # Made-up pages; the one of 17 MB has a length whose highest byte isn't zero.
+    rows = page_rows() + [(11, "http://a/11", "long " * 3_500_000)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    warc.write_archive(warc.plan_records(pages), str(tmp_path / "warc"), compression="gzip")
+    found = []
+    for file in (tmp_path / "warc").glob("part-*"):
+        data = file.read_bytes()
+        while data:
+            member = zlib.decompressobj(31)
+            record, data = member.decompress(data), member.unused_data
+            assert member.eof
+            if record:
+                (fields, block), = warc.records_in(io.BytesIO(record))
+                assert record.endswith(block + b"\r\n\r\n")
+                found.append(int(fields["warc-record-id"][10:-1]))
+    assert sorted(found) == sorted(r[0] for r in rows)
+
+
 def test_archive_of_no_pages(spark, tmp_path):
     path = str(tmp_path / "none")
     warc.write_archive(warc.plan_records(spark.createDataFrame([], "page_id long, url string, html string")), path)

@@ -109,6 +109,16 @@ def test_quality_rules_tell_labelled_documents_apart(spark, data_dir):
     assert share[1] / total[1] > 0.99 and share[0] / total[0] < 0.1
 
 
+def test_stop_words_are_asked_for_in_known_languages_only(spark):
+    # Made-up texts of 30 different words.
+    russian = " ".join(f"слово{chr(1072 + i)}" for i in range(30))
+    latin = " ".join(f"slowo{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(30))
+    docs = spark.createDataFrame([(1, russian, None), (2, latin, "pl"), (3, latin, "en"), (4, latin, None), (5, latin, "en-GB"), (6, russian, "ru")],
+                                 "doc_id long, text string, lang string")
+    assert {r.doc_id: r.kept for r in quality.judge(docs).collect()} == {1: True, 2: True, 3: False, 4: False, 5: False, 6: True}
+    assert {r.doc_id for r in quality.judge(docs.drop("lang")).where("kept").collect()} == {1, 6}
+
+
 def test_token_counts_equal_the_tokenizer(spark, stored, odd):
     import sentencepiece
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -154,11 +164,12 @@ def test_mix_meets_targets(spark, stored, odd):
         for r in rows:
             assert r["size"] == len(words(r.text)) and r.source_size == sizes[r.source]
             assert r.target == pytest.approx(expected[r.source]) and 0 <= r.copies <= 3
-    taken = Counter()
+    taken, targets = Counter(), {}
     for r in mixing.with_copies(skewed).collect():
         taken[r.source] += r["size"] * r.copies
-    for source, target in plain_targets(Counter({s: n for s, n in taken.items()})).items():
-        assert target > 0
+        targets[r.source] = r.target
+    for source, target in targets.items():
+        assert taken[source] == pytest.approx(target, rel=0.1), source
     copies = mixing.with_copies(odd).agg({"copies": "sum"}).first()[0]
     assert mixing.mix(odd).count() == copies and mixing.mix(odd).columns == odd.columns
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import functools
-import operator
 import zlib
 from collections.abc import Iterator
 
@@ -15,13 +13,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carelake.llm.columns import written
+from carelake.llm.columns import slices, written
 from carelake.operators.keys import spread_null_key
 
-COUNTED = "lang string, phrase string, size int, hash int, n long"
 # Lower-cases A-Z, turns every separator of pieces into a full stop and tabs into spaces. A full stop is never part of a word.
 _FOLD = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz .........")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+# Rows that a task hands to Spark at a time.
+_ROWS = 100_000
 
 
 class _Words(dict):
@@ -43,83 +42,118 @@ class _Marks:
         return (self.table[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-class _Counter:
-    """Counts the phrases of one language that are due in one step, over the texts added since the last ``take``."""
+class _Block:
+    """Some words of one language as numbers, and the hashes of the phrases that they form."""
 
-    def __init__(self, lang: str, longest: int, reached: _Marks, finished: _Marks, words_due: bool):
-        self.lang, self.longest, self.reached, self.finished, self.words_due = lang, longest, reached, finished, words_due
-        self.seed = zlib.crc32(lang.encode())
+    def __init__(self, lang: str, longest: int):
+        self.lang, self.longest, self.seed = lang, longest, zlib.crc32(lang.encode())
         self.ids, self.parts = _Words({b".": 0}), []
 
     def add(self, texts: list[str]) -> int:
         tokens = ".".join(texts).encode().translate(_FOLD).replace(b".", b" . ").split()
         tokens.append(b".")
-        self.parts.append(np.fromiter(map(self.ids.__getitem__, tokens), np.int64, len(tokens)))
+        self.parts.append(np.fromiter(map(self.ids.__getitem__, tokens), np.int32, len(tokens)))
         return len(tokens)
 
-    def take(self) -> Iterator[pa.RecordBatch]:
-        ids = np.concatenate(self.parts)
-        vocabulary = pa.array(list(self.ids), pa.binary()).cast(pa.string())
+    def phrases(self) -> Iterator[tuple[int, np.ndarray, np.ndarray | None, np.ndarray]]:
+        """For each size: the places where phrases start, and the hashes at all places of phrases one word shorter and of these."""
+        self.parts = [np.concatenate(self.parts)]
+        ids = self.parts[0]
         of_word = np.fromiter((xxhash.xxh64_intdigest(w, self.seed) for w in self.ids), np.uint64, len(self.ids))
         hashes, inside = of_word[ids], ids > 0
-        if self.words_due:
-            # The number of words travels as a phrase of none.
-            yield pa.RecordBatch.from_arrays([pa.array([self.lang]), pa.array([""]), pa.array([0], pa.int32()), pa.array([0], pa.int32()),
-                                              pa.array([int(inside.sum())])], ["lang", "phrase", "size", "hash", "n"])
-            yield self._batch(ids, np.flatnonzero(inside), 1, hashes, vocabulary)
+        yield 1, np.flatnonzero(inside), None, hashes
         for size in range(2, self.longest + 1):
-            n = len(hashes) - 1
-            inside = inside[:-1] & inside[1:]
-            # Due: both parts have reached the threshold, and not a whole cycle ago.
-            due = np.flatnonzero(inside)
-            left, right = hashes[:n][due], hashes[1:][due]
-            live = self.reached.has(left) & self.reached.has(right)
-            live &= ~(self.finished.has(left) & self.finished.has(right))
-            hashes = (hashes[:n] * _MIX + of_word[ids[size - 1:]]) ^ (hashes[:n] >> np.uint64(29))
-            yield self._batch(ids, due[live], size, hashes, vocabulary)
-
-    def _batch(self, ids, at, size, hashes, vocabulary) -> pa.RecordBatch:
-        """One row per distinct phrase of ``size`` words among those that start at the places ``at``."""
-        label = ids[at]
+            shorter, inside = hashes, inside[:-1] & inside[1:]
+            hashes = (shorter[:-1] * _MIX + of_word[ids[size - 1:]]) ^ (shorter[:-1] >> np.uint64(29))
+            yield size, np.flatnonzero(inside), shorter, hashes
+
+    def due(self, reached: _Marks, finished: _Marks, words_due: bool) -> Iterator[pa.RecordBatch]:
+        """Counts by hash of the phrases whose parts have both reached the threshold, and not a whole cycle ago."""
+        for size, at, shorter, hashes in self.phrases():
+            if shorter is not None:
+                left, right = shorter[at], shorter[at + 1]
+                live = reached.has(left) & reached.has(right)
+                at = at[live & ~(finished.has(left) & finished.has(right))]
+            elif not words_due:
+                continue
+            found, counts = np.unique(hashes[at].astype(np.uint32), return_counts=True)
+            yield from slices(pa.RecordBatch.from_arrays(
+                [pa.repeat(pa.scalar(size, pa.int32()), len(found)), pa.array(found.view(np.int32)), pa.array(counts.astype(np.int64))],
+                ["size", "hash", "n"]))
+
+    def frequent(self, reached: _Marks) -> Iterator[pa.RecordBatch]:
+        """The phrases that have reached the threshold, with their counts; the number of words travels as a phrase of none."""
+        names = ["lang", "phrase", "size", "n"]
+        for size, at, _, hashes in self.phrases():
+            if size == 1:
+                vocabulary = pa.array(list(self.ids), pa.binary()).cast(pa.string())
+                yield pa.RecordBatch.from_arrays([pa.array([self.lang]), pa.array([""]), pa.array([0], pa.int32()), pa.array([len(at)])], names)
+            at, counts = self._distinct(at[reached.has(hashes[at])], size)
+            for start in range(0, len(at), _ROWS):
+                some = at[start:start + _ROWS]
+                words = [vocabulary.take(pa.array(self.parts[0][some + k])) for k in range(size)]
+                phrases = pc.binary_join_element_wise(*words, " ") if size > 1 else words[0]
+                yield pa.RecordBatch.from_arrays([pa.repeat(self.lang, len(some)), phrases, pa.repeat(pa.scalar(size, pa.int32()), len(some)),
+                                                  pa.array(counts[start:start + _ROWS])], names)
+
+    def _distinct(self, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """One place of every distinct phrase of ``size`` words among those that start at ``at``, and their counts."""
+        ids, many = self.parts[0], len(self.ids)
+        label, labels = ids[at].astype(np.int64), many
         for k in range(1, size):
-            if k > 1:
-                label = np.unique(label, return_inverse=True)[1]
-            label = label * len(vocabulary) + ids[at + k]
-        _, first, counts = np.unique(label, return_index=True, return_counts=True)
-        at = at[first]
-        words = [vocabulary.take(pa.array(ids[at + k])) for k in range(size)]
-        phrases = pc.binary_join_element_wise(*words, " ") if size > 1 else words[0]
-        return pa.RecordBatch.from_arrays(
-            [pa.repeat(self.lang, len(at)), phrases, pa.repeat(pa.scalar(size, pa.int32()), len(at)),
-             pa.array(hashes[at].astype(np.uint32).view(np.int32)), pa.array(counts.astype(np.int64))],
-            ["lang", "phrase", "size", "hash", "n"])
-
-
-def _scan(shard: DataFrame, longest: int, reached: Broadcast, finished: Broadcast, words_due: bool,
-          block: int = 3_000_000) -> DataFrame:
-    """The phrases of a shard that are due, counted per task and block of about ``block`` words."""
+            if labels * many >= 2 ** 63:
+                kinds, label = np.unique(label, return_inverse=True)
+                labels = len(kinds)
+            label, labels = label * many + ids[at + k], labels * many
+        order = np.argsort(label)
+        label = label[order]
+        first = np.flatnonzero(np.diff(label, prepend=-1))
+        return at[order[first]], np.diff(first, append=len(at)).astype(np.int64)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], longest: int, most: int = 1_000_000) -> Iterator[_Block]:
+    """The texts of a task as blocks by language, of which about ``most`` words are held at a time."""
+    blocks: dict[str, _Block] = {}
+    held = 0
+    for batch in batches:
+        texts = batch.column("text")
+        lang = batch.column("lang").dictionary_encode()
+        for code, name in enumerate(lang.dictionary.to_pylist()):
+            rows = np.flatnonzero(np.asarray(lang.indices) == code)
+            for part in np.array_split(rows, 1 + len(rows) // 500):
+                if name not in blocks:
+                    blocks[name] = _Block(name, longest)
+                held += blocks[name].add(texts.take(pa.array(part)).to_pylist())
+                if held >= most:
+                    while blocks:
+                        yield blocks.popitem()[1]
+                    held = 0
+    while blocks:
+        yield blocks.popitem()[1]
+
+
+def _marks(table: Broadcast) -> _Marks:
+    return _Marks(np.frombuffer(zlib.decompress(table.value), np.uint8))
+
+
+def _scan(shard: DataFrame, longest: int, reached: Broadcast, finished: Broadcast, words_due: bool) -> DataFrame:
+    """The phrases of a shard that are due, counted by hash per task and block."""
     def run(batches):
-        marks = [_Marks(np.frombuffer(zlib.decompress(t.value), np.uint8)) for t in (reached, finished)]
-        counters: dict[str, _Counter] = {}
-        held = 0
-        for batch in batches:
-            texts = batch.column("text")
-            lang = batch.column("lang").dictionary_encode()
-            for code, name in enumerate(lang.dictionary.to_pylist()):
-                rows = np.flatnonzero(np.asarray(lang.indices) == code)
-                if name not in counters:
-                    counters[name] = _Counter(name, longest, *marks, words_due)
-                for part in np.array_split(rows, 1 + len(rows) // 500):
-                    held += counters[name].add(texts.take(pa.array(part)).to_pylist())
-                    if held >= block:
-                        for c in counters.values():
-                            yield from c.take()
-                        counters, held = {name: _Counter(name, longest, *marks, words_due)}, 0
-        for c in counters.values():
-            if c.parts:
-                yield from c.take()
-
-    return shard.select("lang", "text").mapInArrow(run, COUNTED)
+        marks = _marks(reached), _marks(finished)
+        for block in _blocks(batches, longest):
+            yield from block.due(*marks, words_due)
+
+    return shard.select("lang", "text").mapInArrow(run, "size int, hash int, n long")
+
+
+def _frequent(texts: DataFrame, longest: int, reached: Broadcast) -> DataFrame:
+    """The phrases whose hashes have reached the threshold, counted as texts per task and block."""
+    def run(batches):
+        marks = _marks(reached)
+        for block in _blocks(batches, longest):
+            yield from block.frequent(marks)
+
+    return texts.select("lang", "text").mapInArrow(run, "lang string, phrase string, size int, n long")
 
 
 def _bit_table(hashes: DataFrame, bits: int) -> np.ndarray:
@@ -134,16 +168,6 @@ def _bit_table(hashes: DataFrame, bits: int) -> np.ndarray:
     return table
 
 
-def _frequent(found: DataFrame, reached: np.ndarray) -> DataFrame:
-    """Counts without those of phrases that haven't reached the threshold."""
-    # The table travels as rows of 2**15 bits each, so the test of a bit is a lookup within Spark.
-    marks = pa.ListArray.from_arrays(pa.array(range(0, len(reached) // 8 + 1, 512), pa.int32()), pa.array(reached.view(np.int64)))
-    blocks = found.sparkSession.createDataFrame(pa.table({"block": pa.array(range(len(marks)), pa.int64()), "marks": marks}))
-    rows = found.where("size > 0").withColumn("at", F.col("hash").cast("long").bitwiseAND(len(reached) * 8 - 1))
-    near = rows.join(F.broadcast(blocks), F.shiftright("at", 15) == F.col("block"))
-    return near.where("shiftrightunsigned(marks[int(shiftright(at & 32767, 6))], int(at & 63)) & 1 = 1")
-
-
 def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, shards: int = 2, bits: int = 26) -> DataFrame:
     """Exact counts of phrases up to ``longest`` words that occur ``least`` times or more, per language.
 
@@ -155,8 +179,8 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, shards: in
     unless its parts are, so none is missed.
 
     Which phrases have reached the threshold is found from sums by hash and sent to the
-    tasks as two tables of ``2**bits`` bits. Clashes of hashes only start a phrase too
-    early; its counts stay exact. With more than about ``2**bits / 4`` frequent phrases
+    tasks as two tables of ``2**bits`` bits. The phrases found are then counted as texts,
+    in one more pass, so clashes of hashes cost time but change no count. With more than about ``2**bits / 4`` frequent phrases
     the tables let most phrases through, so raise ``bits`` for larger corpora.
 
     ``docs`` has ``lang`` (null counts as ``und``) and ``text`` (null: empty); other columns are ignored.
@@ -166,31 +190,25 @@ def count_phrases(docs: DataFrame, longest: int = 3, least: int = 10, shards: in
     texts = docs.where("text <> ''").select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
     shard = F.pmod(F.xxhash64("text"), F.lit(shards))
 
+    def send(table: np.ndarray) -> Broadcast:
+        return spark.sparkContext.broadcast(zlib.compress(table.tobytes(), 1))
+
     reached, sent = [np.zeros((1 << bits) // 8, np.uint8)], []
-    counted, open_parts = [], None
+    open_parts = None
     for step in range(1, shards * longest + 1):
         ended = max(0, step - 1 - shards)
         if step > shards and np.array_equal(reached[-1], reached[ended]):
             break
-        if step > 1 and reached[-1] is reached[-2]:
-            sent.append(sent[-1])
-        else:
-            sent.append(spark.sparkContext.broadcast(zlib.compress(reached[-1].tobytes(), 1)))
-        found = written(_scan(texts.where(shard == (step - 1) % shards), longest, sent[-1], sent[ended],
-                              words_due=step <= shards), "phrases", compression="zstd")
-        counted.append(found)
-        sizes = found.where("size > 0").select("size", "hash", "n")
+        sent.append(send(reached[-1]))
+        sizes = _scan(texts.where(shard == (step - 1) % shards), longest, sent[-1], sent[ended], words_due=step <= shards)
         if open_parts is not None:
             sizes = sizes.unionByName(open_parts)
         sums = written(sizes.groupBy("size", "hash").agg(F.sum("n").alias("n")), "parts", compression="zstd")
         # By now all phrases of some sizes have had their cycle.
         open_parts = sums.where((F.col("n") < least) & (F.col("size") * shards > step))
         reached.append(reached[-1] | _bit_table(sums.where(F.col("n") >= least), bits))
-    words = functools.reduce(DataFrame.unionByName, counted[:shards]).where("size = 0").groupBy("lang", "phrase", "size").agg(
-        F.sum("n").alias("n"))
-    frequent = _frequent(functools.reduce(DataFrame.unionByName, counted), reached[-1]).groupBy("lang", "phrase", "size").agg(
-        F.sum("n").alias("n"))
-    return words.unionByName(frequent.where(F.col("n") >= least))
+    return _frequent(texts, longest, send(reached[-1])).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where(
+        (F.col("n") >= least) | (F.col("size") == 0))
 
 
 def _with_count(rows: DataFrame, part: str, counts: DataFrame, common: DataFrame, name: str) -> DataFrame:

@@ -1,8 +1,11 @@
 """Phrase mining against a plain count of all phrases, over stored documents and odd rows made up for the test."""
 
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from carelake.llm import collocations
@@ -72,3 +75,23 @@ def test_counts_beyond_64_bits(spark, monkeypatch):
     monkeypatch.setattr(collocations, "count_phrases", lambda *a: counts)
     row = collocations.collocations(counts).first()
     assert (row.score, row.n) == (375_000, 10**13)
+
+
+def test_memory_of_a_task_is_bounded():
+    """Three million words made up for the test, all phrases of which are frequent and most distinct."""
+    numbers = np.random.default_rng(7).integers(0, 30_000, (3000, 1000))
+    batches = (pa.record_batch({"lang": ["en"] * 100, "text": [" ".join(map(str, row)) for row in numbers[i:i + 100]]})
+               for i in range(0, 3000, 100))
+    everything = collocations._Marks(np.full(1 << 12, 255, np.uint8))
+    found = Counter()
+    tracemalloc.start()
+    try:
+        for block in collocations._blocks(batches, 3):
+            for rows in block.frequent(everything):
+                assert rows.nbytes < 8 << 20
+                found.update(dict(zip(rows["size"].unique().to_pylist(), [sum(rows["n"].to_pylist())])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == {0: 3_000_000, 1: 3_000_000, 2: 2_997_000, 3: 2_994_000}
+    assert peak < 150 << 20

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from carelake.session import new_run_folder
+from carelake.session import written
+
+__all__ = ["SPACE", "append_columns", "keep_where", "slices", "texts_of", "words_of", "written"]
 
 # ASCII white space; a word is a longest run of anything else.
 SPACE = r"[ \t-\r]+"
@@ -55,14 +57,6 @@ def texts_of(batch: pa.RecordBatch, column: str) -> list[str]:
     return [t or "" for t in batch.column(column).to_pylist()]
 
 
-def written(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
-    """``df`` stored as Parquet in the shared working folder and read back: later steps don't redo its work."""
-    path = new_run_folder(df.sparkSession, name)
-    df.write.parquet(path, compression=compression)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-
 def keep_where(docs: DataFrame, add: Callable[[DataFrame], DataFrame], condition: str, needs: tuple[str, ...] = ("doc_id", "text")) -> DataFrame:
     """The rows of ``docs`` for which ``condition`` holds on columns that ``add`` appends; the columns stay those of ``docs``.
 

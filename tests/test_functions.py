@@ -81,3 +81,15 @@ def test_flags_and_meaningful_values(spark):
     assert _one(spark, [" Yes", "OFF", "maybe", None], parse_flag) == [True, False, False, False]
     df = spark.createDataFrame([(["n/a", " Ann", None, "ANN", "Bo  B", "--"],), ([],), (None,)], "v array<string>")
     assert [r[0] for r in df.select(meaningful_values("v")).collect()] == [["Ann", "Bo B"], [], None]
+
+
+def test_drop_repeats_like_spark(spark):
+    from carelake.operators.keys import drop_repeats
+    rows = [("a", 1, "x"), ("a", 1, "x"), ("a", 2, "y"), (None, 1, "z"), (None, 1, "z"), (None, None, "n"), ("b", None, None), ("b", None, None)]
+    rows += [(f"k{i}", i, "once") for i in range(300)]
+    df = spark.createDataFrame(rows, "f string, r long, v string")
+    expected = sorted(map(repr, df.dropDuplicates(["f", "r"]).collect()))
+    # With 2**15 bits some single rows share a place with repeated ones.
+    for bits in (15, 26):
+        assert sorted(map(repr, drop_repeats(df, ["f", "r"], bits).collect())) == expected
+    assert drop_repeats(df.limit(0), ["f", "r"]).count() == 0

@@ -62,6 +62,23 @@ def test_upsert_orders_counts_versions_and_replay(spark):
     assert same.count() == 1
 
 
+def test_upsert_orders_links_the_last_record(spark):
+    stored = spark.createDataFrame([
+        ("o1", "ag", "r0", "p", "d", "100", "A", None, "RECEIVED", "export", None, None, None, None, "f", 2, 2, True,
+         False, "old", T0, T0)], ORDERS)
+    b = _batch(spark, [
+        ("f", 2, T0, "100", "X", "M1", None, None, None, "1", "Dr A"),
+        ("f", 3, T1, "100", "X", "M2", None, None, None, None, None),
+        ("f", 4, T0, "200", "Y", "M1", None, None, None, "1", "Dr A"),
+    ])
+    patients = spark.createDataFrame([(f"p{i}", "ag", "X", f"M{i}") for i in (1, 2)], "patient_id string, agency_id string, name string, mrn string")
+    physicians = spark.createDataFrame([("d1", "ag", "Dr A", "1")], "physician_id string, agency_id string, name string, npi string")
+    documents = spark.createDataFrame([("200", "new")], "order_number string, checksum string")
+    merged = E.upsert_orders(b, stored, "ag", "run1", T1, patients=patients, physicians=physicians, documents=documents)
+    assert {r.order_number: (r.patient_id, r.physician_id, r.document_stored, r.document_checksum) for r in merged.collect()} == {
+        "100": ("p2", "d", False, "old"), "200": ("p1", "d1", True, "new")}
+
+
 def test_insert_episodes_is_idempotent(spark):
     b = _batch(spark, [("f", 2, T0, "1", "A", "M1", None, None, " EP-1 "), ("f", 3, T0, "2", "A", "M1", None, None,
                                                                             "EP-1")])

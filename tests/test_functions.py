@@ -93,3 +93,12 @@ def test_drop_repeats_like_spark(spark):
     for bits in (15, 26):
         assert sorted(map(repr, drop_repeats(df, ["f", "r"], bits).collect())) == expected
     assert drop_repeats(df.limit(0), ["f", "r"]).count() == 0
+
+
+def test_rows_without_a_match_are_kept_apart(spark):
+    from carelake.operators.keys import split_listed
+    rows = spark.range(1000).selectExpr("id", "if(id % 10 = 9, null, concat('a', id)) as a", "concat('b', id) as b")
+    first, second = spark.createDataFrame([("a7",), (None,)], "k string"), spark.createDataFrame([("b8",), ("b9",), ("c",)], "k string")
+    near, rest = split_listed(rows, (rows["a"], first), (rows["b"], second))
+    assert near.columns == rest.columns == rows.columns
+    assert {r.id for r in near.collect()} == {7, 8, 9} and rest.count() == 997

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from carelake.operators import entities as E
 from carelake.operators.orders import order_records
 from carelake.plans.entities import build_outbox, dry_run_orders
+from carelake.plans.imports import merged_order_id
 from carelake.session import checkpoint
 from carelake.sources.tables import read_table
 
@@ -79,6 +80,27 @@ def test_upsert_orders_links_the_last_record(spark):
         "100": ("p2", "d", False, "old"), "200": ("p1", "d1", True, "new")}
 
 
+def test_stored_order_ids_are_found_by_number_and_others_follow_from_it(spark):
+    new = spark.createDataFrame([("1",), ("2",), ("3",)], "order_number string").select("order_number", E.new_order_id("ag").alias("id"))
+    ids = {r.order_number: r.id for r in new.collect()}
+    orders = spark.createDataFrame([
+        ("1", "ag", ids["1"]), ("2", "ag", "old"), ("2", "ag", "older"), ("1", "other", "x"), ("3", "ag", ids["3"]), ("3", "ag", "~")],
+        "order_number string, agency_id string, order_id string")
+    rows = spark.createDataFrame([("1", True), ("2", True), ("3", True), (None, False), ("2", True)], "order_number string, accepted boolean")
+    found = E.with_stored_order_ids(rows, orders, "ag").select("order_number", merged_order_id("ag").alias("id"))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(
+        [("1", ids["1"]), ("2", "old"), ("2", "old"), ("3", ids["3"]), (None, None)], key=str)
+
+
+def test_merging_orders_shuffles_the_batch_once_for_all_links(spark):
+    batch = checkpoint(_batch(spark, [("f", i, T0, str(i), "X", "M1", None, None, None, "1", "Dr A") for i in range(50)]))
+    patients = spark.createDataFrame([("p1", "ag", "X", "M1")], "patient_id string, agency_id string, name string, mrn string")
+    physicians = spark.createDataFrame([("d1", "ag", "Dr A", "1")], "physician_id string, agency_id string, name string, npi string")
+    merged = E.upsert_orders(batch, spark.createDataFrame([], ORDERS), "ag", "run1", T1, patients=patients, physicians=physicians)
+    assert {(r.patient_id, r.physician_id) for r in merged.collect()} == {("p1", "d1")}
+    assert merged._jdf.queryExecution().executedPlan().toString().count("ReusedExchange") >= 2
+
+
 def test_insert_episodes_is_idempotent(spark):
     b = _batch(spark, [("f", 2, T0, "1", "A", "M1", None, None, " EP-1 "), ("f", 3, T0, "2", "A", "M1", None, None,
                                                                             "EP-1")])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.dates import parse_strict_us_date
-from carelake.operators.keys import patient_key
+from carelake.operators.keys import keep_listed, patient_key
 from carelake.operators.components import connected_components
 from carelake.session import checkpoint
 
@@ -57,24 +57,29 @@ def link_identities(records: DataFrame, excluded_mrns: Sequence[str] = ()) -> Da
     third of all records is one partial minimum and one link per record, never a gathered group.
     """
     excl = [m.lower() for m in excluded_mrns]
-    # The records are cut from their (wide) lineage once; every round reads the checkpoint.
-    rec = checkpoint(records.select("source_file", "source_row", F.lower("mrn").alias("_mrn"),
-                                    F.lower("patient_name").alias("_nm"), F.col("dob").alias("_dob")))
-    rid = F.struct("source_file", "source_row")
+    # The records are cut from their (wide) lineage once; every round reads the checkpoint. They are
+    # numbered, as the rounds sort numbers in far less memory than file names.
+    rec = checkpoint(records.select(
+        F.monotonically_increasing_id().alias("id"), "source_file", "source_row", F.lower("mrn").alias("_mrn"),
+        F.lower("patient_name").alias("_nm"), F.col("dob").alias("_dob")))
     has_mrn = F.col("_mrn").isNotNull()
     if excl:
         has_mrn = has_mrn & ~F.col("_mrn").isin(*excl)
     mrn_key = F.when(has_mrn, F.concat(F.lit("m:"), F.col("_mrn")))
     nd_key = F.when(F.col("_nm").isNotNull() & F.col("_dob").isNotNull(),
                     F.concat(F.lit("n:"), F.col("_nm"), F.lit("|"), F.col("_dob")))
-    base = rec.select(rid.alias("rid"), F.array_compact(F.array(mrn_key, nd_key)).alias("keys"))
-    edges = checkpoint(base.select("rid", F.explode("keys").alias("key")))
-    firsts = edges.groupBy("key").agg(F.min("rid").alias("b"))
-    linked = connected_components(edges.join(firsts, "key").select(F.col("rid").alias("a"), "b"))
-    labels = base.select("rid").join(linked.withColumnRenamed("node", "rid"), "rid", "left").select(
-        "rid", F.coalesce("component", "rid").alias("label"))
-    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
-    return labels.join(sizes, "label").select(
-        F.col("rid.source_file").alias("source_file"), F.col("rid.source_row").alias("source_row"),
-        F.concat(F.col("label.source_file"), F.lit("#"), F.col("label.source_row").cast("string")).alias("component"),
+    edges = checkpoint(rec.select("id", F.explode(F.array_compact(F.array(mrn_key, nd_key))).alias("key")))
+    firsts = edges.groupBy("key").agg(F.min("id").alias("b"))
+    # Records of one source row, such as one of both an order and a profile export, are one person.
+    placed = rec.select("id", F.concat_ws("#", "source_file", "source_row").alias("place"))
+    again = placed.groupBy("place").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
+    same_row = keep_listed(placed, F.col("place"), again.select("place")).join(again, "place")
+    linked = connected_components(edges.join(firsts, "key").select(F.col("id").alias("a"), "b").unionByName(
+        same_row.select(F.col("id").alias("a"), "b")))
+    labels = rec.select("id", "source_file", "source_row").join(linked.withColumnRenamed("node", "id"), "id", "left").select(
+        "source_file", "source_row", F.coalesce("component", "id").alias("label"))
+    groups = labels.groupBy("label").agg(F.min(F.struct("source_file", "source_row")).alias("first"), F.count("*").alias("size"))
+    return labels.join(groups, "label").select(
+        "source_file", "source_row",
+        F.concat(F.col("first.source_file"), F.lit("#"), F.col("first.source_row").cast("string")).alias("component"),
         F.col("size").cast("bigint"))

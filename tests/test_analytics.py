@@ -37,6 +37,17 @@ def test_link_identities_transitive_and_excluded(spark):
     assert linked["d"] == linked["e"] == 2
 
 
+def test_identities_are_linked_by_numbers_and_source_rows_stay_whole(spark, monkeypatch):
+    # Made-up records: row 1 of file a comes three times, without anything else in common.
+    rows = [("a", 1, "Ann", "M1", None), ("a", 1, None, None, None), ("a", 1, "Bo", "M2", None), ("b", 1, "Cy", "M2", None), ("c", 1, "Di", None, None)]
+    df = spark.createDataFrame(rows, "source_file string, source_row bigint, patient_name string, mrn string, dob string")
+    types = []
+    find = A.connected_components
+    monkeypatch.setattr(A, "connected_components", lambda edges: types.extend(t for _, t in edges.dtypes) or find(edges))
+    assert sorted(tuple(r) for r in A.link_identities(df).collect()) == [("a", 1, "a#1", 4)] * 3 + [("b", 1, "a#1", 4), ("c", 1, "c#1", 1)]
+    assert types == ["bigint", "bigint"]
+
+
 def test_late_arrivals_counts_lag(spark):
     t = dt.datetime(2025, 3, 5, 23, 0)
     df = spark.createDataFrame([("X", "01/01/2025", t), ("X", "03/01/2025", t), (None, "TBD", t)],

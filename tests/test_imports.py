@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from carelake.operators import profiles as P
 from carelake.operators.components import connected_components
-from carelake.operators.entities import raw_content
+from carelake.operators.entities import append_raw_rows, raw_content
 from carelake.operators.readmodel import rank_patient_documents
 from carelake.plans.entities import dry_run_orders, report_with_source, upsert_documents
 from carelake.plans.imports import run_order_import
@@ -43,6 +43,10 @@ def test_imported_orders_point_to_stored_rows(spark, smallest, tmp_path):
     assert exported.where("reason <> 'ok' or sha2(content, 256) <> checksum").count() == 0
     assert store.read("reports").count() == first.results.count()
 
+    # Audit rows are made without the results and yet agree with them.
+    audit = append_raw_rows(first.results, read_table(spark, smallest, "export_rows"), "run-9")
+    assert sorted(map(str, store.read("raw_rows").collect())) == sorted(map(str, audit.collect()))
+
     # A later import counts although its date is older; a replay of the first writes nothing.
     run_order_import(spark, smallest, store=store, run_id="run-10", as_of=dt.datetime(2026, 2, 1))
     assert store.read("care_orders").where(F.col("import_run_id").startswith("run-10:")).count() == ours.count()

@@ -7,13 +7,17 @@ arrival order), never from gathering a group's rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelake.functions.dates import parse_us_date
 from carelake.functions.ids import short_id
 from carelake.functions.text import display_clean, looks_like_document_text
+from carelake.operators.keys import keep_listed
 from carelake.operators.profiles import first_non_null
+from carelake.session import written
 
 HISTORY_FIELDS = ("patient_name", "mrn", "episode", "dob", "phone", "order_number", "order_type", "order_date",
                   "physician_name", "clinic", "npi", "pdf_path", "insurance", "gender", "email", "address", "city",
@@ -24,6 +28,9 @@ PATIENT_GRAIN_FIELDS = ("episode", "dob", "phone", "clinic", "insurance", "gende
                         "state", "zip", "primary_physician", "diagnoses", "diagnosis_codes", "allergies",
                         "emergency_contact", "marital_status", "primary_language", "profile_url", "ssn",
                         "profile_text_preview", "source_initial", "profile_extracted_at")
+# What flat orders and flat patients take from the history where they have blanks.
+ORDER_BACKFILL = ("dob", "phone", "episode", "order_type", "order_date", "physician_name", "npi", "pdf_path", "clinic")
+PATIENT_BACKFILL = ("dob", "episode", "insurance", "phone", "gender", "email", "address", "city", "state", "zip", "clinic")
 
 
 def union_history(orders: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -44,14 +51,14 @@ def meaningful(c: str) -> Column:
 _KEYS = ("name_key", "mrn_key", "order_key")
 
 
-def history_parts(history: DataFrame) -> DataFrame:
+def history_parts(history: DataFrame, fields: Sequence[str] = HISTORY_FIELDS) -> DataFrame:
     """What consolidating needs of some history: per name, MRN and order number (all lower-cased) one row.
 
     Every field is a struct of its first meaningful value ``v`` and of ``o``, where that
     stands: newest file first, then row order. ``records`` counts the rows.
     """
     h = history.where(F.col("patient_name").isNotNull() | F.col("mrn").isNotNull())
-    fields = [f for f in HISTORY_FIELDS if f in h.columns]
+    fields = [f for f in fields if f in h.columns]
     order = F.struct((-F.unix_micros("file_modified_at")).alias("t"), F.col("source_file").alias("f"), F.col("source_row").alias("r"))
     cleaned = h.select(F.lower("patient_name").alias("name_key"), F.lower("mrn").alias("mrn_key"),
                        F.lower("order_number").alias("order_key"), order.alias("_ord"), *[meaningful(f).alias(f) for f in fields])
@@ -66,17 +73,21 @@ def merge_history_parts(parts: DataFrame, keys: tuple[str, ...] = _KEYS) -> Data
     return parts.groupBy(*keys).agg(*[F.min(f).alias(f) for f in fields], F.sum("records").alias("records"))
 
 
-def consolidate_parts(parts: DataFrame) -> DataFrame:
+def consolidate_parts(parts: DataFrame, patient_fields: Sequence[str] = HISTORY_FIELDS) -> DataFrame:
     """First meaningful value of each field at two grains, newest file first, then row order.
 
     Grain 'order' is keyed by lower-cased (name, MRN, order number) and inherits
-    patient-level fields it lacks from grain 'patient' keyed by (name, MRN).
+    patient-level fields it lacks from grain 'patient' keyed by (name, MRN), which
+    has the ``patient_fields`` only.
     """
     fields = [f for f in HISTORY_FIELDS if f in parts.columns]
+    shared = [f for f in fields if f in patient_fields]
     values = [F.col(f)["v"].alias(f) for f in fields]
-    pat = merge_history_parts(parts, _KEYS[:2]).select(*_KEYS[:2], *values, "records")
+    # Read for its own rows and for what the orders inherit.
+    pat = merge_history_parts(parts.select(*_KEYS, *shared, "records"), _KEYS[:2])
+    pat = written(pat.select(*_KEYS[:2], *[F.col(f)["v"].alias(f) for f in shared], "records"), "patient-history", compression="zstd")
     ordg = parts.where(F.col("order_key").isNotNull()).select(*_KEYS, *values, "records")
-    inherit = [f for f in PATIENT_GRAIN_FIELDS if f in fields]
+    inherit = [f for f in PATIENT_GRAIN_FIELDS if f in shared]
     pp = pat.select("name_key", "mrn_key", *[F.col(f).alias("_p_" + f) for f in inherit])
     j = ordg.join(pp, ordg["name_key"].eqNullSafe(pp["name_key"]) & ordg["mrn_key"].eqNullSafe(pp["mrn_key"]), "left") \
         .drop(pp["name_key"]).drop(pp["mrn_key"])
@@ -84,12 +95,17 @@ def consolidate_parts(parts: DataFrame) -> DataFrame:
         j = j.withColumn(f, F.coalesce(F.col(f), F.col("_p_" + f)))
     j = j.drop(*["_p_" + f for f in inherit])
     return pat.withColumn("grain", F.lit("patient")).withColumn("order_key", F.lit(None).cast("string")) \
-        .unionByName(j.withColumn("grain", F.lit("order")))
+        .unionByName(j.withColumn("grain", F.lit("order")), allowMissingColumns=True)
 
 
-def consolidate_history(history: DataFrame) -> DataFrame:
-    """``consolidate_parts`` of a whole history."""
-    return consolidate_parts(history_parts(history))
+def consolidate_history(history: DataFrame, fields: Sequence[str] = HISTORY_FIELDS,
+                        patient_fields: Sequence[str] = HISTORY_FIELDS) -> DataFrame:
+    """``consolidate_parts`` of a whole history, for the given ``fields``."""
+    parts = history_parts(history, fields)
+    # Both grains are made from the parts, which are stored so that the history is grouped once. Where a
+    # value stands only matters when patients are made of them.
+    parts = parts.withColumns({f: F.struct(F.col(f)["v"].alias("v")) for f in fields if f in parts.columns and f not in patient_fields})
+    return consolidate_parts(written(parts, "history-parts", compression="zstd"), patient_fields)
 
 
 def derive_flat_orders(validated: DataFrame) -> DataFrame:
@@ -109,9 +125,7 @@ def derive_flat_orders(validated: DataFrame) -> DataFrame:
                        phys.alias("display_physician"))
 
 
-def consolidate_patients(history: DataFrame, fields: tuple[str, ...] = ("dob", "episode", "insurance", "phone",
-                                                                         "gender", "email", "address", "city",
-                                                                         "state", "zip", "clinic")) -> DataFrame:
+def consolidate_patients(history: DataFrame, fields: tuple[str, ...] = PATIENT_BACKFILL) -> DataFrame:
     """Patients grouped by exact (name, MRN) with each field's first non-null value in row order."""
     h = history.where(F.col("patient_name").isNotNull() | F.col("mrn").isNotNull())
     present = [f for f in fields if f in h.columns]
@@ -123,12 +137,12 @@ def consolidate_patients(history: DataFrame, fields: tuple[str, ...] = ("dob", "
 
 
 def backfill_from_history(flat_orders: DataFrame, consolidated: DataFrame,
-                          fields: tuple[str, ...] = ("dob", "phone", "episode", "order_type", "order_date",
-                                                     "physician_name", "npi", "pdf_path", "clinic")) -> DataFrame:
+                          fields: tuple[str, ...] = ORDER_BACKFILL) -> DataFrame:
     """Fill blank fields by lower-cased (name, MRN, order number), else (name, MRN).
 
     Only patient-level fields are inherited through the patient grain, so one
-    order never takes another order's document.
+    order never takes another order's document. The order grain has inherited them
+    already, so only orders that it lacks are joined to their patient.
     """
     o = consolidated.where(F.col("grain") == "order")
     p = consolidated.where(F.col("grain") == "patient")
@@ -141,14 +155,16 @@ def backfill_from_history(flat_orders: DataFrame, consolidated: DataFrame,
     f = flat_orders.withColumn("_kn", F.lower("patient_name")).withColumn("_km", F.lower("mrn")) \
         .withColumn("_ko", F.lower("order_number"))
     j = f.join(ok, f["_kn"].eqNullSafe(ok["_n"]) & f["_km"].eqNullSafe(ok["_m"]) & (f["_ko"] == ok["_o"]), "left")
-    j = j.join(pk, j["_kn"].eqNullSafe(pk["_pn"]) & j["_km"].eqNullSafe(pk["_pm"]), "left")
-    for c in present:
-        fill = [F.col(c), F.col("_o_" + c)] + ([F.col("_q_" + c)] if c in pfields else [])
-        j = j.withColumn(c, F.coalesce(*fill))
+    j = j.withColumns({c: F.coalesce(F.col(c), F.col("_o_" + c)) for c in present})
     j = j.withColumn("status", F.when(F.col("status").isin("VALID", "REVIEW") & F.col("_o_status").isNotNull(),
                                       F.col("_o_status")).otherwise(F.col("status")))
-    return j.drop("_kn", "_km", "_ko", "_n", "_m", "_o", "_pn", "_pm", "_o_status", *["_o_" + c for c in present],
-                  *["_q_" + c for c in pfields])
+    j = written(j.select(*flat_orders.columns, F.col("_o").isNotNull().alias("_known")), "backfilled-orders", compression="zstd")
+    rest = j.where(~F.col("_known"))
+    patient = lambda name, mrn: F.to_json(F.struct(name.alias("n"), mrn.alias("m")))
+    pk = keep_listed(pk, patient(F.col("_pn"), F.col("_pm")), rest.select(patient(F.lower("patient_name"), F.lower("mrn")).alias("key")))
+    rest = rest.join(pk, F.lower("patient_name").eqNullSafe(F.col("_pn")) & F.lower("mrn").eqNullSafe(F.col("_pm")), "left")
+    rest = rest.withColumns({c: F.coalesce(F.col(c), F.col("_q_" + c)) for c in pfields})
+    return j.where("_known").unionByName(rest.select(*j.columns)).drop("_known")
 
 
 def fill_document_names(orders: DataFrame) -> DataFrame:

@@ -47,6 +47,21 @@ def test_orders_and_patients_are_filled_from_history(spark):
     assert filled == {"Roe, Ann": ("01/02/1950", "1", "Acme"), "ROE, ANN": ("01/02/1950", "2", "Acme"), "Roe, Bo": ("03/04/1960", None, None)}
 
 
+def test_history_is_grouped_once_and_orders_without_any_take_their_patients(spark):
+    history = records(spark, {"patient_name": "Roe, Ann", "mrn": "M1", "order_number": "7", "dob": "01/02/1950", "order_type": "CMS 485", "document_status": "Sent"},
+                      {"patient_name": "Roe, Bo", "order_number": "7", "phone": "3"})
+    consolidated = H.consolidate_history(history, ("dob", "phone", "order_type", "document_status"), H.PATIENT_GRAIN_FIELDS)
+    assert "Aggregate" not in consolidated._jdf.queryExecution().executedPlan().toString()
+    assert "dob" in consolidated.columns and "insurance" not in consolidated.columns
+
+    flat = records(spark, {"patient_name": "ROE, ANN", "mrn": "m1", "order_number": "7"}, {"patient_name": "Roe, Ann", "mrn": "M1", "order_number": "8"},
+                   {"patient_name": "Roe, Ann", "mrn": "M1"}, {"patient_name": "roe, bo"}, {"patient_name": "Roe, Cy", "order_number": "7"}).selectExpr("*", "'VALID' as status")
+    filled = H.backfill_from_history(flat, consolidated).orderBy("source_row").collect()
+    assert [(r.dob, r.phone, r.order_type, r.status) for r in filled] == [
+        ("01/02/1950", None, "CMS 485", "Sent"), ("01/02/1950", None, None, "VALID"), ("01/02/1950", None, None, "VALID"), (None, "3", None, "VALID"),
+        (None, None, None, "VALID")]
+
+
 def with_metadata(df):
     return df.selectExpr("*", "named_struct('document_status', document_status) as metadata")
 

@@ -2,6 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from carelake.functions.ids import entity_id
 from carelake.operators import entities as E
 from carelake.operators.orders import order_records
 from carelake.plans.entities import build_outbox, dry_run_orders
@@ -92,6 +93,24 @@ def test_stored_order_ids_are_found_by_number_and_others_follow_from_it(spark):
         [("1", ids["1"]), ("2", "old"), ("2", "old"), ("3", ids["3"]), (None, None)], key=str)
 
 
+def test_patient_ids_follow_from_the_key_unless_stored_under_another(spark):
+    keys = spark.createDataFrame([("m1",), ("m2",), ("roe, ann",), ("m2",)], "patient_key string")
+    new = {r.patient_key: r.id for r in keys.select("patient_key", entity_id("patient", F.lit("ag"), F.col("patient_key")).alias("id")).collect()}
+    patients = spark.createDataFrame([(new["m1"], "ag", "X", "M1"), ("old", "ag", "Y", "M2"), ("x", "other", "X", "M1"), (new["roe, ann"], "ag", "Roe, Ann", None)],
+                                     "patient_id string, agency_id string, name string, mrn string")
+    found = E.with_merged_patient_ids(keys, patients, "ag").collect()
+    assert sorted((r.patient_key, r.patient_id) for r in found) == [("m1", new["m1"]), ("m2", "old"), ("m2", "old"), ("roe, ann", new["roe, ann"])]
+
+
+def test_orders_that_cannot_match_stay_out_of_the_join(spark):
+    # Made-up orders: one of this agency, one of another with the same number, one without a number.
+    stored = spark.createDataFrame([(f"o{i}", agency, "r0", "p", None, number, "A", None, "RECEIVED", "export", None, None, None, None, "f", 2, 2, True, False,
+                                     None, T0, T0) for i, (agency, number) in enumerate([("ag", "100"), ("other", "100"), ("ag", None)])], ORDERS)
+    merged = E.upsert_orders(_batch(spark, [("f", 2, T0, "100", "X", "M1")]), stored, "ag", "run1", T1)
+    assert {r.order_id: (r.version, r.updated_at) for r in merged.collect()} == {"o0": (3, T1), "o1": (2, T0), "o2": (2, T0)}
+    assert "Union" in merged._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_merging_orders_shuffles_the_batch_once_for_all_links(spark):
     batch = checkpoint(_batch(spark, [("f", i, T0, str(i), "X", "M1", None, None, None, "1", "Dr A") for i in range(50)]))
     patients = spark.createDataFrame([("p1", "ag", "X", "M1")], "patient_id string, agency_id string, name string, mrn string")
